@@ -9,70 +9,19 @@ de-duplication and aggregation all happen in Spark SQL expressions.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from gridstock.functions.json_records import decode_bodies
 from gridstock.functions.parsing import parse_decimal
 from gridstock.schemas import FEED_FIELDS
 
-FIELD_PAIR = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-DECODED_BODY = T.StructType(
-    [
-        T.StructField("is_object", T.BooleanType()),
-        T.StructField("total", T.StringType()),
-        T.StructField("records", T.ArrayType(T.ArrayType(FIELD_PAIR))),
-    ]
-)
-
-
-def _as_text(value):
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return json.dumps(value, separators=(",", ":"))
-
-
-def decode_body(body):
-    """One body to (is_object, total text, records as key/literal pairs); records is None unless a list."""
-    if body is None:
-        return (False, None, None)
-    try:
-        doc = json.loads(body, parse_float=str, parse_int=str)
-    except ValueError:
-        return (False, None, None)
-    if not isinstance(doc, dict):
-        return (False, None, None)
-    records = doc.get("records")
-    if not isinstance(records, list):
-        return (True, _as_text(doc.get("total")), None)
-    pairs = []
-    for record in records:
-        if isinstance(record, dict):
-            pairs.append([{"key": k, "value": _as_text(v)} for k, v in record.items()])
-        else:
-            pairs.append([])
-    return (True, _as_text(doc.get("total")), pairs)
-
-
-@F.pandas_udf(DECODED_BODY)
-def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
-    decoded = [decode_body(b) for b in bodies]
-    return pd.DataFrame(decoded, columns=["is_object", "total", "records"])
-
-
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Add ``good`` (status 200 and a JSON object with a records list), ``total`` and ``records``.
 
     ``records`` is an array of records, each an array of (key, value text) pairs.
     """
-    decoded = responses.withColumn("_decoded", _decode_bodies(F.col("body")))
+    decoded = responses.withColumn("_decoded", decode_bodies(F.col("body")))
     return (
         decoded.withColumn("records", F.col("_decoded.records"))
         .withColumn("total", parse_decimal(F.col("_decoded.total")).try_cast("bigint"))
