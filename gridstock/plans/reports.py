@@ -365,3 +365,70 @@ WITH t AS (
 )
 SELECT * FROM g WHERE NOT (in_fact AND in_mapping AND in_accepted)
 """
+
+
+def panel_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing from each municipality's series between its first and last month."""
+    from gridstock.operators.panel import panel_gaps as gaps
+
+    return gaps(_fact(spark, tables_dir))
+
+
+PANEL_GAPS_SQL = """
+WITH p AS (
+  SELECT DISTINCT MunicipalityNo, CAST(substr(Month, 1, 7) || '-01' AS DATE) AS d FROM capacity_monthly
+  WHERE MunicipalityNo IS NOT NULL AND regexp_matches(substr(Month, 1, 7), '^[0-9]{4}-(0[1-9]|1[0-2])$')
+), s AS (
+  SELECT MunicipalityNo, unnest(generate_series(min(d), max(d), INTERVAL 1 MONTH)) AS d FROM p GROUP BY MunicipalityNo
+)
+SELECT s.MunicipalityNo, strftime(s.d, '%Y-%m-%d') || 'T00:00:00' AS missing_month
+FROM s WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.MunicipalityNo = s.MunicipalityNo AND p.d = CAST(s.d AS DATE))
+"""
+
+
+def forward_fill_capacity_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gap-free monthly panel per municipality, missing months carrying the last reported stock."""
+    from gridstock.operators.panel import forward_fill_capacity_panel as fill
+
+    return fill(_fact(spark, tables_dir))
+
+
+FORWARD_FILL_CAPACITY_PANEL_SQL = """
+WITH p AS (
+  SELECT MunicipalityNo, CAST(substr(Month, 1, 10) AS DATE) AS d,
+         max(CapacityGe100MW) AS a, max(CapacityLt100MW) AS b, max(OffshoreWindCapacity) AS c,
+         max(OnshoreWindCapacity) AS e, max(SolarPowerCapacity) AS f
+  FROM capacity_monthly
+  WHERE MunicipalityNo IS NOT NULL AND regexp_matches(Month, '^[0-9]{4}-(0[1-9]|1[0-2])-01T00:00:00$')
+  GROUP BY MunicipalityNo, Month
+), s AS (
+  SELECT MunicipalityNo, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 MONTH)) AS DATE) AS d FROM p GROUP BY MunicipalityNo
+), j AS (
+  SELECT s.MunicipalityNo, s.d, p.d AS pd FROM s LEFT JOIN p ON p.MunicipalityNo = s.MunicipalityNo AND p.d = s.d
+), k AS (
+  SELECT *, max(pd) OVER (PARTITION BY MunicipalityNo ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS src FROM j
+)
+SELECT k.MunicipalityNo, strftime(k.d, '%Y-%m-%d') || 'T00:00:00' AS Month,
+       p.a AS CapacityGe100MW, p.b AS CapacityLt100MW, p.c AS OffshoreWindCapacity, p.e AS OnshoreWindCapacity,
+       p.f AS SolarPowerCapacity, k.pd IS NULL AS filled
+FROM k JOIN p ON p.MunicipalityNo = k.MunicipalityNo AND p.d = k.src
+"""
+
+
+def thermal_decommissioning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a municipality's large thermal capacity fell to zero from a positive value."""
+    from gridstock.operators.panel import thermal_decommissioning as decommissioned
+
+    return decommissioned(_fact(spark, tables_dir))
+
+
+THERMAL_DECOMMISSIONING_SQL = """
+WITH m AS (
+  SELECT MunicipalityNo, Month, max(CapacityGe100MW) AS mw FROM capacity_monthly
+  WHERE MunicipalityNo IS NOT NULL AND Month IS NOT NULL AND CapacityGe100MW IS NOT NULL GROUP BY MunicipalityNo, Month
+), l AS (
+  SELECT *, lag(Month) OVER w AS previous_month, lag(mw) OVER w AS previous_mw FROM m
+  WINDOW w AS (PARTITION BY MunicipalityNo ORDER BY Month)
+)
+SELECT MunicipalityNo, Month, previous_month, previous_mw FROM l WHERE mw = 0 AND previous_mw > 0
+"""
