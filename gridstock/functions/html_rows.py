@@ -122,4 +122,5 @@ def rows_udf(css_class: str):
     def rows(html: pd.Series) -> pd.Series:
         return pd.Series([first_table_rows(h, css_class) for h in html])
 
-    return rows
+    # Non-deterministic only to keep the optimizer from evaluating it more than once per page.
+    return rows.asNondeterministic()

@@ -60,6 +60,11 @@ def decode_body(body):
 
 
 @F.pandas_udf(DECODED_BODY)
-def decode_bodies(bodies: pd.Series) -> pd.DataFrame:
+def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
     decoded = [decode_body(b) for b in bodies]
     return pd.DataFrame(decoded, columns=["is_object", "total", "records"])
+
+
+# Declared non-deterministic only so that the optimizer evaluates it once per row
+# instead of copying the call into every filter and projection that uses its result.
+decode_bodies = _decode_bodies.asNondeterministic()

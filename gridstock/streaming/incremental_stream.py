@@ -130,14 +130,17 @@ class DeliveryLoader:
         spark = self.spark
         folder = f"{self.appended_path}/delivery_date={delivery_date.isoformat()}"
         checkpoint = C.checkpoint_value(self.state.read(spark), self.as_of, self.pipeline).isoformat()
-        if not _exists(spark, folder):
+        resumed = _exists(spark, folder)
+        if not resumed:
             chosen = select_delivery(self.rows.where(F.col("delivery_date") == F.lit(delivery_date)), checkpoint)
             to_append = drop_loaded_keys(chosen, self.fact.read(spark), checkpoint).select(*[f.name for f in FACT_SCHEMA])
             to_append.write.mode("overwrite").parquet(folder)
         batch = spark.read.schema(FACT_SCHEMA).parquet(folder)
         stats = batch.agg(F.count("*").alias("n"), highest_month_date(batch).alias("d")).first()
         if stats["n"]:
-            self.fact.append(drop_loaded_keys(batch, self.fact.read(spark), checkpoint).checkpoint(eager=True))
+            # After a restart part of the delivery may already be in the fact: append only the rest.
+            rows = drop_loaded_keys(batch, self.fact.read(spark), checkpoint).checkpoint(eager=True) if resumed else batch
+            self.fact.append(rows)
             self.state.append(C.checkpoint_row(spark, self.pipeline, stats["d"], stats["n"]))
         log = spark.createDataFrame([(delivery_date, int(stats["n"]))], DELIVERY_LOG_SCHEMA)
         log.write.mode("append").parquet(self.log_path)
