@@ -215,3 +215,80 @@ SELECT COALESCE(d, CAST(current_date - INTERVAL 90 DAY AS DATE)) AS checkpoint,
 def checkpoint_history_audit(spark: SparkSession, tables_dir: str, pipeline: str = CAPACITY_PIPELINE) -> DataFrame:
     """The load's checkpoint history with predecessor dates and anomaly flags."""
     return C.checkpoint_history_audit(S.load_checkpoints(spark, tables_dir), pipeline)
+
+
+def _bad_number(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT regexp_matches({_trim(c)}, '{_NUM}'))"
+
+
+_CAPS = ["CapacityGe100MW", "CapacityLt100MW", "OffshoreWindCapacity", "OnshoreWindCapacity", "SolarPowerCapacity"]
+_COUNTS = [
+    "NumberGenerationUnitsGe100MW",
+    "NumberGenerationUnitsLt100MW",
+    "NumberOffshoreWindGenerators",
+    "NumberOnshoreWindGenerators",
+    "NumberSolarPanels",
+]
+
+QUARANTINE_BAD_RECORDS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM capacity_landing),
+f AS (
+  SELECT fetch_id, record_no, list_filter([
+    CASE WHEN Month IS NULL OR NOT regexp_matches(substr(Month, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+              OR TRY_CAST(substr(Month, 1, 10) AS DATE) IS NULL THEN 'Month' END,
+    CASE WHEN MunicipalityNo IS NULL OR NOT regexp_matches(MunicipalityNo, '^[0-9]+$') THEN 'MunicipalityNo' END,
+    {", ".join(f"CASE WHEN {_bad_number(c)} THEN '{c}' END" for c in _CAPS + _COUNTS)}
+  ], lambda x: x IS NOT NULL) AS bad_fields
+  FROM d
+)
+SELECT * FROM f WHERE len(bad_fields) > 0
+"""
+
+REVISION_DIFF_BETWEEN_FETCHES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT fetch_id, record_no, fetched_at, MunicipalityNo, substr(Month, 1, 10) AS month,
+         {", ".join(f"{sql_parse_decimal(c)} AS {c}" for c in _CAPS)}
+  FROM capacity_landing WHERE MunicipalityNo IS NOT NULL AND Month IS NOT NULL
+), l AS (
+  SELECT *, lag(fetch_id) OVER w AS previous_fetch_id, lag(record_no) OVER w AS prev_record,
+         {", ".join(f"lag({c}) OVER w AS p_{c}" for c in _CAPS)}
+  FROM d WINDOW w AS (PARTITION BY MunicipalityNo, month ORDER BY fetched_at, record_no)
+), c AS (
+  SELECT MunicipalityNo, month, fetch_id, record_no, previous_fetch_id,
+         list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in _CAPS)}], lambda x: x IS NOT NULL) AS changed
+  FROM l WHERE prev_record IS NOT NULL
+)
+SELECT * FROM c WHERE len(changed) > 0
+"""
+
+SKIPPED_LATE_CORRECTIONS_SQL = f"""
+WITH c AS (SELECT strftime({current_checkpoint_sql()}, '%Y-%m-%d') AS c),
+d AS (
+  SELECT DISTINCT fetch_id, record_no, fetched_at, MunicipalityNo, substr(Month, 1, 10) AS month,
+         {", ".join(f"{sql_parse_decimal(c)} AS {c}" for c in _CAPS)}
+  FROM capacity_landing WHERE Month IS NOT NULL AND substr(Month, 1, 10) <= (SELECT c FROM c)
+), f AS (SELECT DISTINCT MunicipalityNo, substr(Month, 1, 10) AS month, {", ".join(_CAPS)} FROM capacity_monthly),
+m AS (
+  SELECT d.MunicipalityNo, d.month, d.fetch_id, d.record_no, d.fetched_at,
+         bool_or({" AND ".join(f"d.{c} IS NOT DISTINCT FROM f.{c}" for c in _CAPS)}) AS matches
+  FROM d JOIN f ON d.MunicipalityNo = f.MunicipalityNo AND d.month = f.month
+  GROUP BY ALL
+)
+SELECT MunicipalityNo, month, count(*) AS deliveries, count(*) FILTER (WHERE NOT matches) AS differing,
+       max(fetched_at) FILTER (WHERE NOT matches) AS latest_fetched_at
+FROM m GROUP BY MunicipalityNo, month HAVING count(*) FILTER (WHERE NOT matches) > 0
+"""
+
+CHECKPOINT_HISTORY_AUDIT_SQL = """
+WITH r AS (SELECT * FROM load_checkpoints WHERE pipeline_name = 'capacity_pipeline'),
+t AS (
+  SELECT updated_at, max(last_processed_date) AS d FROM r GROUP BY updated_at
+), p AS (
+  SELECT updated_at, last_value(d IGNORE NULLS) OVER (ORDER BY updated_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_date FROM t
+)
+SELECT CAST(rank() OVER (ORDER BY r.updated_at) AS INTEGER) AS seq, r.updated_at, r.last_processed_date, r.rows_loaded,
+       p.previous_date, r.last_processed_date IS NULL AS null_date,
+       COALESCE(r.last_processed_date IS NOT NULL AND r.last_processed_date < p.previous_date, false) AS backwards,
+       count(*) OVER (PARTITION BY r.pipeline_name, r.last_run_timestamp, r.last_processed_date, r.rows_loaded, r.updated_at) > 1 AS repeated
+FROM r JOIN p USING (updated_at)
+"""

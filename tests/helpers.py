@@ -17,7 +17,7 @@ def fact_df(spark, rows):
 
 
 def _value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
