@@ -73,10 +73,15 @@ def batch_profile(landing: DataFrame) -> DataFrame:
 
 
 def batch_preview(landing: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` records with the smallest record_no of every run (a per-group top-n, limited map-side)."""
+    """The ``n`` records with the smallest record_no of every run.
+
+    A dense rank keeps every copy of the ``n`` smallest positions; Spark applies
+    the rank limit map-side before the shuffle, so only the few survivors are
+    de-duplicated, however large a run is.
+    """
     w = Window.partitionBy("fetch_id").orderBy("record_no")
-    firsts = distinct_deliveries(landing).withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n)
-    return firsts.drop("_n")
+    firsts = landing.withColumn("_n", F.dense_rank().over(w)).where(F.col("_n") <= n).drop("_n")
+    return distinct_deliveries(firsts)
 
 
 def duplicate_delivery_report(landing: DataFrame) -> DataFrame:
