@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side (rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup side (rows) shipped to every task instead of shuffled. Lookup rows
+# here are a code plus a few short names (~100 bytes), so the bound keeps a
+# broadcast near 50 MB.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:

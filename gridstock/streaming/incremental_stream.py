@@ -123,13 +123,19 @@ class DeliveryLoader:
         return [(r["delivery_date"], list(r["runs"])) for r in pending.collect()]
 
     def load_pending(self) -> None:
-        for delivery_date, runs in self.pending_deliveries():
-            self.commit_delivery(delivery_date, runs)
-
-    def commit_delivery(self, delivery_date: dt.date, runs: list[int]) -> None:
+        pending = self.pending_deliveries()
+        if not pending:
+            return
+        # Read the stored checkpoint once; afterwards this loader is the only writer.
+        checkpoint = C.checkpoint_value(self.state.read(self.spark), self.as_of, self.pipeline)
+        for delivery_date, runs in pending:
+            checkpoint = self.commit_delivery(delivery_date, runs, checkpoint)
+
+    def commit_delivery(self, delivery_date: dt.date, runs: list[int], checkpoint_date: dt.date) -> dt.date:
+        """Commit one delivery; returns the checkpoint after it."""
         spark = self.spark
         folder = f"{self.appended_path}/delivery_date={delivery_date.isoformat()}"
-        checkpoint = C.checkpoint_value(self.state.read(spark), self.as_of, self.pipeline).isoformat()
+        checkpoint = checkpoint_date.isoformat()
         resumed = _exists(spark, folder)
         if not resumed:
             chosen = select_delivery(self.rows.where(F.col("delivery_date") == F.lit(delivery_date)), checkpoint)
@@ -144,6 +150,7 @@ class DeliveryLoader:
             self.state.append(C.checkpoint_row(spark, self.pipeline, stats["d"], stats["n"]))
         log = spark.createDataFrame([(delivery_date, int(stats["n"]))], DELIVERY_LOG_SCHEMA)
         log.write.mode("append").parquet(self.log_path)
+        return stats["d"] if stats["n"] else checkpoint_date
 
     def appended(self) -> DataFrame:
         rows = read_parquet_or_empty(
