@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pandas as pd
+
 from gridstock.plans import streams
 from gridstock.streaming import feed_streams as FS
 from tests.helpers import rows_of
@@ -40,3 +42,86 @@ def test_incremental_stream_commits_each_delivery_once(spark, sf01, workdir):
     # Deliveries are committed in date order and never move the checkpoint backwards.
     per_delivery = out.groupby("delivery_date")["Month"].agg(lambda m: m.str[:10].max()).sort_index()
     assert per_delivery.is_monotonic_increasing
+
+
+def _brute_force_deliveries(responses: pd.DataFrame, fact: pd.DataFrame, state: pd.DataFrame, as_of: dt.date):
+    """Plain-Python replay of the delivery-by-delivery load over stored responses."""
+    import json
+
+    from gridstock.schemas import CAPACITY_COLUMNS, COUNT_COLUMNS, FEED_FIELDS
+
+    def good(body):
+        try:
+            doc = json.loads(body, parse_float=str, parse_int=str) if body is not None else None
+        except ValueError:
+            return None
+        return doc if isinstance(doc, dict) and isinstance(doc.get("records"), list) else None
+
+    def field(rec, name):
+        if name in rec:
+            return rec[name]
+        for k, v in rec.items():
+            if k.lower() == name.lower():
+                return v
+        return None
+
+    rows = state[state.pipeline_name == "capacity_pipeline"].sort_values("updated_at")
+    newest = rows.iloc[-1]["last_processed_date"] if len(rows) else None
+    checkpoint = (newest if newest is not None and not pd.isna(newest) else as_of - dt.timedelta(days=90)).strftime("%Y-%m-%d")
+    fact_keys = {(c, m[:10]) for c, m in zip(fact.MunicipalityNo, fact.Month) if m is not None}
+
+    runs = {}
+    for r in responses.itertuples():
+        doc = good(r.body) if r.http_status == 200 else None
+        runs.setdefault(r.run_id, []).append((r, doc))
+    deliveries = {}
+    for run_id, items in runs.items():
+        totals = [int(float(d["total"])) for _, d in items if d is not None and d.get("total") is not None]
+        if not totals:
+            continue
+        total, limit = max(totals), max(int(r.page_limit) for r, _ in items)
+        latest = {}
+        for r, d in sorted(items, key=lambda x: (x[0].requested_at, x[0].request_id)):
+            if d is not None:
+                latest[r.page_offset] = (r, d)
+        planned = list(range(0, total, limit))
+        if any(o not in latest for o in planned):
+            continue
+        day = min(r.requested_at for r, _ in items).date()
+        deliveries.setdefault(day, []).extend(latest[o] for o in planned)
+    out = []
+    for day in sorted(deliveries):
+        picked = {}
+        for r, d in deliveries[day]:
+            for i, rec in enumerate(d["records"]):
+                rec = rec if isinstance(rec, dict) else {}
+                month, code = field(rec, "Month"), field(rec, "MunicipalityNo")
+                if month is None or not month[:10] > checkpoint:
+                    continue
+                key = (code, month[:10])
+                order = (r.requested_at, i, r.request_id)
+                if key not in picked or order > picked[key][0]:
+                    picked[key] = (order, month, code)
+        appended = [(day, m, c) for k, (_, m, c) in picked.items() if k not in fact_keys]
+        if appended:
+            fact_keys.update((c, m[:10]) for _, m, c in appended)
+            checkpoint = max(m[:10] for _, m, _ in appended)
+        out.extend(appended)
+    return sorted(((d.isoformat(), m, c) for d, m, c in out), key=_sort_key)
+
+
+def _sort_key(row):
+    return tuple("" if v is None else v for v in row)
+
+
+def test_incremental_stream_equals_sequential_replay(spark, sf01, workdir):
+    as_of = dt.date(2027, 1, 10)
+    got = streams.incremental_capacity_stream(spark, sf01, as_of=as_of, work_path=workdir).toPandas()
+    want = _brute_force_deliveries(
+        pd.read_parquet(os.path.join(sf01, "api_responses.parquet")),
+        pd.read_parquet(os.path.join(sf01, "capacity_monthly.parquet")),
+        pd.read_parquet(os.path.join(sf01, "load_checkpoints.parquet")),
+        as_of,
+    )
+    rows = [(d.isoformat(), m, c) for d, m, c in zip(got.delivery_date, got.Month, got.MunicipalityNo)]
+    assert sorted(rows, key=_sort_key) == want
