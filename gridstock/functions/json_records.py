@@ -1,8 +1,11 @@
-"""Splitting feed response bodies into records of (key, literal text) pairs.
+"""Splitting feed response bodies into records.
 
-Executed inside Arrow-batched pandas UDFs. Number literals are kept exactly as
-written in the body. The module is serialised by value together with the UDF,
-so executors need nothing but PySpark, pandas and the standard library.
+Executed inside Arrow-batched pandas UDFs. Each record comes back as the twelve
+declared fields as text (a string's content, or a number's literal exactly as
+written in the body), matched by name regardless of case with an exact-case
+key preferred, plus the record's own key list for drift checks. The module is
+serialised by value together with the UDF, so executors need nothing but
+PySpark, pandas and the standard library.
 """
 
 from __future__ import annotations
@@ -15,17 +18,23 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridstock.schemas import FEED_FIELDS
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FIELD_PAIR = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+RECORD = T.StructType(
+    [*[T.StructField(f, T.StringType()) for f in FEED_FIELDS], T.StructField("keys", T.ArrayType(T.StringType()))]
+)
 DECODED_BODY = T.StructType(
     [
         T.StructField("is_object", T.BooleanType()),
         T.StructField("total", T.StringType()),
-        T.StructField("records", T.ArrayType(T.ArrayType(FIELD_PAIR))),
+        T.StructField("records", T.ArrayType(RECORD)),
     ]
 )
 
+_LOWER = [(f, f.lower()) for f in FEED_FIELDS]
+
 
 def _as_text(value):
     if value is None:
@@ -37,8 +46,25 @@ def _as_text(value):
     return json.dumps(value, separators=(",", ":"))
 
 
+def _record(obj) -> dict:
+    """The declared fields of one record (exact-case key first, else the first case-insensitive match)."""
+    if not isinstance(obj, dict):
+        out = {f: None for f in FEED_FIELDS}
+        out["keys"] = []
+        return out
+    loose = {}
+    for k in obj:
+        loose.setdefault(k.lower(), k)
+    out = {}
+    for name, lower in _LOWER:
+        key = name if name in obj else loose.get(lower)
+        out[name] = _as_text(obj[key]) if key is not None else None
+    out["keys"] = list(obj)
+    return out
+
+
 def decode_body(body):
-    """One body to (is_object, total text, records as key/literal pairs); records is None unless a list."""
+    """One body to (is_object, total text, records); records is None unless the body has a records list."""
     if body is None:
         return (False, None, None)
     try:
@@ -48,15 +74,10 @@ def decode_body(body):
     if not isinstance(doc, dict):
         return (False, None, None)
     records = doc.get("records")
+    total = _as_text(doc.get("total"))
     if not isinstance(records, list):
-        return (True, _as_text(doc.get("total")), None)
-    pairs = []
-    for record in records:
-        if isinstance(record, dict):
-            pairs.append([{"key": k, "value": _as_text(v)} for k, v in record.items()])
-        else:
-            pairs.append([])
-    return (True, _as_text(doc.get("total")), pairs)
+        return (True, total, None)
+    return (True, total, [_record(r) for r in records])
 
 
 @F.pandas_udf(DECODED_BODY)

@@ -18,8 +18,8 @@ from gridstock.operators import models as M
 from gridstock.operators.quality import require_non_empty
 from gridstock.plans.models import gate_and_publish
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FACT_SCHEMA, FEED_FIELDS, MONTH
-from gridstock.session import new_work_dir
-from gridstock.sinks.tables import load_stats, overwrite_table
+from gridstock.session import materialize, new_work_dir
+from gridstock.sinks.tables import load_stats, overwrite_table, stage_parquet
 from gridstock.sources import feed as FD
 from gridstock.sources import tables as S
 
@@ -28,6 +28,11 @@ def decoded_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.decode_responses(S.api_responses(spark, tables_dir))
 
 
+def staged_decoded(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Decoded responses without their raw bodies, staged once as Parquet for the several passes of a load."""
+    return stage_parquet(decoded_responses(spark, tables_dir).drop("body"), path)
+
+
 def explode_response_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record of every good response, the twelve fields kept as delivered text."""
     exploded = FD.explode_records(decoded_responses(spark, tables_dir))
@@ -93,7 +98,7 @@ def record_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = FD.explode_records(decoded_responses(spark, tables_dir), keep=("run_id",))
     declared = F.array(*[F.lit(f) for f in FEED_FIELDS])
     declared_lower = F.array(*[F.lit(f.lower()) for f in FEED_FIELDS])
-    keys = F.transform("fields", lambda e: e["key"])
+    keys = FD.record_keys(F.col("record"))
     lower_keys = F.transform(keys, lambda k: F.lower(k))
     case_mismatch = F.exists(keys, lambda k: ~F.array_contains(declared, k) & F.array_contains(declared_lower, F.lower(k)))
     missing = F.exists(declared_lower, lambda d: ~F.array_contains(lower_keys, d))
@@ -158,20 +163,20 @@ def full_refresh(records: DataFrame, target_path: str, lower_case: bool = False)
 
 def monthly_full_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
     """Replace the fact with one complete fetch run's records, lower-cased column names."""
-    decoded = decoded_responses(spark, tables_dir).checkpoint(eager=True)
-    run_id = run_id if run_id is not None else latest_loadable_run(decoded)
-    records = run_records(decoded, run_id).checkpoint(eager=True)
     target_path = target_path or new_work_dir(spark, "full_refresh")
+    decoded = staged_decoded(spark, tables_dir, f"{target_path}__decoded")
+    run_id = run_id if run_id is not None else latest_loadable_run(decoded)
+    records = materialize(run_records(decoded, run_id))
     full_refresh(records, target_path, lower_case=True)
     return spark.read.parquet(target_path)
 
 
 def recreate_capacity_table(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
     """Rebuild the fact under the declared twelve-column schema from one complete run."""
-    decoded = decoded_responses(spark, tables_dir).checkpoint(eager=True)
+    target_path = target_path or new_work_dir(spark, "recreate")
+    decoded = staged_decoded(spark, tables_dir, f"{target_path}__decoded")
     run_id = run_id if run_id is not None else latest_loadable_run(decoded)
     records = run_records(decoded, run_id).to(FACT_SCHEMA)
-    target_path = target_path or new_work_dir(spark, "recreate")
     overwrite_table(records, target_path)
     return spark.read.schema(FACT_SCHEMA).parquet(target_path)
 

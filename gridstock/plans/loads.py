@@ -19,7 +19,7 @@ from gridstock.operators import loads as LD
 from gridstock.operators.quality import require_non_empty
 from gridstock.plans.landing import sql_parse_count, sql_parse_decimal, today
 from gridstock.schemas import CAPACITY_COLUMNS, CAPACITY_PIPELINE, CHECKPOINT_SCHEMA, COUNT_COLUMNS, FACT_SCHEMA
-from gridstock.session import new_work_dir
+from gridstock.session import materialize, new_work_dir
 from gridstock.sinks.tables import StoredTable, load_stats, timed_overwrite
 from gridstock.sources import tables as S
 
@@ -51,10 +51,10 @@ def incremental_load(
     spark = landing.sparkSession
     require_non_empty(landing, "the staged source")
     checkpoint = C.checkpoint_value(state.read(spark), as_of, pipeline).isoformat()
-    selected = LD.select_increment(landing, checkpoint).checkpoint(eager=True)
+    selected = materialize(LD.select_increment(landing, checkpoint))
     if selected.isEmpty():
         return selected
-    batch = LD.drop_loaded_keys(selected, fact.read(spark), checkpoint).checkpoint(eager=True)
+    batch = materialize(LD.drop_loaded_keys(selected, fact.read(spark), checkpoint))
     stats = batch.agg(F.count("*").alias("n"), LD.highest_month_date(batch).alias("d")).first()
     rows, processed = stats["n"], stats["d"]
     if rows:
@@ -102,7 +102,7 @@ def backfill_history(landing: DataFrame, fact: StoredTable, state: StoredTable,
     """
     spark = landing.sparkSession
     require_non_empty(landing, "the staged source")
-    rows = LD.backfill_rows(landing).checkpoint(eager=True)
+    rows = materialize(LD.backfill_rows(landing))
     report = rows.agg(
         F.count("*").alias("rows"), F.min("Month").alias("first_month"), F.max("Month").alias("last_month"),
         LD.highest_month_date(rows).alias("highest"),
@@ -130,7 +130,7 @@ SELECT v.Month, v.MunicipalityNo, {_typed_sql()} FROM {_latest_sql("Month IS NOT
 def latest_revision_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every staged delivery into the fact so each key holds its most recent values."""
     fact, _ = layered_targets(spark, tables_dir, "upsert")
-    merged = LD.upsert_latest(fact.read(spark), S.capacity_landing(spark, tables_dir)).checkpoint(eager=True)
+    merged = materialize(LD.upsert_latest(fact.read(spark), S.capacity_landing(spark, tables_dir)))
     fact.overwrite(merged.drop("action"))
     return merged
 

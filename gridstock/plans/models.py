@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridstock.operators import models as M
 from gridstock.operators import quality as Q
 from gridstock.plans.sqltext import RENEWABLE, THERMAL, TOTAL5, round2
-from gridstock.session import new_work_dir
+from gridstock.session import materialize, new_work_dir
 from gridstock.sinks.tables import overwrite_table
 from gridstock.sources import tables as S
 
@@ -64,11 +64,13 @@ FROM capacity_monthly GROUP BY MunicipalityNo
 
 def gate_and_publish(enriched_staged: DataFrame, accepted: DataFrame, publish_path: str) -> tuple[DataFrame, bool]:
     """Run the eight checks on a staged enriched table; copy it to ``publish_path`` only if all pass."""
-    gate = Q.quality_gate(
-        enriched_staged,
-        S.accepted_list(accepted, "MunicipalityNo"),
-        S.accepted_list(accepted, "region_name"),
-    ).checkpoint(eager=True)
+    gate = materialize(
+        Q.quality_gate(
+            enriched_staged,
+            S.accepted_list(accepted, "MunicipalityNo"),
+            S.accepted_list(accepted, "region_name"),
+        )
+    )
     passed = Q.all_passed(gate)
     if passed:
         overwrite_table(enriched_staged, publish_path)

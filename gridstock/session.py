@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew
 # handling, and ANSI arithmetic.
@@ -49,3 +50,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run's tables."""
     base = shared_checkpoint_dir(spark).rstrip("/")
     return f"{base}/gridstock-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` once to the shared checkpoint folder and return a frame reading it.
+
+    The frame is persisted while the checkpoint is written so that the plan is
+    computed once, not once to count and again to write; the durable copy is the
+    checkpoint, so the cache is released right after.
+    """
+    shared_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

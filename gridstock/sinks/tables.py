@@ -95,3 +95,13 @@ def load_stats(spark: SparkSession, path: str, load_seconds: float) -> DataFrame
     size = table_size_mib(spark, path)
     schema = "table_path string, rows bigint, size_mib double, load_seconds double"
     return spark.createDataFrame([(path, rows, size, round(float(load_seconds), 3))], schema)
+
+
+def stage_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return a frame scanning it.
+
+    Used to cut lineage when later steps read only some columns: unlike a
+    checkpoint, the Parquet copy is columnar, so those steps skip the rest.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

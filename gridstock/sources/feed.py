@@ -1,10 +1,11 @@
 """The capacity feed: paged JSON responses, decoded into records.
 
 A response body is decoded by a small Arrow-batched helper around Python's
-``json`` module, because number literals must survive as written (the JVM JSON
-reader re-renders floats, e.g. ``1.234e+02`` becomes ``123.4``). The helper only
-splits a body into (key, literal text) pairs; field matching, coercion,
-de-duplication and aggregation all happen in Spark SQL expressions.
+``json`` module (``functions.json_records``), because number literals must
+survive as written (the JVM JSON reader re-renders floats, e.g. ``1.234e+02``
+becomes ``123.4``). The helper returns each record's declared fields as text;
+coercion, paging checks, de-duplication and aggregation happen in Spark SQL
+expressions.
 """
 
 from __future__ import annotations
@@ -30,23 +31,26 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def field_value(fields: Column, name: str) -> Column:
-    """Value of a record field matched by name regardless of case (an exact-case key wins)."""
-    exact = F.get(F.filter(fields, lambda e: e["key"] == F.lit(name)), 0)
-    loose = F.get(F.filter(fields, lambda e: F.lower(e["key"]) == F.lit(name.lower())), 0)
-    return F.when(exact.isNotNull(), exact["value"]).otherwise(loose["value"])
+def field_value(record: Column, name: str) -> Column:
+    """A declared field of an exploded record, as delivered text (matched by name regardless of case)."""
+    return record.getField(name)
+
+
+def record_keys(record: Column) -> Column:
+    """The record's own field names, in body order."""
+    return record.getField("keys")
 
 
 def explode_records(decoded: DataFrame, keep=("request_id", "run_id", "requested_at", "page_offset")) -> DataFrame:
-    """One row per record of every good response: the kept columns, ``record_index`` and ``fields``."""
+    """One row per record of every good response: the kept columns, ``record_index`` and ``record``."""
     return decoded.where(F.col("good")).select(
-        *keep, F.posexplode("records").alias("record_index", "fields")
+        *keep, F.posexplode("records").alias("record_index", "record")
     ).withColumn("record_index", F.col("record_index").cast("bigint"))
 
 
 def records_as_text(exploded: DataFrame, keep=("request_id", "run_id", "page_offset", "record_index")) -> DataFrame:
-    """The twelve declared fields as text columns, matched case-insensitively; absent gives null."""
-    return exploded.select(*keep, *[field_value(F.col("fields"), f).alias(f) for f in FEED_FIELDS])
+    """The twelve declared fields as text columns; absent fields are null."""
+    return exploded.select(*keep, *[field_value(F.col("record"), f).alias(f) for f in FEED_FIELDS])
 
 
 def _run_totals(decoded: DataFrame) -> DataFrame:

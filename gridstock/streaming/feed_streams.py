@@ -53,7 +53,7 @@ def _overwrite_batch(path: str):
 def late_arrival_counts(responses: DataFrame) -> DataFrame:
     """Per run: records, records for months older than the month before the run's request, and the oldest one."""
     records = FD.explode_records(FD.decode_responses(responses), keep=("run_id", "requested_at"))
-    month = FD.field_value(F.col("fields"), MONTH)
+    month = FD.field_value(F.col("record"), MONTH)
     run_month = F.date_format(F.add_months(F.to_date("requested_at"), -1), "yyyy-MM")
     late = F.coalesce(month_key(month) < run_month, F.lit(False))
     return records.groupBy("run_id").agg(
@@ -75,7 +75,7 @@ def stream_late_arrivals(
 def latest_values_per_key(responses: DataFrame) -> DataFrame:
     """Per municipality-month key, the parsed capacities of the latest delivered record (stateful in a stream)."""
     records = FD.explode_records(FD.decode_responses(responses), keep=("request_id", "requested_at"))
-    fields = F.col("fields")
+    fields = F.col("record")
     typed = records.select(
         "requested_at",
         "request_id",

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,8 @@ from gridstock.functions.parsing import parse_count, parse_decimal
 from gridstock.operators import checkpoints as C
 from gridstock.operators.loads import drop_loaded_keys, highest_month_date
 from gridstock.schemas import CAPACITY_COLUMNS, CAPACITY_PIPELINE, CODE, COUNT_COLUMNS, FACT_SCHEMA, FEED_FIELDS, MONTH, RESPONSE_SCHEMA
-from gridstock.sinks.tables import StoredTable, read_parquet_or_empty
+from gridstock.sinks.tables import StoredTable, read_parquet_or_empty, stage_parquet
+from gridstock.session import materialize
 from gridstock.sources import feed as FD
 from gridstock.streaming.feed_streams import response_stream, run_available
 
@@ -42,7 +43,7 @@ def delivery_rows(decoded: DataFrame) -> DataFrame:
     """Typed records of every loadable run with its run id and ordering columns."""
     pages = FD.loadable_pages(decoded)
     records = FD.explode_records(pages, keep=("run_id", "request_id", "requested_at"))
-    fields = F.col("fields")
+    fields = F.col("record")
     return records.select(
         "run_id",
         "requested_at",
@@ -54,16 +55,6 @@ def delivery_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def select_delivery(rows: DataFrame, checkpoint_iso: str) -> DataFrame:
-    """Records after the checkpoint, one per key: the latest requested response, then the later position."""
-    cand = rows.where(F.col(MONTH).isNotNull() & month_after(F.col(MONTH), checkpoint_iso))
-    values = F.struct(*[F.col(c) for c in FEED_FIELDS])
-    picked = cand.groupBy(F.col(CODE).alias("_code"), month_day(MONTH).alias("_month")).agg(
-        F.max_by(values, F.struct("requested_at", "record_index")).alias("v")
-    )
-    return picked.select(*[F.col(f"v.{c}").alias(c) for c in FEED_FIELDS])
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
@@ -83,6 +74,7 @@ class DeliveryLoader:
         self.state = state
         self.as_of = as_of
         self.pipeline = pipeline
+        self.batch_no = 0
 
     @property
     def staged_path(self) -> str:
@@ -104,17 +96,14 @@ class DeliveryLoader:
         """Loadable, uncommitted deliveries in date order (a short list of dates and run ids)."""
         spark = self.spark
         staged = read_parquet_or_empty(spark, [self.staged_path], RESPONSE_SCHEMA).dropDuplicates(["request_id"])
-        self.decoded = FD.decode_responses(staged).checkpoint(eager=True)
+        self.batch_no += 1
+        self.decoded = stage_parquet(FD.decode_responses(staged).drop("body"), f"{self.work}/decoded/{self.batch_no}")
         runs = FD.page_completeness(self.decoded).where(F.col("loadable"))
         done = read_parquet_or_empty(spark, [self.log_path], DELIVERY_LOG_SCHEMA).select("delivery_date")
-        run_dates = (
-            runs.select("run_id", F.to_date("first_requested_at").alias("delivery_date"))
-            .join(done, "delivery_date", "left_anti")
-            .checkpoint(eager=True)
-        )
-        self.rows = (
-            delivery_rows(self.decoded).join(F.broadcast(run_dates), "run_id", "inner").checkpoint(eager=True)
+        run_dates = materialize(
+            runs.select("run_id", F.to_date("first_requested_at").alias("delivery_date")).join(done, "delivery_date", "left_anti")
         )
+        self.rows = materialize(delivery_rows(self.decoded).join(F.broadcast(run_dates), "run_id", "inner"))
         pending = (
             run_dates.groupBy("delivery_date")
             .agg(F.sort_array(F.collect_list("run_id")).alias("runs"))
@@ -128,24 +117,78 @@ class DeliveryLoader:
             return
         # Read the stored checkpoint once; afterwards this loader is the only writer.
         checkpoint = C.checkpoint_value(self.state.read(self.spark), self.as_of, self.pipeline)
-        for delivery_date, runs in pending:
-            checkpoint = self.commit_delivery(delivery_date, runs, checkpoint)
+        first_new = 0
+        while first_new < len(pending) and _exists(self.spark, self.folder(pending[first_new][0])):
+            checkpoint = self.commit_delivery(pending[first_new][0], checkpoint, resumed=True)
+            first_new += 1
+        rest = [d for d, _ in pending[first_new:]]
+        if not rest:
+            return
+        self.write_appended(rest, checkpoint)
+        for delivery_date in rest:
+            checkpoint = self.commit_delivery(delivery_date, checkpoint, resumed=False)
+
+    def folder(self, delivery_date: dt.date) -> str:
+        return f"{self.appended_path}/delivery_date={delivery_date.isoformat()}"
+
+    def write_appended(self, dates: list[dt.date], checkpoint: dt.date) -> None:
+        """Rows each of ``dates`` will append, computed for all of them in one distributed pass.
+
+        Keys already in the fact can only collide with months after the
+        checkpoint, and every appended key's month is at most the checkpoint that
+        follows it, so the checkpoint before a delivery is the running maximum of
+        the earlier deliveries' greatest new months: no delivery-by-delivery loop
+        is needed to know what each one appends.
+        """
+        spark = self.spark
+        iso = checkpoint.isoformat()
+        rows = self.rows.where(F.col("delivery_date").isin(dates))
+        values = F.struct(*[F.col(c) for c in FEED_FIELDS])
+        latest = (
+            rows.where(F.col(MONTH).isNotNull() & month_after(F.col(MONTH), iso))
+            .groupBy("delivery_date", F.col(CODE).alias("_code"), month_day(MONTH).alias("_month"))
+            .agg(F.max_by(values, F.struct("requested_at", "record_index")).alias("v"))
+            .select("delivery_date", "_month", *[F.col(f"v.{c}").alias(c) for c in FEED_FIELDS])
+        )
+        fresh = materialize(drop_loaded_keys(latest, self.fact.read(spark), iso))
+        # One row per delivery: the running maximum is a window over the delivery list.
+        before = (
+            fresh.groupBy("delivery_date")
+            .agg(F.max("_month").alias("_top"))
+            .withColumn(
+                "_before",
+                F.greatest(
+                    F.lit(iso),
+                    F.coalesce(
+                        F.max("_top").over(Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(iso),
+                    ),
+                ),
+            )
+            .select("delivery_date", "_before")
+        )
+        appended = fresh.join(F.broadcast(before), "delivery_date").where(F.col("_month") > F.col("_before"))
+        (
+            appended.select("delivery_date", *[f.name for f in FACT_SCHEMA])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("delivery_date")
+            .parquet(self.appended_path)
+        )
 
-    def commit_delivery(self, delivery_date: dt.date, runs: list[int], checkpoint_date: dt.date) -> dt.date:
-        """Commit one delivery; returns the checkpoint after it."""
+    def commit_delivery(self, delivery_date: dt.date, checkpoint_date: dt.date, resumed: bool) -> dt.date:
+        """Append one delivery's rows to the fact, then its checkpoint and log rows; returns the new checkpoint."""
         spark = self.spark
-        folder = f"{self.appended_path}/delivery_date={delivery_date.isoformat()}"
-        checkpoint = checkpoint_date.isoformat()
-        resumed = _exists(spark, folder)
-        if not resumed:
-            chosen = select_delivery(self.rows.where(F.col("delivery_date") == F.lit(delivery_date)), checkpoint)
-            to_append = drop_loaded_keys(chosen, self.fact.read(spark), checkpoint).select(*[f.name for f in FACT_SCHEMA])
-            to_append.write.mode("overwrite").parquet(folder)
-        batch = spark.read.schema(FACT_SCHEMA).parquet(folder)
-        stats = batch.agg(F.count("*").alias("n"), highest_month_date(batch).alias("d")).first()
+        folder = self.folder(delivery_date)
+        if _exists(spark, folder):
+            batch = spark.read.schema(FACT_SCHEMA).parquet(folder)
+            stats = batch.agg(F.count("*").alias("n"), highest_month_date(batch).alias("d")).first()
+        else:
+            batch, stats = None, {"n": 0, "d": None}
         if stats["n"]:
             # After a restart part of the delivery may already be in the fact: append only the rest.
-            rows = drop_loaded_keys(batch, self.fact.read(spark), checkpoint).checkpoint(eager=True) if resumed else batch
+            iso = checkpoint_date.isoformat()
+            rows = materialize(drop_loaded_keys(batch, self.fact.read(spark), iso)) if resumed else batch
             self.fact.append(rows)
             self.state.append(C.checkpoint_row(spark, self.pipeline, stats["d"], stats["n"]))
         log = spark.createDataFrame([(delivery_date, int(stats["n"]))], DELIVERY_LOG_SCHEMA)

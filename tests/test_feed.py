@@ -13,10 +13,22 @@ from tests.helpers import rows_of
 
 
 def test_decode_keeps_number_literals():
-    body = '{"total": "3", "records": [{"Month": "2024-01", "X": 1.234e+02, "Y": 12.50, "Z": null, "W": 7}]}'
+    body = (
+        '{"total": "3", "records": [{"Month": "2024-01", "capacityge100mw": 1.234e+02, "CapacityLt100MW": 12.50,'
+        ' "SolarPowerCapacity": null, "NumberSolarPanels": 7, "_id": 3}]}'
+    )
     is_object, total, records = decode_body(body)
     assert is_object and total == "3"
-    assert dict((p["key"], p["value"]) for p in records[0]) == {"Month": "2024-01", "X": "1.234e+02", "Y": "12.50", "Z": None, "W": "7"}
+    rec = records[0]
+    assert (rec["Month"], rec["CapacityGe100MW"], rec["CapacityLt100MW"]) == ("2024-01", "1.234e+02", "12.50")
+    assert rec["SolarPowerCapacity"] is None and rec["NumberSolarPanels"] == "7" and rec["OnshoreWindCapacity"] is None
+    assert rec["keys"] == ["Month", "capacityge100mw", "CapacityLt100MW", "SolarPowerCapacity", "NumberSolarPanels", "_id"]
+
+
+def test_exact_case_key_wins():
+    assert decode_body('{"records": [{"month": "b", "Month": "a"}]}')[2][0]["Month"] == "a"
+    assert decode_body('{"records": [{"month": "b", "MONTH": "c"}]}')[2][0]["Month"] == "b"
+    assert decode_body('{"records": [5]}')[2][0]["keys"] == []
 
 
 @pytest.mark.parametrize("body", [None, "", '{"total": 3, "records": [', "[1, 2]", '{"records": null}', '{"records": "x"}'])
