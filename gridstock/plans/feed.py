@@ -198,3 +198,17 @@ def monthly_refresh_and_publish(
     staged = spark.read.parquet(f"{work_path}/enriched_staging")
     gate_and_publish(staged, S.accepted_values(spark, tables_dir), f"{work_path}/enriched_capacity")
     return staged
+
+
+def fetch_and_land(spark: SparkSession, url: str, tables_dir: str, page_size: int = 100, max_rows: int = 10000,
+                   sort: str | None = "Month", **options) -> DataFrame:
+    """Fetch every page of one run of the feed and append the raw responses to the stored responses table.
+
+    The landed rows feed ``paged_fetch_check``, ``monthly_full_refresh`` and the
+    streaming loads, which read the same table. Returns the landed rows.
+    """
+    from gridstock.sources.paged_api import read_paged_api
+
+    raw = materialize(read_paged_api(spark, url, page_size=page_size, max_rows=max_rows, sort=sort, **options))
+    raw.write.mode("append").parquet(S.table_path(tables_dir, "api_responses"))
+    return raw
