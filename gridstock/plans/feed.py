@@ -161,24 +161,47 @@ def full_refresh(records: DataFrame, target_path: str, lower_case: bool = False)
     return out, time.perf_counter() - started
 
 
-def monthly_full_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
-    """Replace the fact with one complete fetch run's records, lower-cased column names."""
+def run_full_refresh(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Validate one run, overwrite the target with its records (lower-cased names) and report the load.
+
+    Returns the table as stored and a one-row report: record count, first and
+    last month, distinct municipalities, rows in the table, stored MiB and load
+    seconds. Nothing is written when the run is incomplete or empty.
+    """
     target_path = target_path or new_work_dir(spark, "full_refresh")
     decoded = staged_decoded(spark, tables_dir, f"{target_path}__decoded")
     run_id = run_id if run_id is not None else latest_loadable_run(decoded)
     records = materialize(run_records(decoded, run_id))
-    full_refresh(records, target_path, lower_case=True)
-    return spark.read.parquet(target_path)
+    _, seconds = full_refresh(records, target_path, lower_case=True)
+    report = batch_report(records).crossJoin(F.broadcast(load_stats(spark, target_path, seconds)))
+    return spark.read.parquet(target_path), report
 
 
-def recreate_capacity_table(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
-    """Rebuild the fact under the declared twelve-column schema from one complete run."""
+def monthly_full_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
+    """Replace the fact with one complete fetch run's records, lower-cased column names."""
+    table, _ = run_full_refresh(spark, tables_dir, run_id, target_path)
+    return table
+
+
+def run_recreate(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Validate one run, then rebuild the fact under the declared schema; returns the table and its first rows by key."""
     target_path = target_path or new_work_dir(spark, "recreate")
     decoded = staged_decoded(spark, tables_dir, f"{target_path}__decoded")
     run_id = run_id if run_id is not None else latest_loadable_run(decoded)
     records = run_records(decoded, run_id).to(FACT_SCHEMA)
     overwrite_table(records, target_path)
-    return spark.read.schema(FACT_SCHEMA).parquet(target_path)
+    table = spark.read.schema(FACT_SCHEMA).parquet(target_path)
+    return table, preview_by_key(table)
+
+
+def recreate_capacity_table(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
+    """Rebuild the fact under the declared twelve-column schema from one complete run."""
+    table, _ = run_recreate(spark, tables_dir, run_id, target_path)
+    return table
 
 
 def preview_by_key(df: DataFrame, n: int = 3) -> DataFrame:
@@ -186,17 +209,32 @@ def preview_by_key(df: DataFrame, n: int = 3) -> DataFrame:
     return df.orderBy(F.asc_nulls_first(CODE), F.asc_nulls_first(MONTH)).limit(n)
 
 
-def monthly_refresh_and_publish(
+def run_monthly_refresh(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, work_path: str | None = None
-) -> DataFrame:
-    """Scheduled job: refresh the fact from one run, rebuild both models, gate on the checks, publish."""
+) -> tuple[DataFrame, DataFrame, DataFrame, bool]:
+    """Refresh the fact from one run, rebuild both models, gate on the checks and publish the enriched fact.
+
+    Returns the staged enriched rows, the gate's check rows, the fact's load
+    statistics and whether the enriched fact was published.
+    """
     work_path = work_path or new_work_dir(spark, "monthly_refresh")
-    fact = recreate_capacity_table(spark, tables_dir, run_id, f"{work_path}/capacity_monthly")
+    fact_path = f"{work_path}/capacity_monthly"
+    started = time.perf_counter()
+    fact, _ = run_recreate(spark, tables_dir, run_id, fact_path)
+    stats = load_stats(spark, fact_path, time.perf_counter() - started)
     mapping = S.municipality_mapping(spark, tables_dir)
     overwrite_table(M.enriched_capacity(fact, mapping), f"{work_path}/enriched_staging")
     overwrite_table(M.renewable_by_municipality(fact), f"{work_path}/renewable_by_municipality")
     staged = spark.read.parquet(f"{work_path}/enriched_staging")
-    gate_and_publish(staged, S.accepted_values(spark, tables_dir), f"{work_path}/enriched_capacity")
+    gate, published = gate_and_publish(staged, S.accepted_values(spark, tables_dir), f"{work_path}/enriched_capacity")
+    return staged, gate, stats, published
+
+
+def monthly_refresh_and_publish(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, work_path: str | None = None
+) -> DataFrame:
+    """Scheduled job: refresh the fact from one run, rebuild both models, gate on the checks, publish."""
+    staged, _, _, _ = run_monthly_refresh(spark, tables_dir, run_id, work_path)
     return staged
 
 

@@ -138,3 +138,18 @@ def test_full_refresh_is_idempotent_and_lower_cased(spark, sf01, workdir):
     again = feed.monthly_full_refresh(spark, sf01, target_path=f"{workdir}/t").toPandas()
     assert list(first.columns) == [f.lower() for f in FEED_FIELDS]
     assert rows_of(first) == rows_of(again) and len(first) > 0
+
+
+def test_full_refresh_reports_load(spark, sf01, workdir):
+    table, report = feed.run_full_refresh(spark, sf01, target_path=f"{workdir}/t")
+    r = report.first()
+    assert r["records"] == table.count() == r["rows"]
+    assert r["size_mib"] >= 0 and r["load_seconds"] >= 0
+    assert r["first_month"] <= r["last_month"]
+
+
+def test_recreate_preview_is_first_rows_by_key(spark, sf01, workdir):
+    table, preview = feed.run_recreate(spark, sf01, target_path=f"{workdir}/t")
+    rows = [(r["MunicipalityNo"] or "", r["Month"] or "") for r in preview.collect()]
+    everything = sorted((r["MunicipalityNo"] or "", r["Month"] or "") for r in table.collect())
+    assert rows == everything[:3]

@@ -102,3 +102,35 @@ def test_quality_gate_pass_and_fail(spark):
     assert gate2["unique_combination_MunicipalityNo_Month"] == 1
     clean = enriched.where(F.col("MunicipalityNo").isin("101", "740", "147"))
     assert Q.all_passed(Q.quality_gate(clean, codes, regions))
+
+
+def test_failed_gate_leaves_published_table(spark, workdir):
+    from gridstock.plans.models import gate_and_publish
+
+    fact = fact_df(spark, GOLDEN)
+    enriched = M.enriched_capacity(fact, mapping(spark, [c for c in CODES if c != "851"]))
+    accepted = spark.createDataFrame(
+        [("MunicipalityNo", c) for c in CODES] + [("region_name", "Capital Region")], "column_name string, accepted_value string"
+    )
+    published = f"{workdir}/published"
+    clean = enriched.where(F.col("MunicipalityNo").isin("101", "740", "147"))
+    _, ok = gate_and_publish(clean, accepted, published)
+    assert ok and spark.read.parquet(published).count() == 4
+    _, ok = gate_and_publish(enriched, accepted, published)
+    assert not ok
+    assert spark.read.parquet(published).count() == 4
+
+
+def test_lookup_join_without_broadcast_gives_same_rows(spark):
+    from gridstock.operators.joins import attach_mapping, join_lookup
+
+    fact = fact_df(spark, GOLDEN)
+    lookup = mapping(spark, [c for c in CODES if c != "851"])
+    small = attach_mapping(fact, lookup, ["municipality_name"])
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan
+    codes = lookup.select(F.col("municipality_code").alias("MunicipalityNo"))
+    shuffled = join_lookup(fact, codes, "MunicipalityNo", "left_anti", max_rows=0)
+    broadcast = join_lookup(fact, codes, "MunicipalityNo", "left_anti")
+    assert sorted(shuffled.collect()) == sorted(broadcast.collect())
+    assert [r["MunicipalityNo"] for r in shuffled.collect()] == ["851"]
