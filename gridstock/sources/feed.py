@@ -77,40 +77,41 @@ def _latest_good_pages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _planned_offsets(runs: DataFrame) -> DataFrame:
-    """Offsets 0, limit, 2*limit, ... below each run's total (one row per planned page)."""
-    return (
-        runs.where(F.col("total").isNotNull() & (F.col("total") > 0) & (F.col("page_limit") > 0))
-        .select(
-            "run_id",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.col("page_limit"))).alias("page_offset"),
-        )
-    )
+def _aligned(total: Column, limit: Column) -> Column:
+    """Whether a page offset is one of the planned offsets 0, limit, 2*limit, ... below ``total``."""
+    off = F.col("page_offset")
+    return (off >= 0) & (off < total) & (F.pmod(off, limit) == 0)
 
 
 def page_completeness(decoded: DataFrame) -> DataFrame:
     """Per run: paging statistics and whether every page arrived intact.
 
     Pages are planned as offsets 0, limit, 2*limit, ... below the greatest total
-    reported by a good page. For each offset the latest good response counts.
-    ``loadable`` means every planned offset has a good page; ``complete`` also
-    requires the records of those pages to add up to the total.
+    reported by a good page; a run misses ceil(total / limit) minus the number of
+    planned offsets that have a good page (counted, never enumerated, so a huge
+    run costs no more than its pages). For each offset the latest good response
+    counts. ``loadable`` means every planned offset has a good page;
+    ``complete`` also requires the records of those pages to add up to the total.
     """
     runs = _run_totals(decoded)
     latest = _latest_good_pages(decoded)
-    missing = (
-        _planned_offsets(runs)
-        .join(latest, ["run_id", "page_offset"], "left_anti")
+    sizes = runs.select("run_id", "total", "page_limit")
+    present = (
+        latest.join(sizes, "run_id")
+        .where(_aligned(F.col("total"), F.col("page_limit")))
         .groupBy("run_id")
-        .agg(F.count("*").alias("missing"))
+        .agg(F.count("*").alias("present"))
     )
     record_sums = latest.groupBy("run_id").agg(F.sum("page_records").cast("bigint").alias("records"))
-    out = runs.join(missing, "run_id", "left").join(record_sums, "run_id", "left").select(
+    planned = F.when(F.col("page_limit") > 0, F.ceil(F.greatest(F.col("total"), F.lit(0)) / F.col("page_limit")))
+    out = runs.join(present, "run_id", "left").join(record_sums, "run_id", "left").select(
         "run_id",
         "first_requested_at",
         "total",
         "page_limit",
-        F.when(F.col("total").isNotNull(), F.coalesce(F.col("missing"), F.lit(0)).cast("bigint")).alias("missing_offsets"),
+        F.when(
+            F.col("total").isNotNull(), (planned - F.coalesce(F.col("present"), F.lit(0))).cast("bigint")
+        ).alias("missing_offsets"),
         F.coalesce(F.col("records"), F.lit(0).cast("bigint")).alias("records"),
         "failed_attempts",
         "bad_bodies",
@@ -122,9 +123,11 @@ def page_completeness(decoded: DataFrame) -> DataFrame:
 
 def loadable_pages(decoded: DataFrame) -> DataFrame:
     """Decoded responses to load: the latest good page at each planned offset of every loadable run."""
-    runs = _run_totals(decoded)
-    planned = _planned_offsets(runs)
-    latest = _latest_good_pages(decoded).join(planned, ["run_id", "page_offset"], "inner")
-    missing_runs = planned.join(latest, ["run_id", "page_offset"], "left_anti").select("run_id").distinct()
-    chosen = latest.join(missing_runs, "run_id", "left_anti").select("request_id")
+    status = page_completeness(decoded).where(F.col("loadable")).select("run_id", "total", "page_limit")
+    chosen = (
+        _latest_good_pages(decoded)
+        .join(status, "run_id")
+        .where(_aligned(F.col("total"), F.col("page_limit")))
+        .select("request_id")
+    )
     return decoded.join(chosen, "request_id", "left_semi")
