@@ -250,3 +250,49 @@ def fetch_and_land(spark: SparkSession, url: str, tables_dir: str, page_size: in
     raw = materialize(read_paged_api(spark, url, page_size=page_size, max_rows=max_rows, sort=sort, **options))
     raw.write.mode("append").parquet(S.table_path(tables_dir, "api_responses"))
     return raw
+
+
+# A response is good when its status is 200 and its body is a JSON object holding a records list.
+_GOOD_RESPONSE = """CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
+     THEN json_type(body) = 'OBJECT' AND COALESCE(json_type(json_extract(body, '$.records')) = 'ARRAY', false)
+     ELSE false END"""
+
+PAGED_FETCH_CHECK_SQL = f"""
+WITH g AS (SELECT *, {_GOOD_RESPONSE} AS good FROM api_responses),
+v AS (
+  SELECT *, CASE WHEN good THEN json_array_length(json_extract(body, '$.records')) END AS n,
+         CASE WHEN good THEN TRY_CAST(trim(json_extract_string(body, '$.total')) AS DOUBLE) END AS t
+  FROM g
+), runs AS (
+  SELECT run_id, min(requested_at) AS first_requested_at, CAST(max(t) AS BIGINT) AS total, max(page_limit) AS page_limit,
+         count(*) FILTER (WHERE http_status <> 200) AS failed_attempts,
+         count(*) FILTER (WHERE http_status = 200 AND NOT good) AS bad_bodies
+  FROM v GROUP BY run_id
+), latest AS (
+  SELECT run_id, page_offset, arg_max(n, (requested_at, request_id)) AS n FROM v WHERE good GROUP BY run_id, page_offset
+), agg AS (
+  SELECT l.run_id, sum(l.n) AS records,
+         count(*) FILTER (WHERE l.page_offset >= 0 AND l.page_offset < r.total AND l.page_offset % r.page_limit = 0) AS present
+  FROM latest l JOIN runs r USING (run_id) GROUP BY l.run_id
+), m AS (
+  SELECT r.*, CASE WHEN r.total IS NOT NULL THEN CAST(ceil(greatest(r.total, 0) / r.page_limit) AS BIGINT) - COALESCE(a.present, 0) END AS missing_offsets,
+         CAST(COALESCE(a.records, 0) AS BIGINT) AS records
+  FROM runs r LEFT JOIN agg a USING (run_id)
+)
+SELECT run_id, first_requested_at, total, page_limit, missing_offsets, records, failed_attempts, bad_bodies,
+       COALESCE(total IS NOT NULL AND missing_offsets = 0 AND records = total, false) AS complete
+FROM m
+"""
+
+RECORD_SCHEMA_DRIFT_SQL = f"""
+WITH g AS (SELECT run_id, body FROM api_responses WHERE {_GOOD_RESPONSE}),
+rec AS (SELECT run_id, unnest(CAST(json_extract(body, '$.records') AS JSON[])) AS r FROM g),
+k AS (
+  SELECT run_id, CASE WHEN json_type(r) = 'OBJECT' THEN json_keys(r) ELSE [] END AS keys FROM rec
+), d AS (SELECT {[f for f in FEED_FIELDS]} AS declared, {[f.lower() for f in FEED_FIELDS]} AS lowered)
+SELECT run_id, count(*) AS records,
+       count(*) FILTER (WHERE len(list_filter(keys, lambda x: NOT list_contains(d.declared, x) AND list_contains(d.lowered, lower(x)))) > 0) AS case_mismatch,
+       count(*) FILTER (WHERE len(list_filter(d.lowered, lambda y: NOT list_contains(list_transform(keys, lambda x: lower(x)), y))) > 0) AS missing_fields,
+       count(*) FILTER (WHERE len(list_filter(keys, lambda x: NOT list_contains(d.lowered, lower(x)))) > 0) AS extra_fields
+FROM k, d GROUP BY run_id
+"""
