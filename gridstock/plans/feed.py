@@ -296,3 +296,24 @@ SELECT run_id, count(*) AS records,
        count(*) FILTER (WHERE len(list_filter(keys, lambda x: NOT list_contains(d.lowered, lower(x)))) > 0) AS extra_fields
 FROM k, d GROUP BY run_id
 """
+
+
+def _sql_field(name: str) -> str:
+    """A record field by name, the exact-case key first, else the first key equal ignoring case."""
+    loose = f"list_filter(keys, lambda k: lower(k) = '{name.lower()}')[1]"
+    return (
+        f"CASE WHEN list_contains(keys, '{name}') THEN json_extract_string(r, '$.\"{name}\"') "
+        f"WHEN {loose} IS NOT NULL THEN json_extract_string(r, '$.\"' || {loose} || '\"') END AS {name}"
+    )
+
+
+EXPLODE_RESPONSE_RECORDS_SQL = f"""
+WITH g AS (SELECT request_id, run_id, page_offset, CAST(json_extract(body, '$.records') AS JSON[]) AS recs FROM api_responses WHERE {_GOOD_RESPONSE}),
+e AS (SELECT request_id, run_id, page_offset, unnest(range(len(recs))) AS i, recs FROM g),
+rec AS (
+  SELECT request_id, run_id, page_offset, CAST(i AS BIGINT) AS record_index, recs[i + 1] AS r,
+         CASE WHEN json_type(recs[i + 1]) = 'OBJECT' THEN json_keys(recs[i + 1]) ELSE [] END AS keys
+  FROM e
+)
+SELECT request_id, run_id, page_offset, record_index, {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec
+"""
