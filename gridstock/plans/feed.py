@@ -317,3 +317,51 @@ rec AS (
 )
 SELECT request_id, run_id, page_offset, record_index, {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec
 """
+
+
+def _latest_run_records_sql() -> str:
+    """CTEs ending in ``typed``: parsed records of the latest run whose planned pages all arrived."""
+    from gridstock.plans.landing import sql_parse_count, sql_parse_decimal
+
+    caps = ", ".join(f"{sql_parse_decimal(c)} AS {c}" for c in FEED_FIELDS[2:7])
+    counts = ", ".join(f"{sql_parse_count(c)} AS {c}" for c in FEED_FIELDS[7:])
+    return f"""
+g AS (SELECT *, {_GOOD_RESPONSE} AS good FROM api_responses),
+v AS (SELECT *, CASE WHEN good THEN TRY_CAST(trim(json_extract_string(body, '$.total')) AS DOUBLE) END AS t FROM g),
+runs AS (SELECT run_id, min(requested_at) AS first_at, CAST(max(t) AS BIGINT) AS total, max(page_limit) AS page_limit FROM v GROUP BY run_id),
+latest AS (SELECT run_id, page_offset, arg_max(request_id, (requested_at, request_id)) AS request_id FROM v WHERE good GROUP BY run_id, page_offset),
+aligned AS (
+  SELECT l.* FROM latest l JOIN runs r USING (run_id)
+  WHERE l.page_offset >= 0 AND l.page_offset < r.total AND l.page_offset % r.page_limit = 0
+),
+loadable AS (
+  SELECT r.run_id, r.first_at FROM runs r LEFT JOIN (SELECT run_id, count(*) AS present FROM aligned GROUP BY run_id) a USING (run_id)
+  WHERE r.total IS NOT NULL AND CAST(ceil(greatest(r.total, 0) / r.page_limit) AS BIGINT) = COALESCE(a.present, 0)
+),
+chosen_run AS (SELECT run_id FROM loadable ORDER BY first_at DESC, run_id DESC LIMIT 1),
+pages AS (
+  SELECT v.request_id, CAST(json_extract(v.body, '$.records') AS JSON[]) AS recs
+  FROM v JOIN aligned USING (request_id) WHERE v.run_id = (SELECT run_id FROM chosen_run)
+),
+e AS (SELECT unnest(recs) AS r FROM pages),
+rec AS (SELECT r, CASE WHEN json_type(r) = 'OBJECT' THEN json_keys(r) ELSE [] END AS keys FROM e),
+fields AS (SELECT {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec),
+typed AS (SELECT Month, MunicipalityNo, {caps}, {counts} FROM fields)"""
+
+
+RECREATE_CAPACITY_TABLE_SQL = f"WITH {_latest_run_records_sql()}\nSELECT * FROM typed"
+
+MONTHLY_FULL_REFRESH_SQL = (
+    f"WITH {_latest_run_records_sql()}\nSELECT "
+    + ", ".join(f"{f} AS {f.lower()}" for f in FEED_FIELDS)
+    + " FROM typed"
+)
+
+
+def _enriched_sql() -> str:
+    from gridstock.plans.models import BUILD_ENRICHED_CAPACITY_SQL
+
+    return BUILD_ENRICHED_CAPACITY_SQL.replace("FROM capacity_monthly f", "FROM typed f")
+
+
+MONTHLY_REFRESH_AND_PUBLISH_SQL = f"WITH {_latest_run_records_sql()}\n{_enriched_sql()}"
