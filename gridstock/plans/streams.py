@@ -46,3 +46,45 @@ def incremental_capacity_stream(
     fact, state = layered_targets(spark, tables_dir, "incremental_stream_tables")
     path, base = responses_location(tables_dir)
     return incremental_stream(spark, path, work_path, fact, state, as_of or today(), base_path=base)
+
+
+def _records_sql(columns: str) -> str:
+    """CTEs ending in ``fields``: one row per record of every good response with ``columns`` of the response."""
+    from gridstock.plans.feed import _GOOD_RESPONSE, _sql_field
+    from gridstock.schemas import FEED_FIELDS
+
+    return f"""
+g AS (SELECT {columns}, CAST(json_extract(body, '$.records') AS JSON[]) AS recs FROM api_responses WHERE {_GOOD_RESPONSE}),
+e AS (SELECT {columns}, unnest(range(len(recs))) AS i, recs FROM g),
+rec AS (SELECT {columns}, i, recs[i + 1] AS r,
+               CASE WHEN json_type(recs[i + 1]) = 'OBJECT' THEN json_keys(recs[i + 1]) ELSE [] END AS keys FROM e),
+fields AS (SELECT {columns}, i, {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec)"""
+
+
+STREAM_LATE_ARRIVALS_SQL = f"""
+WITH {_records_sql("run_id, requested_at")},
+l AS (SELECT run_id, substr(Month, 1, 7) AS m,
+             COALESCE(substr(Month, 1, 7) < strftime(requested_at - INTERVAL 1 MONTH, '%Y-%m'), false) AS late FROM fields)
+SELECT run_id, count(*) AS records, count(*) FILTER (WHERE late) AS late_records, min(m) FILTER (WHERE late) AS oldest_month
+FROM l GROUP BY run_id
+"""
+
+
+def _parsed(c: str) -> str:
+    from gridstock.plans.landing import sql_parse_decimal
+
+    return sql_parse_decimal(c)
+
+
+STREAM_NATIONAL_TOTALS_SQL = f"""
+WITH {_records_sql("request_id, requested_at")},
+k AS (
+  SELECT MunicipalityNo, substr(Month, 1, 10) AS month,
+         arg_max({{'a': {_parsed('CapacityGe100MW')}, 'b': {_parsed('CapacityLt100MW')}, 'c': {_parsed('OffshoreWindCapacity')},
+                  'd': {_parsed('OnshoreWindCapacity')}, 'e': {_parsed('SolarPowerCapacity')}}}, (requested_at, i, request_id)) AS v
+  FROM fields WHERE Month IS NOT NULL AND MunicipalityNo IS NOT NULL
+  GROUP BY MunicipalityNo, substr(Month, 1, 10)
+)
+SELECT month, sum(v.a + v.b) AS thermal_mw, sum(v.c + v.d + v.e) AS renewable_mw, count(*) AS municipalities
+FROM k GROUP BY month
+"""

@@ -6,10 +6,10 @@ import os
 import duckdb
 import pytest
 
-from gridstock.plans import feed, landing, loads, mapping, models, reports
+from gridstock.plans import feed, landing, loads, mapping, models, reports, streams
 from tests.helpers import rows_of
 
-MODULES = [reports, models, landing, loads, mapping, feed]
+MODULES = [reports, models, landing, loads, mapping, feed, streams]
 CASES = [
     (module, name[: -len("_SQL")].lower(), getattr(module, name))
     for module in MODULES
