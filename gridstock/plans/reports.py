@@ -432,3 +432,46 @@ WITH m AS (
 )
 SELECT MunicipalityNo, Month, previous_month, previous_mw FROM l WHERE mw = 0 AND previous_mw > 0
 """
+
+
+def load_summary(spark: SparkSession, tables_dir: str, pipeline: str = "capacity_pipeline") -> DataFrame:
+    """The figures a load notification carries: the latest load's checkpoint and row count, with the
+    national renewable share of the month it loaded up to."""
+    from pyspark.sql import functions as F
+
+    state = S.load_checkpoints(spark, tables_dir).where(F.col("pipeline_name") == F.lit(pipeline))
+    last = state.agg(
+        F.max_by(F.struct("last_processed_date", "rows_loaded", "updated_at"), "updated_at").alias("s")
+    ).select(
+        F.col("s.updated_at").alias("loaded_at"),
+        F.col("s.last_processed_date").alias("loaded_through"),
+        F.col("s.rows_loaded").alias("rows_loaded"),
+    )
+    # ``last`` is a single row, so broadcasting it restricts the scan to the loaded month.
+    day = F.date_format("loaded_through", "yyyy-MM-dd").alias("_day")
+    rows = _fact(spark, tables_dir).where(R.complete_capacities()).join(
+        F.broadcast(last.select(day)), F.substring("Month", 1, 10) == F.col("_day"), "inner"
+    )
+    month = rows.groupBy("_day").agg(
+        F.sum(R.renewable_total()).alias("renewable_mw"), F.sum(R.five_way_total()).alias("total_mw")
+    )
+    joined = last.join(month, F.date_format("loaded_through", "yyyy-MM-dd") == F.col("_day"), "left")
+    return joined.select(
+        "loaded_at",
+        "loaded_through",
+        "rows_loaded",
+        R.percent_round(F.col("renewable_mw"), F.col("total_mw")).alias("national_renewable_percentage"),
+    )
+
+
+LOAD_SUMMARY_SQL = f"""
+WITH s AS (
+  SELECT arg_max({{'d': last_processed_date, 'n': rows_loaded, 'u': updated_at}}, updated_at) AS s
+  FROM load_checkpoints WHERE pipeline_name = 'capacity_pipeline'
+), m AS (
+  SELECT substr(Month, 1, 10) AS day, sum({RENEWABLE}) AS r, sum({TOTAL5}) AS t
+  FROM capacity_monthly WHERE {COMPLETE5} GROUP BY 1
+)
+SELECT s.s.u AS loaded_at, s.s.d AS loaded_through, s.s.n AS rows_loaded, {pct('m.r', 'm.t')} AS national_renewable_percentage
+FROM s LEFT JOIN m ON m.day = strftime(s.s.d, '%Y-%m-%d')
+"""
