@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from gridstock.functions.parsing import parse_count, parse_decimal
 from gridstock.operators import models as M
+from gridstock.operators.columns import lowercase_columns
 from gridstock.operators.quality import require_non_empty
 from gridstock.plans.models import gate_and_publish
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FACT_SCHEMA, FEED_FIELDS, MONTH
@@ -150,12 +151,7 @@ def batch_report(df: DataFrame) -> DataFrame:
 
 def full_refresh(records: DataFrame, target_path: str, lower_case: bool = False) -> tuple[DataFrame, float]:
     """Overwrite the target with ``records`` (optionally lower-casing names); returns the load duration."""
-    out = records
-    if lower_case:
-        lowered = [c.lower() for c in records.columns]
-        if len(set(lowered)) != len(lowered):
-            raise ValueError("lower-casing would merge column names")
-        out = records.toDF(*lowered)
+    out = lowercase_columns(records) if lower_case else records
     started = time.perf_counter()
     overwrite_table(out, target_path)
     return out, time.perf_counter() - started

@@ -23,6 +23,11 @@ HEADER_COLUMNS = {
 }
 
 
+def project_mapping(rows: DataFrame, column_map: dict[str, str], keep=()) -> DataFrame:
+    """Pick listing cells by header text and name them as lookup columns (absent headers give null)."""
+    return rows.select(*keep, *[F.col("cells")[header].alias(column) for header, column in column_map.items()])
+
+
 def extract_html_tables(spark: SparkSession, tables_dir: str, css_class: str = "wikitable") -> DataFrame:
     """Rows of each page's first listing table as header -> cell text maps."""
     return extract_table_rows(S.mapping_pages(spark, tables_dir), css_class)
@@ -35,9 +40,9 @@ def scraped_lookup(pages: DataFrame, css_class: str = "wikitable") -> DataFrame:
     the greater page_id) wins. Rows without a code are dropped.
     """
     rows = extract_table_rows(pages, css_class, keep=("page_id", "fetched_at"))
-    projected = rows.select(
-        "page_id", "fetched_at", "row_no", *[F.col("cells")[h].alias(c) for h, c in HEADER_COLUMNS.items()]
-    ).where(F.col("municipality_code").isNotNull())
+    projected = project_mapping(rows, HEADER_COLUMNS, keep=("page_id", "fetched_at", "row_no")).where(
+        F.col("municipality_code").isNotNull()
+    )
     names = [c for c in HEADER_COLUMNS.values() if c != "municipality_code"]
     latest = projected.groupBy("municipality_code").agg(
         F.max_by(F.struct(*names), F.struct("fetched_at", "page_id", "row_no")).alias("v")

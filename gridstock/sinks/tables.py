@@ -65,14 +65,18 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+# Seed text is kept exactly: no trimming of leading or trailing blanks on either side.
+_CSV_TEXT = {"header": True, "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_seed(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header row (one file per partition; readers take the folder)."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").options(**_CSV_TEXT).csv(path)
 
 
 def read_csv_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV seed with every column as declared text (codes keep their leading zeros)."""
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.schema(schema).options(**_CSV_TEXT).csv(path)
 
 
 def table_size_mib(spark: SparkSession, path: str) -> float:
@@ -105,3 +109,12 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def overwrite_catalog_table(df: DataFrame, qualified_name: str) -> None:
+    """Full refresh of a catalog table ``namespace.table``, creating the namespace when it is missing."""
+    spark = df.sparkSession
+    if "." in qualified_name:
+        namespace = qualified_name.rsplit(".", 1)[0]
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    df.write.mode("overwrite").saveAsTable(qualified_name)
