@@ -50,3 +50,14 @@ def month_at_or_before(c, checkpoint_iso: str) -> Column:
 def month_start_text(c) -> Column:
     """A date rendered as ``yyyy-MM-01T00:00:00`` (the canonical month text)."""
     return F.concat(F.date_format(F.trunc(_col(c), "month"), "yyyy-MM-dd"), F.lit("T00:00:00"))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, independent of the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
+
+
+def month_before_utc(ts) -> Column:
+    """``yyyy-MM`` of the calendar month before the timestamp's UTC month."""
+    return F.date_format(F.add_months(utc_date(ts), -1), "yyyy-MM")

@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridstock.functions.months import month_after, month_at_or_before, month_day, month_key, valid_month_prefix
+from gridstock.functions.months import (
+    month_after,
+    month_at_or_before,
+    month_before_utc,
+    month_day,
+    month_key,
+    utc_date,
+    valid_month_prefix,
+)
 from gridstock.functions.parsing import is_decimal_text, parse_count, parse_decimal
 from gridstock.operators.joins import join_lookup
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FEED_FIELDS, MONTH
@@ -113,7 +121,7 @@ def increment_summary(landing: DataFrame, checkpoint_iso: str) -> DataFrame:
 def run_months(landing: DataFrame) -> DataFrame:
     """Per fetch run: the calendar month before its earliest fetch (yyyy-MM, UTC)."""
     return landing.groupBy("fetch_id").agg(
-        F.date_format(F.add_months(F.to_date(F.min("fetched_at")), -1), "yyyy-MM").alias("run_month")
+        month_before_utc(F.min("fetched_at")).alias("run_month")
     )
 
 
@@ -133,7 +141,8 @@ def fetch_volume_by_run(landing: DataFrame) -> DataFrame:
 def late_row_lag(landing: DataFrame) -> DataFrame:
     """Distribution of delivery lag in months (fetch month minus reported month)."""
     rows = distinct_deliveries(landing.where(valid_month_prefix(MONTH)))
-    fetched = F.year("fetched_at") * 12 + F.month("fetched_at")
+    fetched_day = utc_date("fetched_at")
+    fetched = F.year(fetched_day) * 12 + F.month(fetched_day)
     reported = F.substring(MONTH, 1, 4).cast("int") * 12 + F.substring(MONTH, 6, 2).cast("int")
     return rows.withColumn("lag_months", (fetched - reported).cast("int")).groupBy("lag_months").agg(
         F.count("*").alias("rows"), F.count_distinct(CODE).alias("municipalities")

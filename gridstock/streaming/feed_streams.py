@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstock.functions.months import month_day, month_key
+from gridstock.functions.months import month_before_utc, month_day, month_key
 from gridstock.functions.parsing import parse_decimal
 from gridstock.functions.shares import renewable_total, thermal_total
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, MONTH, RESPONSE_SCHEMA
@@ -54,7 +54,7 @@ def late_arrival_counts(responses: DataFrame) -> DataFrame:
     """Per run: records, records for months older than the month before the run's request, and the oldest one."""
     records = FD.explode_records(FD.decode_responses(responses), keep=("run_id", "requested_at"))
     month = FD.field_value(F.col("record"), MONTH)
-    run_month = F.date_format(F.add_months(F.to_date("requested_at"), -1), "yyyy-MM")
+    run_month = month_before_utc("requested_at")
     late = F.coalesce(month_key(month) < run_month, F.lit(False))
     return records.groupBy("run_id").agg(
         F.count("*").alias("records"),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridstock.functions.months import month_after, month_day
+from gridstock.functions.months import month_after, month_day, utc_date
 from gridstock.functions.parsing import parse_count, parse_decimal
 from gridstock.operators import checkpoints as C
 from gridstock.operators.loads import drop_loaded_keys, highest_month_date
@@ -101,7 +101,7 @@ class DeliveryLoader:
         runs = FD.page_completeness(self.decoded).where(F.col("loadable"))
         done = read_parquet_or_empty(spark, [self.log_path], DELIVERY_LOG_SCHEMA).select("delivery_date")
         run_dates = materialize(
-            runs.select("run_id", F.to_date("first_requested_at").alias("delivery_date")).join(done, "delivery_date", "left_anti")
+            runs.select("run_id", utc_date("first_requested_at").alias("delivery_date")).join(done, "delivery_date", "left_anti")
         )
         self.rows = materialize(delivery_rows(self.decoded).join(F.broadcast(run_dates), "run_id", "inner"))
         pending = (

@@ -57,3 +57,21 @@ def test_month_filter_reaches_parquet_scan(spark, sf01):
     plan = spark.read.parquet(f"{sf01}/capacity_landing.parquet").where(month_after(F.col("Month"), "2024-01-01"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in text and "GreaterThan(Month,2024-01-01)" in text
+
+
+def test_utc_dates_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from gridstock.functions.months import month_before_utc, utc_date
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 1, 0, 30, tzinfo=dt.timezone.utc),)], "ts timestamp"
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(utc_date("ts").alias("d"), month_before_utc("ts").alias("m")).first()
+            assert (row["d"], row["m"]) == (dt.date(2024, 3, 1), "2024-02"), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
