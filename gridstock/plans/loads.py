@@ -9,7 +9,6 @@ to a fresh folder under the shared checkpoint folder, layered on top of them.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,8 +165,6 @@ SELECT v.fetch_id AS loaded_by, v.Month, v.MunicipalityNo, {_typed_sql()} FROM v
 def table_load_stats(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Load the fact table into a fresh folder under its declared schema and report rows, MiB and seconds."""
     out_path = out_path or new_work_dir(spark, "load_stats")
-    started = time.perf_counter()
     fact = S.capacity_fact(spark, tables_dir).to(FACT_SCHEMA)
     seconds = timed_overwrite(fact, out_path)
-    del started
     return load_stats(spark, out_path, seconds)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstock.functions.html_rows import first_table_rows, rows_udf
+from gridstock.functions.html_rows import rows_udf
+
 
 def extract_table_rows(pages: DataFrame, css_class: str = "wikitable", keep=("page_id",)) -> DataFrame:
     """One row per data row of each page's first listing table: kept columns, ``row_no`` and ``cells`` map."""

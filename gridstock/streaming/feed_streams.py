@@ -10,7 +10,6 @@ monthly job consumes whatever has landed since its last run.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
