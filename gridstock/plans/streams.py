@@ -88,3 +88,59 @@ k AS (
 SELECT month, sum(v.a + v.b) AS thermal_mw, sum(v.c + v.d + v.e) AS renewable_mw, count(*) AS municipalities
 FROM k GROUP BY month
 """
+
+
+def _incremental_stream_sql() -> str:
+    from gridstock.plans.feed import _GOOD_RESPONSE, _sql_field
+    from gridstock.plans.landing import sql_parse_count, sql_parse_decimal
+    from gridstock.schemas import CAPACITY_COLUMNS, COUNT_COLUMNS, FEED_FIELDS
+
+    caps = ", ".join(f"{sql_parse_decimal(f'f.v.{c}')} AS {c}" for c in CAPACITY_COLUMNS)
+    counts = ", ".join(f"{sql_parse_count(f'f.v.{c}')} AS {c}" for c in COUNT_COLUMNS)
+    packed = ", ".join(f"'{f}': {f}" for f in FEED_FIELDS)
+    return f"""
+WITH g AS (SELECT *, {_GOOD_RESPONSE} AS good FROM api_responses),
+v0 AS (SELECT *, CASE WHEN good THEN TRY_CAST(trim(json_extract_string(body, '$.total')) AS DOUBLE) END AS t FROM g),
+runs AS (SELECT run_id, min(requested_at) AS first_at, CAST(max(t) AS BIGINT) AS total, max(page_limit) AS page_limit FROM v0 GROUP BY run_id),
+latest AS (SELECT run_id, page_offset, arg_max(request_id, (requested_at, request_id)) AS request_id FROM v0 WHERE good GROUP BY run_id, page_offset),
+aligned AS (
+  SELECT l.* FROM latest l JOIN runs r USING (run_id)
+  WHERE l.page_offset >= 0 AND l.page_offset < r.total AND l.page_offset % r.page_limit = 0
+),
+loadable AS (
+  SELECT r.run_id, CAST(r.first_at AS DATE) AS delivery_date FROM runs r
+  LEFT JOIN (SELECT run_id, count(*) AS present FROM aligned GROUP BY run_id) a USING (run_id)
+  WHERE r.total IS NOT NULL AND CAST(ceil(greatest(r.total, 0) / r.page_limit) AS BIGINT) = COALESCE(a.present, 0)
+),
+pages AS (
+  SELECT v0.request_id, v0.requested_at, d.delivery_date, CAST(json_extract(v0.body, '$.records') AS JSON[]) AS recs
+  FROM v0 JOIN aligned USING (request_id) JOIN loadable d ON d.run_id = v0.run_id
+),
+e AS (SELECT request_id, requested_at, delivery_date, unnest(range(len(recs))) AS i, recs FROM pages),
+rec AS (SELECT request_id, requested_at, delivery_date, i, recs[i + 1] AS r,
+               CASE WHEN json_type(recs[i + 1]) = 'OBJECT' THEN json_keys(recs[i + 1]) ELSE [] END AS keys FROM e),
+fields AS (SELECT request_id, requested_at, delivery_date, i, {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec),
+c0 AS (SELECT strftime(COALESCE(
+      (SELECT arg_max(last_processed_date, updated_at) FROM load_checkpoints WHERE pipeline_name = 'capacity_pipeline'),
+      CAST(current_date - INTERVAL 90 DAY AS DATE)), '%Y-%m-%d') AS c),
+per_key AS (
+  SELECT delivery_date, MunicipalityNo AS code, substr(Month, 1, 10) AS m, arg_max({{{packed}}}, (requested_at, i, request_id)) AS v
+  FROM fields WHERE Month IS NOT NULL AND substr(Month, 1, 10) > (SELECT c FROM c0)
+  GROUP BY delivery_date, MunicipalityNo, substr(Month, 1, 10)
+),
+fresh AS (
+  SELECT * FROM per_key p WHERE NOT EXISTS (
+    SELECT 1 FROM capacity_monthly f WHERE f.MunicipalityNo = p.code AND substr(f.Month, 1, 10) = p.m)
+),
+tops AS (SELECT delivery_date, max(m) AS top FROM fresh GROUP BY delivery_date),
+before AS (
+  SELECT delivery_date, greatest((SELECT c FROM c0), COALESCE(max(top) OVER (ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), (SELECT c FROM c0))) AS b
+  FROM tops
+)
+SELECT f.delivery_date, f.v.Month AS Month, f.v.MunicipalityNo AS MunicipalityNo, {caps}, {counts}
+FROM fresh f JOIN before b USING (delivery_date)
+WHERE f.m > b.b
+"""
+
+
+INCREMENTAL_CAPACITY_STREAM_SQL = _incremental_stream_sql()
