@@ -1,4 +1,13 @@
-"""Joins against lookup tables, broadcasting only a side whose size has been checked."""
+"""Joins against lookup tables, broadcasting only a side whose size has been checked.
+
+By default the check is Spark's own: a lookup is broadcast when the planner's
+size estimate (file sizes of the scanned columns) is within
+``spark.sql.autoBroadcastJoinThreshold``, or when adaptive execution measures
+the shuffled side below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` at run
+time; otherwise the join is a shuffled sort-merge join with skew splitting.
+``max_rows`` switches to an explicit bound: the lookup's rows are counted (at
+most ``max_rows + 1`` are read) and the broadcast is forced when within it.
+"""
 
 from __future__ import annotations
 
@@ -21,13 +30,11 @@ def join_lookup(
     lookup: DataFrame,
     on,
     how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``left`` to a lookup, broadcasting the lookup when its row count is within ``max_rows``.
-
-    Beyond the bound the join is left to the planner (a shuffled sort-merge join,
-    with adaptive execution splitting skewed keys).
-    """
+    """Join ``left`` to a lookup table, the lookup being the side that may be broadcast."""
+    if max_rows is None:
+        return left.join(lookup, on, how)
     right = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
     return left.join(right, on, how)
 

@@ -127,8 +127,10 @@ def test_lookup_join_without_broadcast_gives_same_rows(spark):
     fact = fact_df(spark, GOLDEN)
     lookup = mapping(spark, [c for c in CODES if c != "851"])
     small = attach_mapping(fact, lookup, ["municipality_name"])
+    small.collect()
+    # Without size statistics the planner shuffles; adaptive execution measures the lookup and broadcasts it.
     plan = small._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+    assert "isFinalPlan=true" in plan and "BroadcastHashJoin" in plan
     codes = lookup.select(F.col("municipality_code").alias("MunicipalityNo"))
     shuffled = join_lookup(fact, codes, "MunicipalityNo", "left_anti", max_rows=0)
     broadcast = join_lookup(fact, codes, "MunicipalityNo", "left_anti")
