@@ -67,7 +67,8 @@ def quarantine_bad_records(landing: DataFrame) -> DataFrame:
     """
     flags = bad_field_flags(landing)
     bad = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]))
-    return distinct_deliveries(landing).withColumn("bad_fields", bad).where(F.size("bad_fields") > 0)
+    # Copies of a record carry the same flags, so only the (few) bad rows are de-duplicated.
+    return distinct_deliveries(landing.withColumn("bad_fields", bad).where(F.size("bad_fields") > 0))
 
 
 def batch_profile(landing: DataFrame) -> DataFrame:
@@ -182,8 +183,14 @@ def _null_safe_differs(a_prefix: str, b_prefix: str) -> list[tuple[str, Column]]
 
 
 def revision_diff_between_fetches(landing: DataFrame) -> DataFrame:
-    """Deliveries that changed a parsed capacity compared with the previous delivery of the same key."""
-    rows = distinct_deliveries(landing.where(F.col(CODE).isNotNull() & F.col(MONTH).isNotNull())).select(
+    """Deliveries that changed a parsed capacity compared with the previous delivery of the same key.
+
+    Copies of a staged record share its key, so they land in the same window
+    partition next to each other and compare equal: a copy never reports a
+    change and leaves the next delivery's predecessor unchanged. No separate
+    de-duplication shuffle is needed.
+    """
+    rows = landing.where(F.col(CODE).isNotNull() & F.col(MONTH).isNotNull()).select(
         CODE,
         month_day(MONTH).alias("month"),
         "fetch_id",
@@ -191,7 +198,7 @@ def revision_diff_between_fetches(landing: DataFrame) -> DataFrame:
         "fetched_at",
         *[parse_decimal(F.col(c)).alias(c) for c in CAPACITY_COLUMNS],
     )
-    w = Window.partitionBy(CODE, "month").orderBy("fetched_at", "record_no")
+    w = Window.partitionBy(CODE, "month").orderBy("fetched_at", "record_no", "fetch_id")
     prev = rows.select(
         "*",
         F.lag("fetch_id").over(w).alias("previous_fetch_id"),
@@ -222,9 +229,14 @@ def skipped_late_corrections(landing: DataFrame, fact: DataFrame, checkpoint_iso
         "fetched_at",
         *[parse_decimal(F.col(c)).alias(c) for c in CAPACITY_COLUMNS],
     )
-    versions = fact.select(
-        F.col(CODE).alias("_code"), month_day(MONTH).alias("_month"), *[F.col(c).alias(f"_f_{c}") for c in CAPACITY_COLUMNS]
-    ).dropDuplicates()
+    # Only fact months at or before the checkpoint can match; the filter reaches the scan.
+    versions = (
+        fact.where(F.col(MONTH).isNotNull() & month_at_or_before(F.col(MONTH), checkpoint_iso))
+        .select(
+            F.col(CODE).alias("_code"), month_day(MONTH).alias("_month"), *[F.col(c).alias(f"_f_{c}") for c in CAPACITY_COLUMNS]
+        )
+        .dropDuplicates()
+    )
     matched = late.join(
         versions, (late[CODE] == versions["_code"]) & (late["month"] == versions["_month"]), "inner"
     )

@@ -252,7 +252,7 @@ WITH d AS (
 ), l AS (
   SELECT *, lag(fetch_id) OVER w AS previous_fetch_id, lag(record_no) OVER w AS prev_record,
          {", ".join(f"lag({c}) OVER w AS p_{c}" for c in _CAPS)}
-  FROM d WINDOW w AS (PARTITION BY MunicipalityNo, month ORDER BY fetched_at, record_no)
+  FROM d WINDOW w AS (PARTITION BY MunicipalityNo, month ORDER BY fetched_at, record_no, fetch_id)
 ), c AS (
   SELECT MunicipalityNo, month, fetch_id, record_no, previous_fetch_id,
          list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in _CAPS)}], lambda x: x IS NOT NULL) AS changed
