@@ -96,7 +96,8 @@ def paged_fetch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run: records whose field names differ from the declared twelve in case, presence or extras."""
-    records = FD.explode_records(decoded_responses(spark, tables_dir), keep=("run_id",))
+    decoded = decoded_responses(spark, tables_dir)
+    records = FD.explode_records(decoded, keep=("run_id",))
     declared = F.array(*[F.lit(f) for f in FEED_FIELDS])
     declared_lower = F.array(*[F.lit(f.lower()) for f in FEED_FIELDS])
     keys = FD.record_keys(F.col("record"))
@@ -104,12 +105,18 @@ def record_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     case_mismatch = F.exists(keys, lambda k: ~F.array_contains(declared, k) & F.array_contains(declared_lower, F.lower(k)))
     missing = F.exists(declared_lower, lambda d: ~F.array_contains(lower_keys, d))
     extra = F.exists(lower_keys, lambda k: ~F.array_contains(declared_lower, k))
-    return records.groupBy("run_id").agg(
+    counts = records.groupBy("run_id").agg(
         F.count("*").alias("records"),
         F.count_if(case_mismatch).alias("case_mismatch"),
         F.count_if(missing).alias("missing_fields"),
         F.count_if(extra).alias("extra_fields"),
     )
+    # Runs whose good responses hold no records still get a row of zeros.
+    runs = decoded.where(F.col("good")).select("run_id").distinct()
+    names = ["records", "case_mismatch", "missing_fields", "extra_fields"]
+    return runs.join(counts, "run_id", "left").select(
+        "run_id", *[F.coalesce(F.col(n), F.lit(0).cast("bigint")).alias(n) for n in names]
+    )
 
 
 def latest_loadable_run(decoded: DataFrame) -> int:
@@ -285,12 +292,17 @@ WITH g AS (SELECT run_id, body FROM api_responses WHERE {_GOOD_RESPONSE}),
 rec AS (SELECT run_id, unnest(CAST(json_extract(body, '$.records') AS JSON[])) AS r FROM g),
 k AS (
   SELECT run_id, CASE WHEN json_type(r) = 'OBJECT' THEN json_keys(r) ELSE [] END AS keys FROM rec
-), d AS (SELECT {[f for f in FEED_FIELDS]} AS declared, {[f.lower() for f in FEED_FIELDS]} AS lowered)
-SELECT run_id, count(*) AS records,
-       count(*) FILTER (WHERE len(list_filter(keys, lambda x: NOT list_contains(d.declared, x) AND list_contains(d.lowered, lower(x)))) > 0) AS case_mismatch,
-       count(*) FILTER (WHERE len(list_filter(d.lowered, lambda y: NOT list_contains(list_transform(keys, lambda x: lower(x)), y))) > 0) AS missing_fields,
-       count(*) FILTER (WHERE len(list_filter(keys, lambda x: NOT list_contains(d.lowered, lower(x)))) > 0) AS extra_fields
-FROM k, d GROUP BY run_id
+), d AS (SELECT {[f for f in FEED_FIELDS]} AS declared, {[f.lower() for f in FEED_FIELDS]} AS lowered),
+c AS (
+  SELECT run_id, count(*) AS records,
+         count(*) FILTER (WHERE len(list_filter(keys, lambda x: NOT list_contains(d.declared, x) AND list_contains(d.lowered, lower(x)))) > 0) AS case_mismatch,
+         count(*) FILTER (WHERE len(list_filter(d.lowered, lambda y: NOT list_contains(list_transform(keys, lambda x: lower(x)), y))) > 0) AS missing_fields,
+         count(*) FILTER (WHERE len(list_filter(keys, lambda x: NOT list_contains(d.lowered, lower(x)))) > 0) AS extra_fields
+  FROM k, d GROUP BY run_id
+)
+SELECT r.run_id, COALESCE(c.records, 0) AS records, COALESCE(c.case_mismatch, 0) AS case_mismatch,
+       COALESCE(c.missing_fields, 0) AS missing_fields, COALESCE(c.extra_fields, 0) AS extra_fields
+FROM (SELECT DISTINCT run_id FROM g) r LEFT JOIN c USING (run_id)
 """
 
 
