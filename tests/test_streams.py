@@ -125,3 +125,53 @@ def test_incremental_stream_equals_sequential_replay(spark, sf01, workdir):
     )
     rows = [(d.isoformat(), m, c) for d, m, c in zip(got.delivery_date, got.Month, got.MunicipalityNo)]
     assert sorted(rows, key=_sort_key) == want
+
+
+def _split_landing(sf01, landing):
+    """Two landing files of stored responses: runs requested before July 2026, then the rest."""
+    responses = pd.read_parquet(os.path.join(sf01, "api_responses.parquet"))
+    cut = pd.Timestamp("2026-07-01", tz="UTC")
+    os.makedirs(landing, exist_ok=True)
+    first = responses[responses.requested_at < cut]
+    second = responses[responses.requested_at >= cut]
+    return first, second
+
+
+def _land(frame, landing, name):
+    frame.to_parquet(os.path.join(landing, name), index=False)
+
+
+def test_incremental_stream_resumes_across_batches(spark, sf01, workdir):
+    from gridstock.schemas import CHECKPOINT_SCHEMA, FACT_SCHEMA
+    from gridstock.sinks.tables import StoredTable
+    from gridstock.sources.tables import table_path
+    from gridstock.streaming.incremental_stream import incremental_stream
+
+    as_of = dt.date(2027, 1, 10)
+    landing = os.path.join(workdir, "landing")
+    first, second = _split_landing(sf01, landing)
+    fact = StoredTable(f"{workdir}/fact", FACT_SCHEMA, [table_path(sf01, "capacity_monthly")])
+    state = StoredTable(f"{workdir}/state", CHECKPOINT_SCHEMA, [table_path(sf01, "load_checkpoints")])
+    _land(first, landing, "part-1.parquet")
+    partial = incremental_stream(spark, landing, f"{workdir}/job", fact, state, as_of).toPandas()
+    _land(second, landing, "part-2.parquet")
+    resumed = incremental_stream(spark, landing, f"{workdir}/job", fact, state, as_of).toPandas()
+    whole = streams.incremental_capacity_stream(spark, sf01, as_of=as_of, work_path=f"{workdir}/whole").toPandas()
+    assert 0 < len(partial) < len(resumed)
+    assert rows_of(resumed) == rows_of(whole[resumed.columns])
+    # Each non-empty delivery wrote exactly one checkpoint row.
+    written = spark.read.parquet(f"{workdir}/state").count()
+    assert written == resumed.delivery_date.nunique()
+
+
+def test_national_totals_stream_updates_as_responses_land(spark, sf01, workdir):
+    landing = os.path.join(workdir, "landing")
+    first, second = _split_landing(sf01, landing)
+    _land(first, landing, "part-1.parquet")
+    out, ckpt = f"{workdir}/totals", f"{workdir}/_checkpoint"
+    early = FS.stream_national_totals(spark, landing, out, ckpt).toPandas()
+    _land(second, landing, "part-2.parquet")
+    final = FS.stream_national_totals(spark, landing, out, ckpt).toPandas()
+    batch = FS.national_totals(FS.latest_values_per_key(spark.read.parquet(os.path.join(sf01, "api_responses.parquet")))).toPandas()
+    assert len(early) > 0 and rows_of(early) != rows_of(final)
+    assert rows_of(final) == rows_of(batch[final.columns])
