@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridstock.operators import models as M
 from gridstock.operators import quality as Q
 from gridstock.plans.sqltext import RENEWABLE, THERMAL, TOTAL5, round2
-from gridstock.session import materialize, new_work_dir
+from gridstock.session import new_work_dir
 from gridstock.sinks.tables import overwrite_table
 from gridstock.sources import tables as S
 
@@ -63,18 +63,21 @@ FROM capacity_monthly GROUP BY MunicipalityNo
 
 
 def gate_and_publish(enriched_staged: DataFrame, accepted: DataFrame, publish_path: str) -> tuple[DataFrame, bool]:
-    """Run the eight checks on a staged enriched table; copy it to ``publish_path`` only if all pass."""
-    gate = materialize(
-        Q.quality_gate(
-            enriched_staged,
-            S.accepted_list(accepted, "MunicipalityNo"),
-            S.accepted_list(accepted, "region_name"),
-        )
+    """Run the eight checks on a staged enriched table; copy it to ``publish_path`` only if all pass.
+
+    The checks are evaluated in one job; their result is eight rows, read back
+    once to decide on publication and returned as a DataFrame.
+    """
+    gate = Q.quality_gate(
+        enriched_staged,
+        S.accepted_list(accepted, "MunicipalityNo"),
+        S.accepted_list(accepted, "region_name"),
     )
-    passed = Q.all_passed(gate)
+    rows = gate.collect()
+    passed = all(r["passed"] for r in rows)
     if passed:
         overwrite_table(enriched_staged, publish_path)
-    return gate, passed
+    return enriched_staged.sparkSession.createDataFrame(rows, gate.schema), passed
 
 
 def enriched_quality_gate(
