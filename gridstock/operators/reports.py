@@ -359,3 +359,21 @@ def valid_month_rows(fact: DataFrame) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+def renewable_milestones(fact: DataFrame, thresholds=(50, 75, 100)) -> DataFrame:
+    """Per municipality, the first month (as text) its renewable share of installed capacity reached each threshold.
+
+    The monthly share is a ratio of sums over the municipality's rows of that
+    month with all five capacities present; months are compared as text. Only
+    aggregations are used, so a municipality's history never has to sit in one
+    task.
+    """
+    rows = fact.where(F.col(CODE).isNotNull() & F.col(MONTH).isNotNull() & complete_capacities())
+    monthly = rows.groupBy(CODE, MONTH).agg(
+        F.sum(renewable_total()).alias("_r"), F.sum(five_way_total()).alias("_t")
+    ).withColumn("share", percent_round(F.col("_r"), F.col("_t")))
+    return monthly.groupBy(CODE).agg(
+        F.max("share").alias("best_share"),
+        *[F.min(F.when(F.col("share") >= t, F.col(MONTH))).alias(f"first_{t}_month") for t in thresholds],
+    )

@@ -475,3 +475,22 @@ WITH s AS (
 SELECT s.s.u AS loaded_at, s.s.d AS loaded_through, s.s.n AS rows_loaded, {pct('m.r', 'm.t')} AS national_renewable_percentage
 FROM s LEFT JOIN m ON m.day = strftime(s.s.d, '%Y-%m-%d')
 """
+
+
+def renewable_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First month each municipality's renewable share reached 50%, 75% and 100%."""
+    return R.renewable_milestones(_fact(spark, tables_dir))
+
+
+RENEWABLE_MILESTONES_SQL = f"""
+WITH m AS (
+  SELECT MunicipalityNo, Month, {pct(f'sum({RENEWABLE})', f'sum({TOTAL5})')} AS share
+  FROM capacity_monthly WHERE MunicipalityNo IS NOT NULL AND Month IS NOT NULL AND {COMPLETE5}
+  GROUP BY MunicipalityNo, Month
+)
+SELECT MunicipalityNo, max(share) AS best_share,
+       min(Month) FILTER (WHERE share >= 50) AS first_50_month,
+       min(Month) FILTER (WHERE share >= 75) AS first_75_month,
+       min(Month) FILTER (WHERE share >= 100) AS first_100_month
+FROM m GROUP BY MunicipalityNo
+"""
