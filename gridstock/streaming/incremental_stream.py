@@ -125,8 +125,19 @@ class DeliveryLoader:
         if not rest:
             return
         self.write_appended(rest, checkpoint)
+        # Row count and top month of every freshly written delivery, in one job (one row per delivery).
+        written = read_parquet_or_empty(
+            self.spark, [self.appended_path], T.StructType([T.StructField("delivery_date", T.DateType()), *FACT_SCHEMA.fields])
+        ).where(F.col("delivery_date").isin(rest))
+        summary = {
+            r["delivery_date"]: {"n": r["n"], "d": r["d"]}
+            for r in written.groupBy("delivery_date")
+            .agg(F.count("*").alias("n"), highest_month_date(written).alias("d"))
+            .collect()
+        }
         for delivery_date in rest:
-            checkpoint = self.commit_delivery(delivery_date, checkpoint, resumed=False)
+            stats = summary.get(delivery_date, {"n": 0, "d": None})
+            checkpoint = self.commit_delivery(delivery_date, checkpoint, resumed=False, stats=stats)
 
     def folder(self, delivery_date: dt.date) -> str:
         return f"{self.appended_path}/delivery_date={delivery_date.isoformat()}"
@@ -176,15 +187,20 @@ class DeliveryLoader:
             .parquet(self.appended_path)
         )
 
-    def commit_delivery(self, delivery_date: dt.date, checkpoint_date: dt.date, resumed: bool) -> dt.date:
+    def commit_delivery(
+        self, delivery_date: dt.date, checkpoint_date: dt.date, resumed: bool, stats: dict | None = None
+    ) -> dt.date:
         """Append one delivery's rows to the fact, then its checkpoint and log rows; returns the new checkpoint."""
         spark = self.spark
         folder = self.folder(delivery_date)
-        if _exists(spark, folder):
-            batch = spark.read.schema(FACT_SCHEMA).parquet(folder)
-            stats = batch.agg(F.count("*").alias("n"), highest_month_date(batch).alias("d")).first()
-        else:
-            batch, stats = None, {"n": 0, "d": None}
+        batch = None
+        if stats is None or stats["n"]:
+            if _exists(spark, folder):
+                batch = spark.read.schema(FACT_SCHEMA).parquet(folder)
+                if stats is None:
+                    stats = batch.agg(F.count("*").alias("n"), highest_month_date(batch).alias("d")).first()
+        if stats is None or batch is None:
+            stats = {"n": 0, "d": None}
         if stats["n"]:
             # After a restart part of the delivery may already be in the fact: append only the rest.
             iso = checkpoint_date.isoformat()
