@@ -89,13 +89,34 @@ class DeliveryLoader:
         return f"{self.work}/appended"
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(self.staged_path)
+        # Staged by run so that later passes read only the runs that are still open.
+        batch.write.mode("append").partitionBy("run_id").parquet(self.staged_path)
         self.load_pending()
 
+    def open_responses(self) -> DataFrame:
+        """Staged responses of runs whose delivery is not committed yet (one copy per request).
+
+        Runs are dated from two small columns; the open run ids (runs not yet
+        committed: a short list) then filter the ``run_id`` partition column, so
+        the scan skips the files and bodies of every committed run and a
+        micro-batch costs what is open, not the whole history.
+        """
+        spark = self.spark
+        staged = read_parquet_or_empty(spark, [self.staged_path], RESPONSE_SCHEMA)
+        done = read_parquet_or_empty(spark, [self.log_path], DELIVERY_LOG_SCHEMA).select("delivery_date")
+        open_runs = (
+            staged.groupBy("run_id")
+            .agg(utc_date(F.min("requested_at")).alias("delivery_date"))
+            .join(done, "delivery_date", "left_anti")
+            .select("run_id")
+        )
+        run_ids = [r["run_id"] for r in open_runs.collect()]
+        return staged.where(F.col("run_id").isin(run_ids)).dropDuplicates(["request_id"])
+
     def pending_deliveries(self) -> list[tuple[dt.date, list[int]]]:
         """Loadable, uncommitted deliveries in date order (a short list of dates and run ids)."""
         spark = self.spark
-        staged = read_parquet_or_empty(spark, [self.staged_path], RESPONSE_SCHEMA).dropDuplicates(["request_id"])
+        staged = self.open_responses()
         self.batch_no += 1
         self.decoded = stage_parquet(FD.decode_responses(staged).drop("body"), f"{self.work}/decoded/{self.batch_no}")
         runs = FD.page_completeness(self.decoded).where(F.col("loadable"))
