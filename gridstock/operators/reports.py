@@ -377,3 +377,23 @@ def renewable_milestones(fact: DataFrame, thresholds=(50, 75, 100)) -> DataFrame
         F.max("share").alias("best_share"),
         *[F.min(F.when(F.col("share") >= t, F.col(MONTH))).alias(f"first_{t}_month") for t in thresholds],
     )
+
+
+def thermal_unit_size_split(fact: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per month and region: thermal MW in plants of at least and under 100 MW and the large plants' share.
+
+    Rows need both thermal capacities; unmapped municipalities form the null region.
+    """
+    rows = _with_region(
+        fact.where(F.col(MONTH).isNotNull() & F.col("CapacityGe100MW").isNotNull() & F.col("CapacityLt100MW").isNotNull()),
+        mapping,
+    )
+    sums = rows.groupBy(MONTH, "region_name").agg(
+        F.sum("CapacityGe100MW").alias("large_mw"),
+        F.sum("CapacityLt100MW").alias("small_mw"),
+        F.sum("NumberGenerationUnitsGe100MW").cast("bigint").alias("large_units"),
+        F.sum("NumberGenerationUnitsLt100MW").cast("bigint").alias("small_units"),
+    )
+    return sums.withColumn(
+        "large_share", percent_round(F.col("large_mw"), F.col("large_mw") + F.col("small_mw"))
+    )

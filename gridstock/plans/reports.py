@@ -494,3 +494,20 @@ SELECT MunicipalityNo, max(share) AS best_share,
        min(Month) FILTER (WHERE share >= 100) AS first_100_month
 FROM m GROUP BY MunicipalityNo
 """
+
+
+def thermal_unit_size_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thermal capacity per month and region split between plants of at least and under 100 MW."""
+    return R.thermal_unit_size_split(_fact(spark, tables_dir), _mapping(spark, tables_dir))
+
+
+THERMAL_UNIT_SIZE_SPLIT_SQL = f"""
+WITH g AS (
+  SELECT f.Month, m.region_name, sum(CapacityGe100MW) AS large_mw, sum(CapacityLt100MW) AS small_mw,
+         CAST(sum(NumberGenerationUnitsGe100MW) AS BIGINT) AS large_units, CAST(sum(NumberGenerationUnitsLt100MW) AS BIGINT) AS small_units
+  FROM capacity_monthly f LEFT JOIN municipality_mapping m ON f.MunicipalityNo = m.municipality_code
+  WHERE f.Month IS NOT NULL AND CapacityGe100MW IS NOT NULL AND CapacityLt100MW IS NOT NULL
+  GROUP BY f.Month, m.region_name
+)
+SELECT *, {pct('large_mw', 'large_mw + small_mw')} AS large_share FROM g
+"""
