@@ -3,7 +3,7 @@
 A window is ``width`` consecutive words of one document. The first pass counts windows approximately: every window is
 represented by its least hashed word 8-gram, so equal windows share a representative and only a few per cent of all
 positions are counted. Each task's counts go into a count-min sketch; the merged sketch overestimates, so a window
-estimated once occurs once. The second pass groups exactly the windows estimated to repeat, by a 128-bit hash, and no
+estimated once occurs once. The second pass groups exactly the windows estimated to repeat, by a 96-bit hash, and no
 repeated window is lost. A sketch larger than ``MAX_CELLS`` is never built; a fuller sketch only sends more windows to the
 exact pass.
 """
@@ -143,7 +143,8 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
             if not passages.whole.any():
                 continue
             at = np.flatnonzero(passages.whole & _estimated_repeated(passages.least, bits, bitmaps))
-            one, two = (window_hashes(passages.words, width, lane)[at].view(np.int64) for lane in (1, 2))
+            one = window_hashes(passages.words, width, 1)[at].view(np.int64)
+            two = (window_hashes(passages.words, width, 2)[at] >> np.uint64(32)).astype(np.int64)
             # A window met twice here is settled. One copy still tells the other tasks; the rest get keys of their own,
             # so that a passage found in many documents isn't gathered in one place.
             order = np.lexsort((two, one))
