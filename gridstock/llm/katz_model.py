@@ -36,8 +36,8 @@ OTHER, START = 0, 1  # history numbers; frequent words follow
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text among the word hashes
 ADDED = 0.1
 DISCOUNTED = 5
-TOKENS_AT_ONCE = 4_000_000
-TOKENS_PER_PART = 2_000_000
+TOKENS_AT_ONCE = 300_000
+TOKENS_PER_PART = 1_500_000
 SUMS = ["base", "pairs", "known", "unseen", *[f"once{r}" for r in range(1, DISCOUNTED + 1)]]
 PART_SCHEMA = "part long, chunk long, words binary, repeats binary, histories binary, docs binary, sums binary"
 
@@ -155,7 +155,7 @@ def _send_tokens(vocabulary: Vocabulary, frequent_pairs: np.ndarray, part_bits:
             for row in flush(chunk, ids, held_out, _Tokens(*map(np.concatenate, zip(*held)))):
                 yield pa.RecordBatch.from_pylist([row], schema)
 
-        for group in groups_by_size(batches, "text"):
+        for group in groups_by_size(batches, "text", max_bytes=1 << 20):
             tokens = _tokens(group)
             held.append(tokens._replace(docs=tokens.docs + len(ids)))
             ids += group.column("doc_id").to_pylist()
@@ -192,11 +192,12 @@ def _count_part(vocabulary: Vocabulary):
         words = np.concatenate([np.repeat(w, r) for w, r in zip(read("words", np.uint64), read("repeats", np.uint32))])
         histories, docs = np.concatenate(read("histories", np.uint16)), np.concatenate(read("docs", np.uint32))
         trained, ends = docs & 1, np.cumsum([len(h) // 2 for h in rows["histories"]])
-        order = np.lexsort((histories, words))
+        order = np.lexsort((histories, words)).astype(np.int32)
         w, h = words[order], histories[order]
+        del words
         new_word = np.concatenate([[True], w[1:] != w[:-1]])
         new_pair = new_word | np.concatenate([[True], h[1:] != h[:-1]])
-        pair, word = np.empty(len(w), np.int64), np.empty(len(w), np.int64)
+        pair, word = np.empty(len(w), np.int32), np.empty(len(w), np.int32)
         pair[order], word[order] = np.cumsum(new_pair) - 1, np.cumsum(new_word) - 1
         in_pair, in_word = np.bincount(pair, weights=trained).astype(np.int64), np.bincount(word, weights=trained).astype(np.int64)
         known = vocabulary.number(w[new_word])
