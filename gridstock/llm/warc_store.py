@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gridstock.session import new_work_dir
 from gridstock.sources.tables import read_table
@@ -23,7 +24,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_URN = "urn:page:"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _base32(digest: pd.Series) -> pd.Series:
     return digest.map(lambda h: base64.b32encode(bytes.fromhex(h)).decode())
 
