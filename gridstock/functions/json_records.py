@@ -63,12 +63,16 @@ def _record(obj) -> dict:
     return out
 
 
+def _reject(constant):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def decode_body(body):
     """One body to (is_object, total text, records); records is None unless the body has a records list."""
     if body is None:
         return (False, None, None)
     try:
-        doc = json.loads(body, parse_float=str, parse_int=str)
+        doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject)
     except ValueError:
         return (False, None, None)
     if not isinstance(doc, dict):

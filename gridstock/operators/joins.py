@@ -1,12 +1,10 @@
 """Joins against lookup tables, broadcasting only a side whose size has been checked.
 
-By default the check is Spark's own: a lookup is broadcast when the planner's
-size estimate (file sizes of the scanned columns) is within
-``spark.sql.autoBroadcastJoinThreshold``, or when adaptive execution measures
-the shuffled side below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` at run
-time; otherwise the join is a shuffled sort-merge join with skew splitting.
-``max_rows`` switches to an explicit bound: the lookup's rows are counted (at
-most ``max_rows + 1`` are read) and the broadcast is forced when within it.
+A lookup is broadcast when the planner's size estimate (file sizes of the scanned
+columns) is within ``spark.sql.autoBroadcastJoinThreshold``, or when adaptive
+execution measures the shuffled side below
+``spark.sql.adaptive.autoBroadcastJoinThreshold`` at run time; otherwise the join is a
+shuffled sort-merge join with skew splitting.
 """
 
 from __future__ import annotations
@@ -14,45 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side (rows) shipped to every task instead of shuffled. Lookup rows
-# here are a code plus a few short names (~100 bytes), so the bound keeps a
-# broadcast near 50 MB.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def fits_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``side`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows to decide."""
-    return side.limit(max_rows + 1).count() <= max_rows
-
-
-def join_lookup(
-    left: DataFrame,
-    lookup: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join ``left`` to a lookup table, the lookup being the side that may be broadcast."""
-    if max_rows is None:
-        return left.join(lookup, on, how)
-    right = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    return left.join(right, on, how)
-
-
 def attach_mapping(fact: DataFrame, mapping: DataFrame, columns, code_col: str = "MunicipalityNo") -> DataFrame:
     """Left-join lookup ``columns`` onto the fact by exact code text; unmatched rows get nulls.
 
     Duplicate lookup codes would fan out rows, as an equi-join does.
     """
     lookup = mapping.select(F.col("municipality_code").alias("_code"), *columns)
-    joined = join_lookup(fact, lookup, fact[code_col] == lookup["_code"], "left")
+    joined = fact.join(lookup, fact[code_col] == lookup["_code"], "left")
     return joined.drop("_code")
 
 
 def flag_membership(df: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``column`` equals one of ``values.value`` exactly, null for a null column."""
     vals = values.select(F.col("value").alias("_member")).distinct().withColumn("_hit", F.lit(True))
-    joined = join_lookup(df, vals, df[column] == vals["_member"], "left")
+    joined = df.join(vals, df[column] == vals["_member"], "left")
     return joined.withColumn(
         flag, F.when(F.col(column).isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(F.col("_hit"), F.lit(False)))
     ).drop("_member", "_hit")

@@ -21,7 +21,6 @@ from gridstock.functions.months import (
     valid_month_prefix,
 )
 from gridstock.functions.parsing import is_decimal_text, parse_count, parse_decimal
-from gridstock.operators.joins import join_lookup
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FEED_FIELDS, MONTH
 
 DELIVERY_ID = ["fetch_id", "record_no"]
@@ -129,7 +128,7 @@ def run_months(landing: DataFrame) -> DataFrame:
 def fetch_volume_by_run(landing: DataFrame) -> DataFrame:
     """Per run: rows for the month just ended, rows resent for older months, and the rest."""
     runs = run_months(landing)
-    rows = join_lookup(landing.select("fetch_id", MONTH), runs, "fetch_id", "inner")
+    rows = landing.select("fetch_id", MONTH).join(runs, "fetch_id", "inner")
     current = F.col(MONTH).startswith(F.col("run_month"))
     late = month_key(MONTH) < F.col("run_month")
     return rows.groupBy("fetch_id", "run_month").agg(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstock.functions.months import month_after, month_day
-from gridstock.operators.joins import join_lookup
 from gridstock.operators.landing import distinct_deliveries, latest_per_key, typed_values_from
 from gridstock.schemas import CODE, FEED_FIELDS, MONTH
 
@@ -31,7 +30,7 @@ def drop_loaded_keys(batch: DataFrame, fact: DataFrame, checkpoint_iso: str | No
     """
     existing = fact if checkpoint_iso is None else fact.where(month_after(F.col(MONTH), checkpoint_iso))
     keys = existing.select(F.col(CODE).alias("_k_code"), month_day(MONTH).alias("_k_month")).distinct()
-    cond = (F.col(CODE) == F.col("_k_code")) & (month_day(MONTH) == F.col("_k_month"))
+    cond = F.col(CODE).eqNullSafe(F.col("_k_code")) & (month_day(MONTH) == F.col("_k_month"))
     return batch.join(keys, cond, "left_anti")
 
 
@@ -62,7 +61,7 @@ def replay_increments(landing: DataFrame, start_checkpoint: str = "") -> DataFra
     runs = runs.withColumn(
         "_before", F.greatest(F.lit(start_checkpoint), F.coalesce(F.max("_run_max").over(order), F.lit(start_checkpoint)))
     ).select("fetch_id", "_before")
-    candidates = join_lookup(rows, runs, "fetch_id", "inner").where(month_day(MONTH) > F.col("_before"))
+    candidates = rows.join(runs, "fetch_id", "inner").where(month_day(MONTH) > F.col("_before"))
     values = F.struct(*[F.col(c) for c in FEED_FIELDS])
     picked = candidates.groupBy("fetch_id", F.col(CODE).alias("_code"), month_day(MONTH).alias("_month")).agg(
         F.max_by(values, F.col("record_no")).alias("v")

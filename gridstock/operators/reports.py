@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridstock.functions.months import valid_month_prefix
 from gridstock.functions.shares import five_way_total, percent_round, renewable_total, row_share, thermal_total
-from gridstock.operators.joins import attach_mapping, join_lookup
+from gridstock.operators.joins import attach_mapping
 from gridstock.operators.ranking import global_row_number
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, MONTH, RENEWABLE_COLUMNS, SOURCE_PAIRS
 
@@ -38,13 +38,11 @@ def _share_columns(renewable: Column, total: Column):
 def month_rows(fact: DataFrame, month: str | None) -> DataFrame:
     """Fact rows of one exact Month text; by default the greatest non-null Month.
 
-    The default is resolved inside the plan (a one-row aggregate joined on Month),
-    so no value travels through the driver.
+    The greatest month is read first, so that the report's own scan is filtered by it.
     """
     if month is not None:
         return fact.where(F.col(MONTH) == F.lit(month))
-    latest = fact.agg(F.max(MONTH).alias(MONTH))
-    return fact.join(F.broadcast(latest), MONTH, "left_semi")
+    return fact.where(F.col(MONTH) == F.lit(fact.agg(F.max(MONTH)).first()[0]))
 
 
 def chosen_month(fact: DataFrame, month: str | None) -> DataFrame:
@@ -202,7 +200,7 @@ def top_renewable_municipalities(fact: DataFrame, mapping: DataFrame, month: str
     rows = month_rows(fact, month).where(_all_not_null(RENEWABLE_COLUMNS))
     per_code = rows.groupBy(CODE).agg(F.sum(renewable_total()).alias("renewable_mw"))
     lookup = mapping.select(F.col("municipality_code").alias(CODE), "municipality_name", "region_name")
-    named = join_lookup(per_code, lookup, CODE, "inner")
+    named = per_code.join(lookup, CODE, "inner")
     w = Window.partitionBy("region_name").orderBy(F.desc_nulls_last("renewable_mw"), F.asc(CODE))
     ranked = named.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("region_name", "rank", CODE, "municipality_name", "renewable_mw")
@@ -318,24 +316,24 @@ def unmapped_municipality_codes(fact: DataFrame, mapping: DataFrame) -> DataFram
         F.count("*").alias("rows"), F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month")
     )
     codes = mapping.select(F.col("municipality_code").alias(CODE)).distinct()
-    return join_lookup(per_code, codes, CODE, "left_anti")
+    return per_code.join(codes, CODE, "left_anti")
 
 
 def accepted_code_violations(fact: DataFrame, accepted_codes: DataFrame) -> DataFrame:
     """Non-null fact codes not on the accepted list, with their row counts."""
     per_code = fact.where(F.col(CODE).isNotNull()).groupBy(CODE).agg(F.count("*").alias("rows"))
     values = accepted_codes.select(F.col("value").alias(CODE))
-    return join_lookup(per_code, values, CODE, "left_anti")
+    return per_code.join(values, CODE, "left_anti")
 
 
 def accepted_region_violations(fact: DataFrame, mapping: DataFrame, accepted_regions: DataFrame) -> DataFrame:
     """Region names carried by fact rows that are not on the accepted region list, with row counts."""
     per_code = fact.where(F.col(CODE).isNotNull()).groupBy(CODE).agg(F.count("*").alias("n"))
     lookup = mapping.select(F.col("municipality_code").alias(CODE), "region_name")
-    regions = join_lookup(per_code, lookup, CODE, "inner").where(F.col("region_name").isNotNull())
+    regions = per_code.join(lookup, CODE, "inner").where(F.col("region_name").isNotNull())
     per_region = regions.groupBy("region_name").agg(F.sum("n").cast("bigint").alias("rows"))
     values = accepted_regions.select(F.col("value").alias("region_name"))
-    return join_lookup(per_region, values, "region_name", "left_anti")
+    return per_region.join(values, "region_name", "left_anti")
 
 
 def code_list_drift(fact: DataFrame, mapping: DataFrame, accepted_codes: DataFrame) -> DataFrame:
@@ -373,9 +371,10 @@ def renewable_milestones(fact: DataFrame, thresholds=(50, 75, 100)) -> DataFrame
     monthly = rows.groupBy(CODE, MONTH).agg(
         F.sum(renewable_total()).alias("_r"), F.sum(five_way_total()).alias("_t")
     ).withColumn("share", percent_round(F.col("_r"), F.col("_t")))
+    reached = lambda t: (F.col("_t") != 0) & (100 * F.col("_r") >= t * F.col("_t"))
     return monthly.groupBy(CODE).agg(
         F.max("share").alias("best_share"),
-        *[F.min(F.when(F.col("share") >= t, F.col(MONTH))).alias(f"first_{t}_month") for t in thresholds],
+        *[F.min(F.when(reached(t), F.col(MONTH))).alias(f"first_{t}_month") for t in thresholds],
     )
 
 

@@ -241,8 +241,7 @@ def monthly_refresh_and_publish(
     return staged
 
 
-def fetch_and_land(spark: SparkSession, url: str, tables_dir: str, page_size: int = 100, max_rows: int = 10000,
-                   sort: str | None = "Month", **options) -> DataFrame:
+def fetch_and_land(spark: SparkSession, url: str, tables_dir: str, page_size: int = 100, sort: str | None = "Month", **options) -> DataFrame:
     """Fetch every page of one run of the feed and append the raw responses to the stored responses table.
 
     The landed rows feed ``paged_fetch_check``, ``monthly_full_refresh`` and the
@@ -250,7 +249,7 @@ def fetch_and_land(spark: SparkSession, url: str, tables_dir: str, page_size: in
     """
     from gridstock.sources.paged_api import read_paged_api
 
-    raw = materialize(read_paged_api(spark, url, page_size=page_size, max_rows=max_rows, sort=sort, **options))
+    raw = materialize(read_paged_api(spark, url, page_size=page_size, sort=sort, **options))
     raw.write.mode("append").parquet(S.table_path(tables_dir, "api_responses"))
     return raw
 

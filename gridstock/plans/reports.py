@@ -484,14 +484,15 @@ def renewable_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RENEWABLE_MILESTONES_SQL = f"""
 WITH m AS (
-  SELECT MunicipalityNo, Month, {pct(f'sum({RENEWABLE})', f'sum({TOTAL5})')} AS share
+  SELECT MunicipalityNo, Month, {pct(f'sum({RENEWABLE})', f'sum({TOTAL5})')} AS share,
+         sum({RENEWABLE}) AS r, sum({TOTAL5}) AS t
   FROM capacity_monthly WHERE MunicipalityNo IS NOT NULL AND Month IS NOT NULL AND {COMPLETE5}
   GROUP BY MunicipalityNo, Month
 )
 SELECT MunicipalityNo, max(share) AS best_share,
-       min(Month) FILTER (WHERE share >= 50) AS first_50_month,
-       min(Month) FILTER (WHERE share >= 75) AS first_75_month,
-       min(Month) FILTER (WHERE share >= 100) AS first_100_month
+       min(Month) FILTER (WHERE t <> 0 AND 100 * r >= 50 * t) AS first_50_month,
+       min(Month) FILTER (WHERE t <> 0 AND 100 * r >= 75 * t) AS first_75_month,
+       min(Month) FILTER (WHERE t <> 0 AND 100 * r >= 100 * t) AS first_100_month
 FROM m GROUP BY MunicipalityNo
 """
 

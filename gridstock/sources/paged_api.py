@@ -1,16 +1,16 @@
 """Reading the capacity feed's paged JSON API with a Spark Python data source.
 
-``spark.read.format("capacity_feed")`` plans one input partition per page
-(offsets ``offset, offset + page_size, ...`` below ``offset + max_rows``) so
-pages are fetched in parallel on executors. Every HTTP attempt becomes one row
+``spark.read.format("capacity_feed")`` asks the first page how many
+records the feed holds and plans all pages up to that total, ``pages_per_task``
+to an input partition, so they are fetched in parallel on executors. Every HTTP attempt becomes one row
 shaped like the stored responses table (``request_id, run_id, requested_at,
 page_offset, page_limit, http_status, body``); failed attempts (429, 5xx,
 timeouts) are retried with a pause and kept as rows, so the paging checks and
 loads in ``sources.feed`` apply unchanged.
 
-Options: ``url`` (required), ``page_size`` (default 100), ``max_rows``
-(default 10000), ``offset`` (default 0), ``sort`` (a stable sort key, e.g.
-``Month``), ``run_id`` (default: milliseconds since the epoch at planning
+Options: ``url`` (required), ``page_size`` (default 100), ``pages_per_task``
+(default 10), ``offset`` (default 0), ``sort`` (a stable sort key, e.g.
+``Month``), ``run_id`` (default: seconds since the epoch at planning
 time), ``timeout`` (seconds, default 30), ``max_attempts`` (default 3) and
 ``retry_pause`` (seconds, default 2).
 
@@ -21,6 +21,7 @@ page; a missing file answers 404. This replays stored fetches without network.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import sys
 import time
@@ -48,14 +49,16 @@ RESPONSE_FIELDS = StructType(
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 # Attempts per page are numbered inside a request-id block of this size.
-ATTEMPT_BLOCK = 1000
+ATTEMPT_BLOCK = 16
+# Request ids are run id, page and attempt in one bigint: 31 bits for the run, 32 for the rest.
+PAGE_IDS = 1 << 32
+MAX_RUN_ID = 1 << 31
 
 
 class PagePartition(InputPartition):
-    def __init__(self, page_no: int, offset: int):
-        super().__init__(page_no)
-        self.page_no = page_no
-        self.offset = offset
+    def __init__(self, pages: range):
+        super().__init__(pages.start)
+        self.pages = pages
 
 
 def fetch_page(url: str, offset: int, limit: int, sort: str | None, timeout: float) -> tuple[int, str | None]:
@@ -85,26 +88,48 @@ class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
         self.page_size = int(options.get("page_size", 100))
-        self.max_rows = int(options.get("max_rows", 10000))
+        self.pages_per_task = int(options.get("pages_per_task", 10))
         self.start = int(options.get("offset", 0))
         self.sort = options.get("sort")
-        self.run_id = int(options.get("run_id", int(time.time() * 1000)))
+        self.run_id = int(options.get("run_id", int(time.time())))
         self.timeout = float(options.get("timeout", 30))
         self.max_attempts = int(options.get("max_attempts", 3))
         self.retry_pause = float(options.get("retry_pause", 2))
-        if self.page_size <= 0 or self.max_rows <= 0:
-            raise ValueError("page_size and max_rows must be positive")
+        if self.page_size <= 0 or self.pages_per_task <= 0:
+            raise ValueError("page_size and pages_per_task must be positive")
+        if not 0 <= self.run_id < MAX_RUN_ID:
+            raise ValueError(f"run_id must lie between 0 and {MAX_RUN_ID - 1}")
+
+    def reported_total(self) -> int:
+        """Number of records the feed reports on its first page; 0 if that page can't be read."""
+        for attempt in range(self.max_attempts):
+            status, body = fetch_page(self.url, self.start, self.page_size, self.sort, self.timeout)
+            if status == 200:
+                try:
+                    return int(float(json.loads(body)["total"]))
+                except (ValueError, KeyError, TypeError):
+                    return 0
+            if status not in RETRY_STATUSES and status != 0:
+                return 0
+            time.sleep(self.retry_pause * (attempt + 1))
+        return 0
 
     def partitions(self):
-        offsets = range(self.start, self.start + self.max_rows, self.page_size)
-        return [PagePartition(i, o) for i, o in enumerate(offsets)]
+        # The first page is always planned, so that its failure is recorded too.
+        pages = max(1, -(-(self.reported_total() - self.start) // self.page_size))
+        return [PagePartition(range(p, min(p + self.pages_per_task, pages))) for p in range(0, pages, self.pages_per_task)]
 
     def read(self, partition: PagePartition):
-        base_id = (self.run_id * 100_000 + partition.page_no) * ATTEMPT_BLOCK
+        for page_no in partition.pages:
+            yield from self.read_page(page_no)
+
+    def read_page(self, page_no: int):
+        offset = self.start + page_no * self.page_size
+        base_id = self.run_id * PAGE_IDS + page_no * ATTEMPT_BLOCK
         for attempt in range(self.max_attempts):
             requested_at = dt.datetime.now(dt.timezone.utc)
-            status, body = fetch_page(self.url, partition.offset, self.page_size, self.sort, self.timeout)
-            yield (base_id + attempt, self.run_id, requested_at, partition.offset, self.page_size, status, body)
+            status, body = fetch_page(self.url, offset, self.page_size, self.sort, self.timeout)
+            yield (base_id + attempt, self.run_id, requested_at, offset, self.page_size, status, body)
             if status not in RETRY_STATUSES and status != 0:
                 return
             if attempt + 1 < self.max_attempts:
@@ -130,12 +155,11 @@ def register(spark) -> None:
     spark.dataSource.register(PagedFeedSource)
 
 
-def read_paged_api(spark, url: str, page_size: int = 100, max_rows: int = 10000, offset: int = 0,
-                   sort: str | None = None, **options):
+def read_paged_api(spark, url: str, page_size: int = 100, offset: int = 0, sort: str | None = None, **options):
     """Fetch every page of the feed as raw response rows (one per HTTP attempt)."""
     register(spark)
     reader = spark.read.format("capacity_feed").option("url", url).option("page_size", page_size)
-    reader = reader.option("max_rows", max_rows).option("offset", offset)
+    reader = reader.option("offset", offset)
     if sort:
         reader = reader.option("sort", sort)
     for key, value in options.items():

@@ -31,7 +31,11 @@ def test_fetch_and_land_appends_to_the_responses_table(spark, sf01, workdir):
     with open(os.path.join(pages, "0.json"), "w", encoding="utf-8") as fh:
         fh.write(good.body)
     tables = os.path.join(workdir, "tables")
-    landed = feed.fetch_and_land(spark, f"file://{pages}", tables, page_size=int(good.page_limit), max_rows=int(good.page_limit), run_id=5)
+    landed = feed.fetch_and_land(spark, f"file://{pages}", tables, page_size=int(good.page_limit), run_id=5)
     stored = spark.read.parquet(S.table_path(tables, "api_responses"))
-    assert stored.count() == landed.count() == 1
-    assert json.loads(stored.first()["body"]) == json.loads(good.body)
+    # The feed reports more pages than were saved: each missing one is recorded as such.
+    total = int(float(json.loads(good.body)["total"]))
+    planned = -(-total // int(good.page_limit))
+    assert stored.count() == landed.count() == planned
+    assert sorted(r.http_status for r in stored.collect()) == [200] + [404] * (planned - 1)
+    assert json.loads(stored.where("http_status = 200").first()["body"]) == json.loads(good.body)

@@ -37,9 +37,8 @@ def _save_run(sf01, folder):
 
 def test_pages_are_fetched_in_parallel_partitions_and_decode(spark, sf01, workdir):
     pages, total, limit = _save_run(sf01, workdir)
-    max_rows = (total // limit + 1) * limit
-    raw = read_paged_api(spark, f"file://{workdir}", page_size=limit, max_rows=max_rows, run_id=7, retry_pause=0)
-    assert raw.rdd.getNumPartitions() == max_rows // limit
+    raw = read_paged_api(spark, f"file://{workdir}", page_size=limit, pages_per_task=1, run_id=7, retry_pause=0)
+    assert raw.rdd.getNumPartitions() == -(-total // limit)
     decoded = FD.decode_responses(raw)
     status = FD.page_completeness(decoded).first()
     assert status["loadable"] and status["total"] == total
@@ -51,7 +50,19 @@ def test_pages_are_fetched_in_parallel_partitions_and_decode(spark, sf01, workdi
 def test_missing_page_is_retried_then_reported(spark, sf01, workdir):
     pages, total, limit = _save_run(sf01, workdir)
     os.remove(os.path.join(workdir, "0.json"))
-    raw = read_paged_api(spark, f"file://{workdir}", page_size=limit, max_rows=limit, run_id=8, retry_pause=0)
+    raw = read_paged_api(spark, f"file://{workdir}", page_size=limit, run_id=8, retry_pause=0)
     rows = raw.where(F.col("page_offset") == 0).collect()
     assert [r["http_status"] for r in rows] == [404]
     assert not FD.page_completeness(FD.decode_responses(raw)).first()["loadable"]
+
+
+def test_all_pages_are_fetched_with_default_settings(spark, workdir):
+    total = 12_050
+    for offset in range(0, total, 100):
+        # Made-up records: only their number matters here.
+        records = [{"Month": "2025-01-01T00:00:00", "MunicipalityNo": str(i)} for i in range(offset, min(offset + 100, total))]
+        with open(os.path.join(workdir, f"{offset}.json"), "w", encoding="utf-8") as fh:
+            json.dump({"total": total, "limit": 100, "offset": offset, "records": records}, fh)
+    raw = read_paged_api(spark, f"file://{workdir}").cache()
+    assert raw.count() == raw.select("request_id").distinct().count() == 121
+    assert FD.records_as_text(FD.explode_records(FD.decode_responses(raw))).count() == total
