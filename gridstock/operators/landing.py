@@ -22,6 +22,8 @@ from gridstock.functions.months import (
 )
 from gridstock.functions.parsing import is_decimal_text, parse_count, parse_decimal
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FEED_FIELDS, MONTH
+from gridstock.session import new_work_dir
+from gridstock.sinks.tables import stage_parquet
 
 DELIVERY_ID = ["fetch_id", "record_no"]
 
@@ -126,15 +128,18 @@ def run_months(landing: DataFrame) -> DataFrame:
 
 
 def fetch_volume_by_run(landing: DataFrame) -> DataFrame:
-    """Per run: rows for the month just ended, rows resent for older months, and the rest."""
-    runs = run_months(landing)
-    rows = landing.select("fetch_id", MONTH).join(runs, "fetch_id", "inner")
+    """Per run: rows for the month just ended, rows resent for older months, and the rest.
+
+    Records are counted per run and month before the join, so a run that delivered most records weighs no more than others.
+    """
+    months = landing.groupBy("fetch_id", MONTH).agg(F.count("*").alias("n"))
+    rows = months.join(run_months(landing), "fetch_id", "inner")
     current = F.col(MONTH).startswith(F.col("run_month"))
     late = month_key(MONTH) < F.col("run_month")
     return rows.groupBy("fetch_id", "run_month").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.coalesce(current, F.lit(False))).alias("current_rows"),
-        F.count_if(F.coalesce(late & ~current, F.lit(False))).alias("late_rows"),
+        F.sum("n").alias("rows"),
+        F.sum(F.when(current, F.col("n")).otherwise(0)).alias("current_rows"),
+        F.sum(F.when(late & ~current, F.col("n")).otherwise(0)).alias("late_rows"),
     ).withColumn("other_rows", F.col("rows") - F.col("current_rows") - F.col("late_rows"))
 
 
@@ -184,11 +189,14 @@ def _null_safe_differs(a_prefix: str, b_prefix: str) -> list[tuple[str, Column]]
 def revision_diff_between_fetches(landing: DataFrame) -> DataFrame:
     """Deliveries that changed a parsed capacity compared with the previous delivery of the same key.
 
-    Copies of a staged record share its key, so they land in the same window
-    partition next to each other and compare equal: a copy never reports a
-    change and leaves the next delivery's predecessor unchanged. No separate
-    de-duplication shuffle is needed.
+    A municipality-month can be resent without end, so its deliveries are not
+    gathered in one task: they are range-partitioned in delivery order and
+    stored, and each part receives the last delivery of the part before it.
+
+    Copies of a staged record stand next to each other and compare equal: a copy
+    never reports a change and leaves the next delivery's predecessor unchanged.
     """
+    spark = landing.sparkSession
     rows = landing.where(F.col(CODE).isNotNull() & F.col(MONTH).isNotNull()).select(
         CODE,
         month_day(MONTH).alias("month"),
@@ -197,13 +205,20 @@ def revision_diff_between_fetches(landing: DataFrame) -> DataFrame:
         "fetched_at",
         *[parse_decimal(F.col(c)).alias(c) for c in CAPACITY_COLUMNS],
     )
-    w = Window.partitionBy(CODE, "month").orderBy("fetched_at", "record_no", "fetch_id")
-    prev = rows.select(
+    order = ["fetched_at", "record_no", "fetch_id"]
+    ordered = rows.repartitionByRange(CODE, "month", *order).withColumn("_part", F.spark_partition_id())
+    stored = stage_parquet(ordered, new_work_dir(spark, "ordered_deliveries"))
+    last = stored.groupBy(CODE, "month", "_part").agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("v"))
+    # One row per part that holds the key.
+    next_part = F.lead("_part").over(Window.partitionBy(CODE, "month").orderBy("_part"))
+    carried = last.select("v.*", next_part.alias("_part"), F.lit(True).alias("_carried")).where(F.col("_part").isNotNull())
+    w = Window.partitionBy(CODE, "month", "_part").orderBy(F.desc("_carried"), *order)
+    prev = stored.withColumn("_carried", F.lit(False)).unionByName(carried).select(
         "*",
         F.lag("fetch_id").over(w).alias("previous_fetch_id"),
         F.lag("record_no").over(w).alias("_prev_record"),
         *[F.lag(c).over(w).alias(f"_prev_{c}") for c in CAPACITY_COLUMNS],
-    ).where(F.col("_prev_record").isNotNull())
+    ).where(F.col("_prev_record").isNotNull() & ~F.col("_carried"))
     changed = F.array_compact(F.array(*[F.when(cond, F.lit(c)) for c, cond in _null_safe_differs("", "_prev_")]))
     return (
         prev.withColumn("changed", changed)

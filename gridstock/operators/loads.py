@@ -50,10 +50,10 @@ def replay_increments(landing: DataFrame, start_checkpoint: str = "") -> DataFra
     Because the checkpoint only rises and every appended key lies at or below
     it, the sequence has a closed form: run i appends its records whose month
     exceeds the running maximum month of runs before it. That running maximum
-    is a window over one row per run, so no run-by-run loop is needed.
+    is a window over one row per run, so no run-by-run loop is needed. Records
+    are reduced to one per key before they meet their run's checkpoint.
     """
-    rows = landing.where(F.col(MONTH).isNotNull())
-    runs = rows.groupBy("fetch_id").agg(
+    runs = landing.groupBy("fetch_id").agg(
         F.min("fetched_at").alias("_first"), F.max(month_day(MONTH)).alias("_run_max")
     )
     # One row per fetch run: the ordering window is over the run list, not the records.
@@ -61,12 +61,12 @@ def replay_increments(landing: DataFrame, start_checkpoint: str = "") -> DataFra
     runs = runs.withColumn(
         "_before", F.greatest(F.lit(start_checkpoint), F.coalesce(F.max("_run_max").over(order), F.lit(start_checkpoint)))
     ).select("fetch_id", "_before")
-    candidates = rows.join(runs, "fetch_id", "inner").where(month_day(MONTH) > F.col("_before"))
     values = F.struct(*[F.col(c) for c in FEED_FIELDS])
-    picked = candidates.groupBy("fetch_id", F.col(CODE).alias("_code"), month_day(MONTH).alias("_month")).agg(
+    rows = landing.where(F.col(MONTH).isNotNull())
+    picked = rows.groupBy("fetch_id", F.col(CODE).alias("_code"), month_day(MONTH).alias("_month")).agg(
         F.max_by(values, F.col("record_no")).alias("v")
     )
-    return picked.select(
+    return picked.join(runs, "fetch_id", "inner").where(F.col("_month") > F.col("_before")).select(
         F.col("fetch_id").alias("loaded_by"),
         F.col("v.Month").alias(MONTH),
         F.col("v.MunicipalityNo").alias(CODE),

@@ -20,7 +20,7 @@ from gridstock.operators.quality import require_non_empty
 from gridstock.plans.models import gate_and_publish
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FACT_SCHEMA, FEED_FIELDS, MONTH
 from gridstock.session import materialize, new_work_dir
-from gridstock.sinks.tables import load_stats, overwrite_table, stage_parquet
+from gridstock.sinks.tables import load_stats, overwrite_table, stage_parquet, store_report
 from gridstock.sources import feed as FD
 from gridstock.sources import tables as S
 
@@ -184,7 +184,9 @@ def run_full_refresh(
 
 def monthly_full_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
     """Replace the fact with one complete fetch run's records, lower-cased column names."""
-    table, _ = run_full_refresh(spark, tables_dir, run_id, target_path)
+    target_path = target_path or new_work_dir(spark, "full_refresh")
+    table, report = run_full_refresh(spark, tables_dir, run_id, target_path)
+    store_report(report, target_path)
     return table
 
 
@@ -203,7 +205,9 @@ def run_recreate(
 
 def recreate_capacity_table(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
     """Rebuild the fact under the declared twelve-column schema from one complete run."""
-    table, _ = run_recreate(spark, tables_dir, run_id, target_path)
+    target_path = target_path or new_work_dir(spark, "recreate")
+    table, preview = run_recreate(spark, tables_dir, run_id, target_path)
+    store_report(preview, target_path)
     return table
 
 
@@ -237,7 +241,9 @@ def monthly_refresh_and_publish(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, work_path: str | None = None
 ) -> DataFrame:
     """Scheduled job: refresh the fact from one run, rebuild both models, gate on the checks, publish."""
-    staged, _, _, _ = run_monthly_refresh(spark, tables_dir, run_id, work_path)
+    work_path = work_path or new_work_dir(spark, "monthly_refresh")
+    staged, _, stats, _ = run_monthly_refresh(spark, tables_dir, run_id, work_path)
+    store_report(stats, f"{work_path}/capacity_monthly")
     return staged
 
 

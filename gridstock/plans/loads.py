@@ -19,7 +19,7 @@ from gridstock.operators.quality import require_non_empty
 from gridstock.plans.landing import sql_parse_count, sql_parse_decimal, today
 from gridstock.schemas import CAPACITY_COLUMNS, CAPACITY_PIPELINE, CHECKPOINT_SCHEMA, COUNT_COLUMNS, FACT_SCHEMA
 from gridstock.session import materialize, new_work_dir
-from gridstock.sinks.tables import StoredTable, load_stats, timed_overwrite
+from gridstock.sinks.tables import StoredTable, load_stats, store_report, timed_overwrite
 from gridstock.sources import tables as S
 
 
@@ -117,7 +117,8 @@ def backfill_history(landing: DataFrame, fact: StoredTable, state: StoredTable,
 def backfill_capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the fact table with the whole delivered history, one current row per key."""
     fact, state = layered_targets(spark, tables_dir, "backfill")
-    rows, _ = backfill_history(S.capacity_landing(spark, tables_dir), fact, state)
+    rows, report = backfill_history(S.capacity_landing(spark, tables_dir), fact, state)
+    store_report(report, fact.write_path)
     return rows
 
 
@@ -154,7 +155,7 @@ def replay_monthly_increments(spark: SparkSession, tables_dir: str, out_path: st
 
 
 REPLAY_MONTHLY_INCREMENTS_SQL = f"""
-WITH r AS (SELECT fetch_id, min(fetched_at) AS f, max(substr(Month, 1, 10)) AS mx FROM capacity_landing WHERE Month IS NOT NULL GROUP BY fetch_id),
+WITH r AS (SELECT fetch_id, min(fetched_at) AS f, max(substr(Month, 1, 10)) AS mx FROM capacity_landing GROUP BY fetch_id),
 b AS (SELECT fetch_id, COALESCE(max(mx) OVER (ORDER BY f, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '') AS before FROM r),
 c AS (SELECT l.* FROM capacity_landing l JOIN b USING (fetch_id) WHERE l.Month IS NOT NULL AND substr(l.Month, 1, 10) > b.before),
 v AS (SELECT * EXCLUDE (_n) FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id, MunicipalityNo, substr(Month, 1, 10) ORDER BY record_no DESC) AS _n FROM c) WHERE _n = 1)

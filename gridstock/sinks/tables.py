@@ -65,18 +65,27 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-# Seed text is kept exactly: no trimming of leading or trailing blanks on either side.
-_CSV_TEXT = {"header": True, "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Seed text is kept exactly: blanks are not trimmed, quotes are doubled, line breaks stay inside quotes, and a null is
+# written as \N to differ from an empty text.
+_CSV_TEXT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+}
 
 
 def write_csv_seed(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header row (one file per partition; readers take the folder)."""
-    df.write.mode("overwrite").options(**_CSV_TEXT).csv(path)
+    df.write.mode("overwrite").options(**_CSV_TEXT | {"emptyValue": '""'}).csv(path)
 
 
 def read_csv_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV seed with every column as declared text (codes keep their leading zeros)."""
-    return spark.read.schema(schema).options(**_CSV_TEXT).csv(path)
+    return spark.read.schema(schema).options(**_CSV_TEXT, multiLine=True).csv(path)
 
 
 def table_size_mib(spark: SparkSession, path: str) -> float:
@@ -101,6 +110,17 @@ def load_stats(spark: SparkSession, path: str, load_seconds: float) -> DataFrame
     return spark.createDataFrame([(path, rows, size, round(float(load_seconds), 3))], schema)
 
 
+def report_path(table_path: str) -> str:
+    """Folder of the reports that belong to the table at ``table_path``."""
+    return f"{table_path.rstrip('/')}__reports"
+
+
+def store_report(report: DataFrame, table_path: str) -> None:
+    """Keep a load's report beside its table, one more at each load, so that it can be read afterwards."""
+    stamped = report.coalesce(1).withColumn("reported_at", F.current_timestamp())
+    stamped.write.mode("append").parquet(report_path(table_path))
+
+
 def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a frame scanning it.
 

@@ -223,11 +223,12 @@ class DeliveryLoader:
         if stats is None or batch is None:
             stats = {"n": 0, "d": None}
         if stats["n"]:
-            # After a restart part of the delivery may already be in the fact: append only the rest.
-            iso = checkpoint_date.isoformat()
-            rows = materialize(drop_loaded_keys(batch, self.fact.read(spark), iso)) if resumed else batch
+            # After a restart part of the delivery may already be in the fact, and the checkpoint may already have moved
+            # past it: compare with the whole fact, append only the rest, and write no second checkpoint row.
+            rows = materialize(drop_loaded_keys(batch, self.fact.read(spark))) if resumed else batch
             self.fact.append(rows)
-            self.state.append(C.checkpoint_row(spark, self.pipeline, stats["d"], stats["n"]))
+            if not resumed or stats["d"] is None or checkpoint_date < stats["d"]:
+                self.state.append(C.checkpoint_row(spark, self.pipeline, stats["d"], stats["n"]))
         log = spark.createDataFrame([(delivery_date, int(stats["n"]))], DELIVERY_LOG_SCHEMA)
         log.write.mode("append").parquet(self.log_path)
         return stats["d"] if stats["n"] else checkpoint_date

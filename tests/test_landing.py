@@ -51,3 +51,21 @@ def test_quarantine_names_bad_fields_once_per_record(spark):
         2: ["Month", "MunicipalityNo"],
         3: ["NumberSolarPanels"],
     }
+
+
+def test_revision_diff_follows_a_key_across_partitions(spark):
+    """One municipality-month resent 4,000 times spans several partitions; every change is found once, with its predecessor."""
+    month = "2024-01-01T00:00:00"
+    df = rows(spark, [(i, 0, i, month, "101", str(i // 3), "3") for i in range(4000)] + [(1, 1, 1, month, "102", "7", "3")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small data would end up in one partition
+    try:
+        got = {r["fetch_id"]: r["previous_fetch_id"] for r in L.revision_diff_between_fetches(df.repartition(8)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {i: i - 1 for i in range(3, 4000, 3)}
+
+
+def test_fetch_volume_counts_every_record(spark):
+    items = [(1, 0, 0, "2024-01-01", "101", "5", "3"), (1, 1, 0, "2024-01-01", "102", "5", "3"), (1, 2, 0, "2023-11-01", "101", "5", "3"), (1, 3, 0, None, "101", "5", "3")]
+    got = L.fetch_volume_by_run(rows(spark, items)).first()
+    assert (got["rows"], got["current_rows"], got["late_rows"], got["other_rows"]) == (4, 2, 1, 1)

@@ -179,3 +179,13 @@ def test_upsert_actions_and_idempotence(spark):
     assert actions == [("101", "2024-01", "updated"), ("101", "2024-02", "inserted"), ("102", "2024-01", "kept")]
     again = LD.upsert_latest(merged.drop("action"), landing).drop("action")
     assert sorted(again.collect()) == sorted(merged.drop("action").collect())
+
+
+def test_backfill_job_keeps_its_report(spark, sf01, monkeypatch, workdir):
+    from gridstock.plans import loads
+    from gridstock.sinks.tables import report_path
+
+    monkeypatch.setattr(loads, "new_work_dir", lambda spark, label: f"{workdir}/{label}")
+    loaded = loads.backfill_capacity_history(spark, sf01)
+    report = spark.read.parquet(report_path(f"{workdir}/backfill/capacity_monthly")).first()
+    assert (report["rows"], report["first_month"]) == (loaded.count(), loaded.agg({"Month": "min"}).first()[0])

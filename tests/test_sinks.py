@@ -16,6 +16,7 @@ def test_lowercase_columns_and_collisions(spark):
 
 def test_csv_seed_round_trip_keeps_codes_as_text(spark, workdir):
     rows = [("0000017", "Aasby", "Åsby", None, "West Fjords", "Vestfjordene"), ("101", "Town ", None, "R1", "capital", "Hoved")]
+    rows += [("102", "two\nlines", "", 'a "quoted" name', "a, b", "\\"), ("103", '"', " ", "", "\r\n", None)]
     df = spark.createDataFrame(rows, MAPPING_SCHEMA)
     write_csv_seed(df, f"{workdir}/seed")
     back = read_csv_seed(spark, f"{workdir}/seed", MAPPING_SCHEMA)

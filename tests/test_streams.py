@@ -4,9 +4,14 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 
 from gridstock.plans import streams
+from gridstock.schemas import CHECKPOINT_SCHEMA, FACT_SCHEMA
+from gridstock.sinks.tables import StoredTable
+from gridstock.sources.tables import table_path
 from gridstock.streaming import feed_streams as FS
+from gridstock.streaming.incremental_stream import incremental_stream
 from tests.helpers import rows_of
 
 
@@ -142,11 +147,6 @@ def _land(frame, landing, name):
 
 
 def test_incremental_stream_resumes_across_batches(spark, sf01, workdir):
-    from gridstock.schemas import CHECKPOINT_SCHEMA, FACT_SCHEMA
-    from gridstock.sinks.tables import StoredTable
-    from gridstock.sources.tables import table_path
-    from gridstock.streaming.incremental_stream import incremental_stream
-
     as_of = dt.date(2027, 1, 10)
     landing = os.path.join(workdir, "landing")
     first, second = _split_landing(sf01, landing)
@@ -175,3 +175,29 @@ def test_national_totals_stream_updates_as_responses_land(spark, sf01, workdir):
     batch = FS.national_totals(FS.latest_values_per_key(spark.read.parquet(os.path.join(sf01, "api_responses.parquet")))).toPandas()
     assert len(early) > 0 and rows_of(early) != rows_of(final)
     assert rows_of(final) == rows_of(batch[final.columns])
+
+
+@pytest.mark.parametrize("stopped_table", ["fact", "state"])
+def test_incremental_stream_resumes_after_a_stop_within_a_delivery(spark, sf01, workdir, stopped_table):
+    """A job that stops right after its first append to the fact or checkpoint table ends like an unbroken one."""
+
+    class Stopping(StoredTable):
+        def append(self, df):
+            super().append(df)
+            raise RuntimeError("stopped")
+
+    def tables(folder, stopping=None):
+        kind = {name: Stopping if name == stopping else StoredTable for name in ("fact", "state")}
+        fact = kind["fact"](f"{folder}/fact", FACT_SCHEMA, [table_path(sf01, "capacity_monthly")])
+        return fact, kind["state"](f"{folder}/state", CHECKPOINT_SCHEMA, [table_path(sf01, "load_checkpoints")])
+
+    as_of = dt.date(2027, 1, 10)
+    responses, base = streams.responses_location(sf01)
+    with pytest.raises(Exception, match="stopped"):
+        incremental_stream(spark, responses, f"{workdir}/job", *tables(workdir, stopped_table), as_of, base_path=base)
+    incremental_stream(spark, responses, f"{workdir}/job", *tables(workdir), as_of, base_path=base)
+    incremental_stream(spark, responses, f"{workdir}/whole_job", *tables(f"{workdir}/whole"), as_of, base_path=base)
+    for name, columns in (("fact", FACT_SCHEMA.names), ("state", ["pipeline_name", "last_processed_date", "rows_loaded"])):
+        got, want = (spark.read.parquet(f"{folder}/{name}").select(columns).toPandas() for folder in (workdir, f"{workdir}/whole"))
+        assert len(want) > 0
+        assert rows_of(got) == rows_of(want)
