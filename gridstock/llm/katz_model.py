@@ -36,8 +36,9 @@ OTHER, START = 0, 1  # history numbers; frequent words follow
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text among the word hashes
 ADDED = 0.1
 DISCOUNTED = 5
+TEXT_AT_ONCE = 1 << 20
 TOKENS_AT_ONCE = 300_000
-TOKENS_PER_PART = 1_500_000
+TOKENS_PER_PART = 750_000
 SUMS = ["base", "pairs", "known", "unseen", *[f"once{r}" for r in range(1, DISCOUNTED + 1)]]
 PART_SCHEMA = "part long, chunk long, words binary, repeats binary, histories binary, docs binary, sums binary"
 
@@ -81,7 +82,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (hash) and ``n``, its number of occurrences in the training texts; counted per batch before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups_by_size(batches, "text"):
+        for group in groups_by_size(batches, "text", TEXT_AT_ONCE):
             tokens = _tokens(group)
             words, n = np.unique(tokens.words[tokens.trained], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
@@ -94,7 +95,7 @@ def count_frequent_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENT**2, np.int64)
-        for group in groups_by_size(batches, "text"):
+        for group in groups_by_size(batches, "text", TEXT_AT_ONCE):
             tokens = _tokens(group)
             numbers = vocabulary.number(tokens.words)
             cells = _histories(tokens, numbers) * FREQUENT + numbers
@@ -155,7 +156,7 @@ def _send_tokens(vocabulary: Vocabulary, frequent_pairs: np.ndarray, part_bits:
             for row in flush(chunk, ids, held_out, _Tokens(*map(np.concatenate, zip(*held)))):
                 yield pa.RecordBatch.from_pylist([row], schema)
 
-        for group in groups_by_size(batches, "text", max_bytes=1 << 20):
+        for group in groups_by_size(batches, "text", TEXT_AT_ONCE):
             tokens = _tokens(group)
             held.append(tokens._replace(docs=tokens.docs + len(ids)))
             ids += group.column("doc_id").to_pylist()
