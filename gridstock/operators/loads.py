@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstock.functions.months import month_after, month_day
+from gridstock.functions.parsing import parse_decimal
 from gridstock.operators.landing import distinct_deliveries, latest_per_key, typed_values_from
-from gridstock.schemas import CODE, FEED_FIELDS, MONTH
+from gridstock.schemas import CAPACITY_COLUMNS, CODE, FEED_FIELDS, MONTH
 
 
 def key_columns(df: DataFrame) -> DataFrame:
@@ -98,12 +99,29 @@ def backfill_rows(landing: DataFrame) -> DataFrame:
     return latest_per_key(landing.where(F.col(MONTH).isNotNull()))
 
 
+def reconcile_deliveries(landing: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month, how many keys the fact holds as last delivered, holds outdated, lacks, or holds without a delivery."""
+    usable, month = F.col(CODE).isNotNull() & F.col(MONTH).isNotNull(), month_day(MONTH).alias("month")
+    values = F.struct(*[F.col(c) for c in CAPACITY_COLUMNS])
+    current = landing.where(usable).groupBy(CODE, month).agg(F.max_by(values, F.struct("fetched_at", "record_no", "fetch_id")).alias("v"))
+    delivered = current.select(CODE, "month", F.struct(*[parse_decimal(F.col(f"v.{c}")).alias(c) for c in CAPACITY_COLUMNS]).alias("delivered"))
+    held = fact.where(usable).select(CODE, month, values.alias("held")).distinct()
+    same = F.lit(True)
+    for c in CAPACITY_COLUMNS:
+        same = same & F.col(f"delivered.{c}").eqNullSafe(F.col(f"held.{c}"))
+    state = F.when(F.col("held").isNull(), "missing").when(F.col("delivered").isNull(), "undelivered").when(same, "matching").otherwise("outdated")
+    # "matching" sorts before "outdated": one equal fact row is enough.
+    per_key = delivered.join(held, [CODE, "month"], "full").groupBy(CODE, "month").agg(F.min(state).alias("state"))
+    return per_key.groupBy("month").agg(*[F.count_if(F.col("state") == s).alias(s) for s in ("matching", "outdated", "missing", "undelivered")])
+
+
 __all__ = [
     "backfill_rows",
     "distinct_deliveries",
     "drop_loaded_keys",
     "highest_month_date",
     "key_columns",
+    "reconcile_deliveries",
     "replay_increments",
     "select_increment",
     "upsert_latest",

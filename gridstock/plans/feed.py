@@ -378,3 +378,18 @@ def _enriched_sql() -> str:
 
 
 MONTHLY_REFRESH_AND_PUBLISH_SQL = f"WITH {_latest_run_records_sql()}\n{_enriched_sql()}"
+
+
+def feed_record_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many attempts each page of each fetch run needed, and how long the retries took."""
+    return FD.page_attempts(decoded_responses(spark, tables_dir).drop("body", "records"))
+
+
+FEED_RECORD_RETRIES_SQL = f"""
+WITH g AS (SELECT run_id, page_offset, requested_at, request_id, {_GOOD_RESPONSE} AS good FROM api_responses),
+n AS (SELECT *, row_number() OVER (PARTITION BY run_id, page_offset ORDER BY requested_at, request_id) AS k FROM g),
+f AS (SELECT *, min(k) FILTER (WHERE good) OVER (PARTITION BY run_id, page_offset) AS first_good FROM n)
+SELECT run_id, page_offset, count(*) AS attempts, bool_or(good) AS succeeded,
+       (epoch_us(max(requested_at)) - epoch_us(min(requested_at))) / 1e6 AS retry_seconds
+FROM f WHERE first_good IS NULL OR k <= first_good GROUP BY run_id, page_offset
+"""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstock.functions.months import month_key, valid_month_prefix
 from gridstock.operators import checkpoints as C
 from gridstock.operators import loads as LD
 from gridstock.operators.quality import require_non_empty
@@ -169,3 +170,47 @@ def table_load_stats(spark: SparkSession, tables_dir: str, out_path: str | None
     fact = S.capacity_fact(spark, tables_dir).to(FACT_SCHEMA)
     seconds = timed_overwrite(fact, out_path)
     return load_stats(spark, out_path, seconds)
+
+
+def reconcile_fact_with_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What past loads missed, left outdated or hold without a source, month by month."""
+    return LD.reconcile_deliveries(S.capacity_landing(spark, tables_dir), S.capacity_fact(spark, tables_dir))
+
+
+def _same_capacities_sql() -> str:
+    return " AND ".join(f"{sql_parse_decimal(f'd.v.{c}')} IS NOT DISTINCT FROM f.{c}" for c in CAPACITY_COLUMNS)
+
+
+RECONCILE_FACT_WITH_DELIVERIES_SQL = f"""
+WITH d AS (
+  SELECT MunicipalityNo AS code, substr(Month, 1, 10) AS month,
+         arg_max({{{", ".join(f"'{c}': {c}" for c in CAPACITY_COLUMNS)}}}, (fetched_at, record_no, fetch_id)) AS v
+  FROM capacity_landing WHERE MunicipalityNo IS NOT NULL AND Month IS NOT NULL GROUP BY ALL
+),
+f AS (SELECT *, substr(Month, 1, 10) AS m FROM capacity_monthly WHERE MunicipalityNo IS NOT NULL AND Month IS NOT NULL),
+k AS (
+  SELECT COALESCE(d.month, f.m) AS month, COALESCE(d.code, f.MunicipalityNo) AS code, bool_or(d.code IS NOT NULL) AS delivered,
+         bool_or(f.m IS NOT NULL) AS held, bool_or(d.code IS NOT NULL AND f.m IS NOT NULL AND {_same_capacities_sql()}) AS same
+  FROM d FULL JOIN f ON d.code = f.MunicipalityNo AND d.month = f.m GROUP BY ALL
+)
+SELECT month, count(*) FILTER (WHERE same) AS matching, count(*) FILTER (WHERE delivered AND held AND NOT same) AS outdated,
+       count(*) FILTER (WHERE NOT held) AS missing, count(*) FILTER (WHERE NOT delivered) AS undelivered
+FROM k GROUP BY month
+"""
+
+
+def partition_capacity_by_month(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
+    """The fact stored in one folder per month, so that a month's report reads that month only; returns the stored table."""
+    target_path = target_path or new_work_dir(spark, "capacity_by_month")
+    month = F.when(valid_month_prefix(), month_key())
+    rows = S.capacity_fact(spark, tables_dir).select(*FACT_SCHEMA.names, month.alias("partition_month"))
+    # One file per month, or several where a month outgrows a task.
+    rows.hint("rebalance", "partition_month").write.mode("overwrite").partitionBy("partition_month").parquet(target_path)
+    return spark.read.schema(rows.schema).parquet(target_path)
+
+
+PARTITION_CAPACITY_BY_MONTH_SQL = f"""
+SELECT {", ".join(FACT_SCHEMA.names)},
+       CASE WHEN regexp_full_match(substr(Month, 1, 7), '[0-9]{{4}}-(0[1-9]|1[0-2])') THEN substr(Month, 1, 7) END AS partition_month
+FROM capacity_monthly
+"""

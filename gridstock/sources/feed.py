@@ -10,7 +10,7 @@ expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstock.functions.json_records import decode_bodies
@@ -131,3 +131,12 @@ def loadable_pages(decoded: DataFrame) -> DataFrame:
         .select("request_id")
     )
     return decoded.join(chosen, "request_id", "left_semi")
+
+
+def page_attempts(decoded: DataFrame) -> DataFrame:
+    """Per run and offset: responses up to the first good one (all if none is good) and the seconds between first and last."""
+    page, order = ["run_id", "page_offset"], F.struct("requested_at", "request_id")
+    first_good = F.min(F.when(F.col("good"), order)).over(Window.partitionBy(*page))
+    counted = decoded.select(*page, "requested_at", "good", order.alias("at"), first_good.alias("first_good")).where("first_good IS NULL OR at <= first_good")
+    micros = F.unix_micros(F.max("requested_at")) - F.unix_micros(F.min("requested_at"))
+    return counted.groupBy(*page).agg(F.count("*").alias("attempts"), F.bool_or("good").alias("succeeded"), (micros / 1e6).alias("retry_seconds"))

@@ -1,13 +1,14 @@
 """Streaming jobs against batch computations of the same result, and resume after a stop."""
 
 import datetime as dt
+import json
 import os
 
 import pandas as pd
 import pytest
 
 from gridstock.plans import streams
-from gridstock.schemas import CHECKPOINT_SCHEMA, FACT_SCHEMA
+from gridstock.schemas import CHECKPOINT_SCHEMA, FACT_SCHEMA, RESPONSE_SCHEMA
 from gridstock.sinks.tables import StoredTable
 from gridstock.sources.tables import table_path
 from gridstock.streaming import feed_streams as FS
@@ -201,3 +202,33 @@ def test_incremental_stream_resumes_after_a_stop_within_a_delivery(spark, sf01,
         got, want = (spark.read.parquet(f"{folder}/{name}").select(columns).toPandas() for folder in (workdir, f"{workdir}/whole"))
         assert len(want) > 0
         assert rows_of(got) == rows_of(want)
+
+
+def _page(run, day, offset, *records):
+    """A made-up feed response: page ``offset`` of a run of two one-record pages; records are (code, month, capacity)."""
+    body = json.dumps({"total": 2, "records": [{"Month": f"2026-{m}-01T00:00:00", "MunicipalityNo": c, "SolarPowerCapacity": v} for c, m, v in records]})
+    at = dt.datetime(2026, 4, day, 0, run * 10 + offset, tzinfo=dt.timezone.utc)
+    return {"request_id": run * 10 + offset, "run_id": run, "requested_at": at, "page_offset": offset, "page_limit": 1, "http_status": 200, "body": body}
+
+
+@pytest.mark.parametrize("second_day", [1, 2])
+def test_incremental_stream_loads_a_run_that_completes_late(spark, workdir, second_day):
+    """The late run belongs to an earlier delivery, or to the same date as one that is already complete."""
+    late_page = _page(1, 1, 1, ("102", "02", 2.0))
+    first = [_page(1, 1, 0, ("101", "02", 1.0)), _page(2, second_day, 0, ("101", "02", 5.0)), _page(2, second_day, 1, ("103", "03", 3.0))]
+
+    def load(name, *batches, **options):
+        fact, state = StoredTable(f"{workdir}/{name}/fact", FACT_SCHEMA), StoredTable(f"{workdir}/{name}/state", CHECKPOINT_SCHEMA)
+        for batch in batches:
+            rows = [tuple(page[c] for c in RESPONSE_SCHEMA.names) for page in batch]
+            spark.createDataFrame(rows, RESPONSE_SCHEMA).write.mode("append").parquet(f"{workdir}/{name}/landing")
+            out = incremental_stream(spark, f"{workdir}/{name}/landing", f"{workdir}/{name}/job", fact, state, dt.date(2026, 4, 10), **options).toPandas()
+        stored = fact.read(spark).toPandas()
+        assert rows_of(stored[FACT_SCHEMA.names]) == rows_of(out[FACT_SCHEMA.names])
+        return out
+
+    whole = load("whole", first + [late_page])
+    waited = load("waited", first, [late_page], wait=dt.timedelta(days=3))
+    assert rows_of(waited) == rows_of(whole)
+    unheld = load("unheld", first, [late_page])
+    assert sorted(unheld.MunicipalityNo) == ["101", "102", "103"]
