@@ -4,11 +4,13 @@ Seen word pairs keep their count with a Good-Turing discount; the mass this free
 to the words not seen after that history in proportion to their unigram probability. The back-off weights make every
 history's probabilities, the unknown word's included, sum to exactly one.
 
-Histories are the ``HISTORIES`` most frequent words, the start of a text, and one class of all other words, so the weights
-form a small table. Predicted words are never merged: all of them keep their own counts. Word and pair counts stay in
-tables partitioned by a hash of the word. Pairs of the most frequent words are counted in a table of fixed size and
-looked up where they occur; every other pair is sent to its word's partition, together with the documents that hold it,
-and counted and scored there. No single key can therefore gather a large share of the corpus.
+Every word is a history of its own, and so is the start of a text. The ``HISTORIES`` most frequent ones have short numbers
+and their weights form a small table; all others, the rare ones, go by their hashes, and their weights are worked out in
+partitions of those hashes, where the tokens that need them are sent. Where the line lies changes no score.
+
+Word and pair counts stay in tables partitioned by a hash of the word. Pairs of the most frequent words are counted in a
+table of fixed size and looked up where they occur; every other pair is sent to its word's partition, together with the
+documents that hold it, and counted and scored there. No single key can therefore gather a large share of the corpus.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HISTORIES = 60_000
 FREQUENT = 1024
-OTHER, START = 0, 1  # history numbers; frequent words follow
+OTHER, START = 0, 1  # history numbers: any rare word, the start of a text; frequent words follow
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text among the word hashes
 ADDED = 0.1
 DISCOUNTED = 5
@@ -40,11 +42,13 @@ TEXT_AT_ONCE = 1 << 20
 TOKENS_AT_ONCE = 300_000
 TOKENS_PER_PART = 750_000
 SUMS = ["base", "pairs", "known", "unseen", *[f"once{r}" for r in range(1, DISCOUNTED + 1)]]
-PART_SCHEMA = "part long, chunk long, words binary, repeats binary, histories binary, docs binary, sums binary"
+PACKED = ["words", "repeats", "histories", "docs", "sums", "rare", "rare_words"]
+PART_SCHEMA = ", ".join(["part long", "chunk long", *[f"{c} binary" for c in PACKED]])
+SCORED, HISTORY_SUMS, RARE_PAIRS, RARE_MISSES = range(4)  # kinds of counted rows, in column ``part``
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words: hashes in ascending order, their history numbers, and counts by history number."""
+    """The most frequent words: hashes in ascending order, their history numbers, and counts by history number (0 for ``OTHER``)."""
 
     words: np.ndarray
     numbers: np.ndarray
@@ -78,6 +82,10 @@ def _histories(tokens: _Tokens, numbers: np.ndarray) -> np.ndarray:
     return np.where(np.diff(tokens.docs, prepend=-1) > 0, START, before)
 
 
+def _part_of(keys: np.ndarray, part_bits: int) -> np.ndarray:
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - part_bits)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (hash) and ``n``, its number of occurrences in the training texts; counted per batch before the shuffle."""
 
@@ -110,7 +118,7 @@ def count_frequent_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _is_frequent(cells: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return (numbers != OTHER) & (numbers < FREQUENT) & (cells < FREQUENT**2)
+    return (numbers != OTHER) & (numbers < FREQUENT) & (cells >= FREQUENT) & (cells < FREQUENT**2)
 
 
 def _tally(docs: np.ndarray, size: int, pair_count: np.ndarray, word_count: np.ndarray) -> np.ndarray:
@@ -136,21 +144,24 @@ def _send_tokens(vocabulary: Vocabulary, frequent_pairs: np.ndarray, part_bits:
         missed = np.flatnonzero(here)[n == 0]
         about = pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "held_out": held_out, "n_tokens": size, "context": context})
         yield {"part": -1 - chunk, "chunk": chunk, "words": b"", "repeats": _packed(about),
-               "histories": histories[missed].astype(np.uint16).tobytes(), "docs": tokens.docs[missed].astype(np.uint32).tobytes(), "sums": sums.tobytes()}
-        spread = np.where(numbers == OTHER, 0, histories).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        parts = ((tokens.words + spread) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - part_bits)
+               "histories": histories[missed].astype(np.uint16).tobytes(), "docs": tokens.docs[missed].astype(np.uint32).tobytes(), "sums": sums.tobytes("F"), "rare": b"", "rare_words": b""}
+        before = np.roll(tokens.words, 1)
+        spread = np.where(histories == OTHER, before, histories.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        parts = _part_of(tokens.words + np.where(numbers == OTHER, np.uint64(0), spread), part_bits)
         rest = np.flatnonzero(~here)
         rest = rest[np.lexsort((tokens.docs[rest], tokens.words[rest], parts[rest]))]
         for at in np.split(rest, np.flatnonzero(np.diff(parts[rest])) + 1):
             if len(at):
-                words, repeats = _runs(tokens.words[at])
+                starts, repeats = _runs(tokens.words[at])
+                words = at[starts]
                 docs = tokens.docs[at] * 2 + tokens.trained[at]
-                yield {"part": int(parts[at[0]]), "chunk": chunk, "words": words.tobytes(), "repeats": repeats.astype(np.uint32).tobytes(),
-                       "histories": histories[at].astype(np.uint16).tobytes(), "docs": docs.astype(np.uint32).tobytes(), "sums": b""}
+                yield {"part": int(parts[at[0]]), "chunk": chunk, "words": numbers[words].astype(np.uint16).tobytes(), "repeats": repeats.astype(np.uint32).tobytes(),
+                       "histories": histories[at].astype(np.uint16).tobytes(), "docs": docs.astype(np.uint32).tobytes(), "sums": b"",
+                       "rare": before[at][histories[at] == OTHER].tobytes(), "rare_words": tokens.words[words][numbers[words] == OTHER].tobytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, ids, held_out, held = TaskContext.get().partitionId() << 32, [], [], []
-        schema = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in ("words", "repeats", "histories", "docs", "sums")]])
+        schema = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in PACKED]])
 
         def send() -> Iterator[pa.RecordBatch]:
             for row in flush(chunk, ids, held_out, _Tokens(*map(np.concatenate, zip(*held)))):
@@ -172,7 +183,14 @@ def _send_tokens(vocabulary: Vocabulary, frequent_pairs: np.ndarray, part_bits:
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    return values[starts], np.diff(np.append(starts, len(values)))
+    return starts, np.diff(np.append(starts, len(values)))
+
+
+def _keys(numbers: list[np.ndarray], rare: list[np.ndarray]) -> np.ndarray:
+    """The numbers of frequent words, with the hashes of rare ones in their places."""
+    keys = np.concatenate(numbers).astype(np.uint64)
+    keys[keys == OTHER] = np.concatenate(rare)
+    return keys
 
 
 def _packed(table: pd.DataFrame) -> bytes:
@@ -183,36 +201,87 @@ def _packed(table: pd.DataFrame) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def _count_part(vocabulary: Vocabulary):
-    """Task that counts the pairs of one partition and sums up, for each document, what its tokens contribute."""
+def _count_part(counts: np.ndarray, part_bits: int):
+    """Task that counts the pairs of one partition and sums up, for each document, what its tokens contribute.
+
+    Pairs with a rare history, and tokens that need such a history's weight, leave in rows for the history's partition.
+    """
+
+    def by_history(kind: int, rare: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
+        parts = _part_of(rare, part_bits)
+        order = np.argsort(parts, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
+            if len(at):
+                yield {"part": kind, "chunk": int(parts[at[0]]), "rare": rare[at].tobytes(), **{c: v[at].tobytes() for c, v in columns.items()}}
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["part"].iloc[0] < 0:
             return rows
         read = lambda column, kind: [np.frombuffer(b, kind) for b in rows[column]]
-        words = np.concatenate([np.repeat(w, r) for w, r in zip(read("words", np.uint64), read("repeats", np.uint32))])
+        words = np.repeat(_keys(read("words", np.uint16), read("rare_words", np.uint64)), np.concatenate(read("repeats", np.uint32)))
         histories, docs = np.concatenate(read("histories", np.uint16)), np.concatenate(read("docs", np.uint32))
+        keys = _keys(read("histories", np.uint16), read("rare", np.uint64))
         trained, ends = docs & 1, np.cumsum([len(h) // 2 for h in rows["histories"]])
-        order = np.lexsort((histories, words)).astype(np.int32)
-        w, h = words[order], histories[order]
+        order = np.lexsort((keys, words)).astype(np.int32)
+        w, h = words[order], keys[order]
         del words
         new_word = np.concatenate([[True], w[1:] != w[:-1]])
         new_pair = new_word | np.concatenate([[True], h[1:] != h[:-1]])
         pair, word = np.empty(len(w), np.int32), np.empty(len(w), np.int32)
         pair[order], word[order] = np.cumsum(new_pair) - 1, np.cumsum(new_word) - 1
         in_pair, in_word = np.bincount(pair, weights=trained).astype(np.int64), np.bincount(word, weights=trained).astype(np.int64)
-        known = vocabulary.number(w[new_word])
-        in_word = np.where(known != OTHER, vocabulary.counts[known], in_word)
-        out = []
+        frequent = w[new_word] < len(counts)
+        in_word[frequent] = counts[w[new_word][frequent]]
+        # A rare word is the next token's history, so its count as a history is taken into account here; an end is none.
+        context = np.where(~frequent & (w[new_word] != END), np.log10(in_word + 1), 0)
+        out, misses = [], []
         for chunk, start, stop in zip(rows["chunk"], [0, *ends[:-1]], ends):
             ids, at = np.unique(docs[start:stop] >> 1, return_inverse=True)
-            n = in_pair[pair[start:stop]]
-            missed = np.flatnonzero(n == 0)
-            out.append((0, chunk, ids.astype(np.uint32).tobytes(), b"", histories[start:stop][missed].tobytes(), ids[at[missed]].astype(np.uint32).tobytes(), _tally(at, len(ids), n, in_word[word[start:stop]]).tobytes()))
+            n, of_word = in_pair[pair[start:stop]], word[start:stop]
+            sums = _tally(at, len(ids), n, in_word[of_word])
+            sums[:, SUMS.index("pairs")] -= np.bincount(at, weights=context[of_word], minlength=len(ids))
+            rare = histories[start:stop] == OTHER
+            missed, missed_rare = np.flatnonzero((n == 0) & ~rare), np.flatnonzero((n == 0) & rare)
+            misses.append((keys[start:stop][missed_rare], np.full(len(missed_rare), chunk, np.int64), ids[at[missed_rare]].astype(np.uint32)))
+            out.append({"part": SCORED, "chunk": chunk, "words": ids.astype(np.uint32).tobytes(), "histories": histories[start:stop][missed].tobytes(),
+                        "docs": ids[at[missed]].astype(np.uint32).tobytes(), "sums": sums.tobytes("F")})
+        rare, chunks, ids = map(np.concatenate, zip(*misses))
+        out += by_history(RARE_MISSES, rare, repeats=chunks, docs=ids)
         seen = in_pair > 0
-        of_history = _history_sums(h[new_pair][seen].astype(np.int64), in_pair[seen], in_word[(np.cumsum(new_word) - 1)[new_pair]][seen])
+        n, follows, before = in_pair[seen], in_word[(np.cumsum(new_word) - 1)[new_pair]][seen], histories[order][new_pair][seen]
+        rare = before == OTHER
+        out += by_history(RARE_PAIRS, h[new_pair][seen][rare], histories=np.minimum(n[rare], DISCOUNTED + 1).astype(np.uint8), sums=follows[rare])
+        of_history = _history_sums(before.astype(np.int64), n, follows)
         used = np.flatnonzero(of_history.any(axis=1))
-        out.append((1, 0, b"", b"", used.astype(np.uint16).tobytes(), b"", of_history[used].tobytes()))
+        out.append({"part": HISTORY_SUMS, "chunk": 0, "histories": used.astype(np.uint16).tobytes(), "sums": of_history[used].tobytes()})
+        return pd.DataFrame([dict.fromkeys(PACKED, b"") | row for row in out], columns=list(rows.columns))
+
+    return run
+
+
+def _weigh_rare(d: np.ndarray, scale: float):
+    """Task that works out the weights of one partition's rare histories and adds them up for the documents that need them."""
+    freed_by = np.concatenate([[0], (1 - d) * np.arange(1, DISCOUNTED + 1), [0]])
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs, misses = rows[rows["part"] == RARE_PAIRS], rows[rows["part"] == RARE_MISSES]
+        read = lambda table, column, kind: np.frombuffer(b"".join(table[column]), kind)
+        needed, of_miss = np.unique(read(misses, "rare", np.uint64), return_inverse=True)
+        if not len(needed):
+            return rows[:0]
+        before = read(pairs, "rare", np.uint64)
+        at = np.minimum(np.searchsorted(needed, before), len(needed) - 1)
+        use = needed[at] == before
+        freed = np.bincount(at[use], weights=freed_by[read(pairs, "histories", np.uint8)[use]], minlength=len(needed))
+        follow = np.bincount(at[use], weights=read(pairs, "sums", np.int64)[use] + ADDED, minlength=len(needed))
+        weight = np.log10((freed + 1) / (1 - follow / scale))
+        table = pd.DataFrame({"chunk": read(misses, "repeats", np.int64), "doc": read(misses, "docs", np.uint32), "weight": weight[of_miss]})
+        out = []
+        for chunk, of_docs in table.groupby(["chunk", "doc"])["weight"].sum().groupby(level="chunk"):
+            sums = np.zeros((len(of_docs), len(SUMS)))
+            sums[:, SUMS.index("pairs")] = of_docs
+            ids = of_docs.index.get_level_values("doc").to_numpy(np.uint32)
+            out.append(dict.fromkeys(PACKED, b"") | {"part": SCORED, "chunk": chunk, "words": ids.tobytes(), "sums": sums.tobytes("F")})
         return pd.DataFrame(out, columns=list(rows.columns))
 
     return run
@@ -252,22 +321,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     ends = docs.where("not held_out").count()
-    other = total - int(top["n"].sum()) - (0 if END in hashes else ends)  # an end is never a history
-    counts = np.concatenate([[other, ends], top["n"].to_numpy(np.int64)]).astype(np.int64)
+    counts = np.concatenate([[0, ends], top["n"].to_numpy(np.int64)]).astype(np.int64)
     vocabulary = Vocabulary(hashes[order], order + 2, counts)
     frequent_pairs = count_frequent_pairs(texts, vocabulary)
 
     part_bits = max(6, int(total / TOKENS_PER_PART).bit_length())
     sent = texts.mapInArrow(_send_tokens(vocabulary, frequent_pairs, part_bits), PART_SCHEMA)
-    sent.groupBy("part").applyInPandas(_count_part(vocabulary), PART_SCHEMA).write.parquet(f"{work}/parts")
+    sent.groupBy("part").applyInPandas(_count_part(counts, part_bits), PART_SCHEMA).write.parquet(f"{work}/parts", compression="zstd")
     parts = spark.read.parquet(f"{work}/parts")
 
     cells = np.flatnonzero(frequent_pairs)
     per_history = _history_sums(cells // FREQUENT, frequent_pairs[cells], counts[cells % FREQUENT])
-    for row in parts.where("part = 1").select("histories", "sums").toLocalIterator():
+    for row in parts.where(F.col("part") == HISTORY_SUMS).select("histories", "sums").toLocalIterator():
         used = np.frombuffer(row.histories, np.uint16)
         per_history[used] += np.frombuffer(row.sums, float).reshape(len(used), -1)
     d = discounts(per_history[:, : DISCOUNTED + 1].sum(axis=0))
+    per_history[OTHER] = 0  # rare histories count towards the discounts, but each has a weight of its own
+    of_rare = parts.where(F.col("part").isin(RARE_PAIRS, RARE_MISSES)).groupBy("chunk").applyInPandas(_weigh_rare(d, scale), PART_SCHEMA)
     freed = per_history[:, :DISCOUNTED] @ ((1 - d) * np.arange(1, DISCOUNTED + 1))
     weight = np.log10((freed + 1) / (1 - per_history[:, -1] / scale))
 
@@ -278,14 +348,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
         backed_off = np.zeros(len(about))
         for part, ids, histories, missed, values in zip(*(rows[c] for c in ("part", "words", "histories", "docs", "sums"))):
             at = slice(None) if part < 0 else np.frombuffer(ids, np.uint32)
-            sums[at] += np.frombuffer(values, float).reshape(-1, len(SUMS))
+            sums[at] += np.frombuffer(values, float).reshape((-1, len(SUMS)), order="F")
             backed_off += np.bincount(np.frombuffer(missed, np.uint32), weights=weight[np.frombuffer(histories, np.uint16)], minlength=len(about))
         model = sums[:, 1] + sums[:, 4:] @ np.log10(d) + backed_off - sums[:, 3] * np.log10(scale) - about["context"]
         return pd.DataFrame({"doc_id": about["doc_id"], "held_out": about["held_out"], "n_tokens": about["n_tokens"], "n_known": sums[:, 2].round().astype(np.int64),
                              "train_tokens": total, "base_score": sums[:, 0] - about["n_tokens"] * np.log10(scale), "score": model})
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return parts.where("part <= 0").groupBy("chunk").applyInPandas(finish, schema)
+    return parts.where(F.col("part") <= SCORED).union(of_rare).groupBy("chunk").applyInPandas(finish, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

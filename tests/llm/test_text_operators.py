@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -92,7 +93,9 @@ def test_pieces_hold_the_tokenizer_ids_and_sequences_have_no_gaps(spark, tokeniz
     assert max(filled.values()) <= 512 and len(filled) <= math.ceil(sum(filled.values()) / 512) + 1
 
 
-def test_language_model_matches_brute_force_and_sums_to_one(odd_docs):
+@pytest.mark.parametrize("numbered", [katz_model.HISTORIES, 3])
+def test_language_model_matches_brute_force_and_sums_to_one(odd_docs, monkeypatch, numbered):
+    monkeypatch.setattr(katz_model, "HISTORIES", numbered)
     docs = odd_docs.select("doc_id", "text", F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False)).alias("held_out"))
     rows = [(r.doc_id, [*(r.text or "").lower().split(), None], r.held_out) for r in docs.collect()]
     count, pairs, after = Counter(), Counter(), Counter()
