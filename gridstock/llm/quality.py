@@ -2,7 +2,9 @@
 
 Each document gets a few measures (share of symbols, repeated lines, repeated phrases, capitals, exclamation marks).
 Their spread is kept in KLL quantile sketches per language and source; a document is rejected when a measure lies far
-above what is usual for its own group. Sketches merge, so groups with few documents use their language's sketch.
+above what is usual for its own group. How far is read off the lower half of the values, which faulty documents don't
+reach while they are a minority. Sketches merge, so groups with few documents use their language's sketch, and so do
+sources whose typical document would itself be unusual for the language.
 Everything runs as SQL functions; sketches are built map-side, so a source that holds most rows is no burden.
 """
 
@@ -91,15 +93,25 @@ def _shares(m: str) -> dict[str, Column]:
 
 
 def group_limits(measured: DataFrame, least_rows: int) -> DataFrame:
-    """Upper limit of every share per ``lang`` and ``source``, from quantile sketches merged up to the language if rows are few."""
+    """Upper limit of every share per ``lang`` and ``source``, from quantile sketches.
+
+    The language's limit holds for sources with fewer than ``least_rows`` rows or with a median above that limit.
+    """
     names = list(LEAST_DISTANCE)
     per_group = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(c, SKETCH_SIZE).alias(c) for c in names])
     per_lang = per_group.groupBy("lang").agg(*[F.kll_merge_agg_double(c, SKETCH_SIZE).alias(f"all_{c}") for c in names])
 
+    def quantile(sketch: str, q: float) -> Column:
+        return F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
+
+    def fence(sketch: str, name: str) -> Column:
+        half = quantile(sketch, 0.5) - quantile(sketch, 0.25)
+        return quantile(sketch, 0.5) + F.greatest(FENCE * 2 * half, F.lit(LEAST_DISTANCE[name]))
+
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= least_rows, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return (mid + F.greatest(FENCE * (high - low), F.lit(LEAST_DISTANCE[name]))).alias(f"max_{name}")
+        of_lang = fence(f"all_{name}", name)
+        own = (F.col("n") >= least_rows) & (quantile(name, 0.5) <= of_lang)
+        return F.when(own, fence(name, name)).otherwise(of_lang).alias(f"max_{name}")
 
     both = per_group.alias("g").join(per_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     return both.select("g.lang", "g.source", *[limit(c) for c in names])

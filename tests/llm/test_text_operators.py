@@ -62,6 +62,15 @@ def test_quality_measures_match_brute_force(odd_docs):
         assert q.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
+def test_common_faults_do_not_raise_their_own_limit(spark):
+    """A third of one source and all of another are texts full of symbols, made up for the test."""
+    sizes = {("plain", False): 400, ("mixed", False): 200, ("mixed", True): 100, ("faulty", True): 220}
+    rows = [(" ".join(f"w{chr(97 + i % 26)}{'#' if bad else 'x'}{i}" for i in range(k, k + 60)), "en", source, bad) for (source, bad), n in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string, bad boolean")
+    judged = quality.judge_quality(docs, keep=["source", "bad"]).groupBy("source", "bad", "quality.kept").count().collect()
+    assert {(r.source, r.bad, r.kept, r["count"]) for r in judged} == {(source, bad, not bad, n) for (source, bad), n in sizes.items()}
+
+
 def test_byte_bpe_equals_the_reference_encoder_and_round_trips(spark, tokenizer_dir, odd_docs):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
     encoder = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
