@@ -101,21 +101,22 @@ class PagedFeedReader(DataSourceReader):
             raise ValueError(f"run_id must lie between 0 and {MAX_RUN_ID - 1}")
 
     def reported_total(self) -> int:
-        """Number of records the feed reports on its first page; 0 if that page can't be read."""
+        """Number of records the feed reports on its first page, fetched again while it can't be read there; 0 if the page is refused."""
         for attempt in range(self.max_attempts):
+            if attempt:
+                time.sleep(self.retry_pause * attempt)
             status, body = fetch_page(self.url, self.start, self.page_size, self.sort, self.timeout)
             if status == 200:
                 try:
                     return int(float(json.loads(body)["total"]))
                 except (ValueError, KeyError, TypeError):
-                    return 0
+                    continue
             if status not in RETRY_STATUSES and status != 0:
                 return 0
-            time.sleep(self.retry_pause * (attempt + 1))
-        return 0
+        raise RuntimeError(f"the page at offset {self.start} of {self.url} gives no record total (last status {status})")
 
     def partitions(self):
-        # The first page is always planned, so that its failure is recorded too.
+        # The first page is always planned, so that its refusal is recorded too.
         pages = max(1, -(-(self.reported_total() - self.start) // self.page_size))
         return [PagePartition(range(p, min(p + self.pages_per_task, pages))) for p in range(0, pages, self.pages_per_task)]
 

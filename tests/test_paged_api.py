@@ -4,9 +4,11 @@ import json
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from gridstock.sources import feed as FD
+from gridstock.sources import paged_api
 from gridstock.sources.paged_api import read_paged_api
 
 
@@ -66,3 +68,15 @@ def test_all_pages_are_fetched_with_default_settings(spark, workdir):
     raw = read_paged_api(spark, f"file://{workdir}").cache()
     assert raw.count() == raw.select("request_id").distinct().count() == 121
     assert FD.records_as_text(FD.explode_records(FD.decode_responses(raw))).count() == total
+
+
+def test_unreadable_total_is_fetched_again(monkeypatch):
+    """The cut-off body and the one without a total are made up for the test."""
+    bodies = ['{"total": 25', "{}", '{"total": 250}']
+    reader = paged_api.PagedFeedReader({"url": "file:///unused", "retry_pause": 0})
+    answers = iter(bodies)
+    monkeypatch.setattr(paged_api, "fetch_page", lambda *_: (200, next(answers)))
+    assert [list(p.pages) for p in reader.partitions()] == [[0, 1, 2]]
+    monkeypatch.setattr(paged_api, "fetch_page", lambda *_: (200, bodies[0]))
+    with pytest.raises(RuntimeError, match="no record total"):
+        reader.partitions()
