@@ -35,10 +35,11 @@ def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionary text per ``lang`` from at most 160 documents of ``labelled(doc_id, text, lang)``, 1,000 characters of each.
 
     Documents are drawn by a hash of their id, so the sample is the same at every run. Its size depends only on the
-    number of languages.
+    number of languages. Another hash says where in the text the characters start, as openings are often shared.
     """
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    usable = labelled.where("lang is not null and text is not null").select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    usable = labelled.where("lang is not null and text is not null").select("lang", "doc_id", F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
     rows = usable.withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= SAMPLE_DOCS).orderBy("lang", "rank").collect()
     texts: dict[str, list[bytes]] = {}
     for row in rows:

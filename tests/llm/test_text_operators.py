@@ -137,6 +137,11 @@ def test_languages_are_told_apart_on_held_out_documents(spark, sf01):
     assert clear.where("lang = lang_pred").count() >= 0.98 * clear.count()
 
 
+def test_dictionaries_learn_more_than_shared_openings(spark):
+    docs = spark.createDataFrame([(i, "menu " * 200 + "body " * 2000, "en") for i in range(20)], "doc_id long, text string, lang string")
+    assert language.language_dictionaries(docs)["en"].count(b"body") > 2000
+
+
 def test_texts_without_letters_and_missing_dictionaries_are_undetermined(odd_docs):
     for known in ({}, {"en": b"one two three"}):
         got = {r.text: r.language for r in language.identify_language(odd_docs, known).collect()}
