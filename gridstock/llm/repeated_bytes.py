@@ -32,8 +32,9 @@ from gridstock.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 16
+DIGESTS_AT_ONCE = 1 << 14
 TEXT_BYTES_PER_TASK = 32 << 20
 SHORTEST_GRAM = 8
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -140,8 +141,11 @@ class Keys:
 
 
 def _digests(raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    view = memoryview(raw)
-    return np.frombuffer(b"".join([xxh3_128_digest(view[s : s + n]) for s, n in zip(starts.tolist(), lengths.tolist())]), DIGEST)
+    view, found = memoryview(raw), np.empty(len(starts), DIGEST)
+    for at in range(0, len(starts), DIGESTS_AT_ONCE):
+        some = slice(at, at + DIGESTS_AT_ONCE)
+        found[some] = np.frombuffer(b"".join([xxh3_128_digest(view[s : s + n]) for s, n in zip(starts[some].tolist(), lengths[some].tolist())]), DIGEST)
+    return found
 
 
 class Block:
