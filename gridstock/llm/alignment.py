@@ -11,7 +11,10 @@ from __future__ import annotations
 import hashlib
 import re
 import sys
+from array import array
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +24,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
+from gridstock.llm.byte_bpe import SPLIT, read_ranks
 from gridstock.llm.words import default_tokenizer, groups_by_size, worker_cache
 from gridstock.session import new_work_dir
 from gridstock.sources.tables import read_table
@@ -30,8 +34,9 @@ from gridstock.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 500_000
-LONGEST_CACHED = 40
+CACHED_WORDS = 250_000
+WORDS_AT_ONCE = 10_000
+LONGEST_KEPT = 40
 MOST_EXPANDED = 4096
 SPACE = "▁"
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -46,80 +51,79 @@ class Aligned(NamedTuple):
     n_a: int
     n_b: int
     n_groups: int
-    groups: bytes
+    groups: str
     pairs: bytes
     links: bytes
 
 
-def byte_level_table() -> dict[int, int]:
-    """Code point to byte in byte-level vocabularies: visible Latin-1 characters stand for themselves, the rest follow from 256 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: b for b in visible} | {256 + i: b for i, b in enumerate(hidden)}
-
-
-class Aligner(dict):
-    """Alignment of each word with the space before it, kept for later texts; None where a tokenizer doesn't keep the bytes.
-
-    Neither tokenizer joins a letter with a following space, so words can be aligned one by one. ``a_model`` is a byte-level
-    tokenizer's definition, ``b_model`` a sentence-piece model; both take texts with a space put in front.
+def link(a: list[int], b: list[int], a_parts: list[bytes], b_parts: list[bytes]) -> Aligned:
+    """Cut two token sequences for the same bytes where tokens of both end, and link all pairs within a group."""
+    a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
+    written, pairs, links, i, j = [], array("q"), array("q"), 0, 0
+    for end in sorted(set(a_ends).intersection(b_ends)):
+        i_end, j_end = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
+        left, right = a[i:i_end], b[j:j_end]
+        written.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+        i, j = i_end, j_end
+        if len(left) * len(right) <= MOST_EXPANDED:
+            pairs.extend([(x << PAIR_BITS) + y for x in left for y in right])
+            links.extend([1] * (len(left) * len(right)))
+        else:  # equal tokens are multiplied, not written out
+            left, right = Counter(left), Counter(right)
+            pairs.extend([(x << PAIR_BITS) + y for x in left for y in right])
+            links.extend([m * n for m in left.values() for n in right.values()])
+    return Aligned(len(a), len(b), len(written), ";".join(written), pairs.tobytes(), links.tobytes())
+
+
+class Aligner:
+    """Aligns texts word by word, each word with the space before it, and keeps the words for later texts.
+
+    Neither tokenizer joins a letter with a following space, so this gives the tokens of the whole text. ``ranks`` define a
+    byte-level tokenizer, ``piece_model`` a sentence-piece one; both see texts with a space put in front.
     """
 
-    def __init__(self, a_model: str, b_model: bytes) -> None:
-        super().__init__()
-        self.a = Tokenizer.from_str(a_model)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=b_model)
-        to_byte = byte_level_table()
-        self.a_bytes = {i: bytes(to_byte.get(ord(c), 0) for c in token) for token, i in self.a.get_vocab().items()}
+    def __init__(self, ranks: dict[bytes, int], piece_model: bytes) -> None:
+        self.a = Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = {i: token for token, i in ranks.items()}
+        self.b = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.space = self.b.piece_to_id(SPACE)
+        self.known: dict[str, Aligned | None] = {}
 
-    def __missing__(self, word: str) -> Aligned | None:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self._align(word)
-        if len(word) <= LONGEST_CACHED:
-            self[word] = found
-        return found
-
-    def _align(self, text: str) -> Aligned | None:
-        a, b = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text) if text else [self.space]
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == f" {text}".encode():
-            return None
-        a_ends, b_ends = np.cumsum([len(p) for p in a_parts]), np.cumsum([len(p) for p in b_parts])
-        shared = np.intersect1d(a_ends, b_ends)
-        a_cuts, b_cuts = [0, *(np.searchsorted(a_ends, shared) + 1).tolist()], [0, *(np.searchsorted(b_ends, shared) + 1).tolist()]
-        groups, pairs, links = [], [], []
-        for a_from, a_to, b_from, b_to in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]):
-            left, right = a[a_from:a_to], b[b_from:b_to]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            if len(left) * len(right) > MOST_EXPANDED:  # equal tokens are multiplied, not written out
-                (left, n_left), (right, n_right) = (np.unique(ids, return_counts=True) for ids in (left, right))
-                links.append(np.multiply.outer(n_left, n_right).ravel())
-            else:
-                links.append(np.ones(len(left) * len(right), np.int64))
-            pairs.append(np.add.outer(np.array(left, np.int64) << PAIR_BITS, np.array(right, np.int64)).ravel())
-        return Aligned(len(a), len(b), len(groups), ";".join(groups).encode(), np.concatenate(pairs).tobytes(), np.concatenate(links).tobytes())
-
-    def text(self, text: str) -> Aligned | None:
-        """The alignment of a whole text; None if it is empty or one of the tokenizers doesn't keep its bytes."""
-        if not text:
-            return None
+    def _words(self, text: str) -> list[str]:
         if not self.by_word:
-            words = [text]
-        elif text[0] == " " or DOUBLE_SPACE.search(text):
-            words = [w[1:] for w in BEFORE_SPACE.split(f" {text}")]
-        else:
-            words = text.split(" ")
-        found = list(map(self.__getitem__, words))
-        if None in found:
-            return None
-        n_a, n_b, n_groups, groups, pairs, links = zip(*found)
-        return Aligned(sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(pairs), b"".join(links))
+            return [text]
+        if text[0] == " " or DOUBLE_SPACE.search(text):
+            return [w[1:] for w in BEFORE_SPACE.split(f" {text}")]
+        return text.split(" ")
+
+    def _learn(self, words: list[str]) -> None:
+        for word, b in zip(words, self.b.encode(words, num_threads=1)):
+            a, b = self.a.encode_ordinary(f" {word}"), b if word else [self.space]
+            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+            same = b"".join(a_parts) == b"".join(b_parts) == f" {word}".encode()
+            self.known[word] = link(a, b, a_parts, b_parts) if same else None
+
+    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
+        """The alignment of each non-empty text; None if one of the tokenizers doesn't keep its bytes."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        split = [self._words(text) for text in texts]
+        new = list({w for words in split for w in words}.difference(self.known))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[at : at + WORDS_AT_ONCE])
+        for words in split:
+            found = list(map(self.known.__getitem__, words))
+            if None in found:
+                yield None
+                continue
+            n_a, n_b, n_groups, groups, pairs, links = zip(*found)
+            yield Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(pairs), b"".join(links))
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self.known[word]
 
 
 def _ranges(sizes: list[int]) -> np.ndarray:
@@ -150,19 +154,19 @@ def aligned_blocks(texts: DataFrame, a_file: str, b_file: str, path: str) -> Dat
 
     The tokenizer files are read once, where the job is submitted.
     """
-    with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
-        models = texts.sparkSession.sparkContext.broadcast((a.read(), b.read()))
+    with open(b_file, "rb") as b:
+        models = texts.sparkSession.sparkContext.broadcast((read_ranks(a_file), b.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = worker_cache("aligners")
         aligner = kept.get((a_file, b_file)) or kept.setdefault((a_file, b_file), Aligner(*models.value))
         for group in groups_by_size(batches, "text", BLOCK_BYTES):
             rows, pairs, links = [], [], []
-            for text, digest, copies in zip(*(group.column(c).to_pylist() for c in ("text", "digest", "copies"))):
-                found = aligner.text(text.decode())
+            texts = [t.decode() for t in group.column("text").to_pylist()]
+            for found, digest, copies in zip(aligner.align(texts), *(group.column(c).to_pylist() for c in ("digest", "copies"))):
                 if found:
                     own, times = _distinct(np.frombuffer(found.pairs, np.int64), np.frombuffer(found.links, np.int64))
-                    figures = (found.n_a, found.n_b, found.n_groups, int(times.sum()), hashlib.sha256(found.groups).hexdigest(), len(own))
+                    figures = (found.n_a, found.n_b, found.n_groups, int(times.sum()), hashlib.sha256(found.groups.encode()).hexdigest(), len(own))
                     rows.append((digest, copies, *figures))
                     pairs.append(own)
                     links.append(times)
@@ -245,6 +249,6 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
 
 def document_alignments(spark: SparkSession, tables_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
-    """How a byte-level and a sentence-piece tokenizer align on every stored document."""
+    """How a byte-level tokenizer (by its rank file) and a sentence-piece one align on every stored document."""
     docs = read_table(spark, tables_dir, "documents")
-    return align_tokenizers(docs, a_file or default_tokenizer("byte_bpe_50k.json"), b_file or default_tokenizer("piece_bpe_32k.model"))
+    return align_tokenizers(docs, a_file or default_tokenizer("byte_bpe_50k.tiktoken"), b_file or default_tokenizer("piece_bpe_32k.model"))

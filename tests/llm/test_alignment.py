@@ -5,7 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, decoders
+from tokenizers import Tokenizer
 
 from gridstock.llm import alignment
 
@@ -16,16 +16,20 @@ TEXTS = [
 ]
 
 
+# Code point to byte in byte-level vocabularies: visible Latin-1 characters stand for themselves, the rest follow from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+TO_BYTE = {b: b for b in VISIBLE} | {256 + i: b for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
+
 def expected(texts, folder):
     a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    to_byte = alignment.byte_level_table()
     aligned = []
     for text in texts:
         groups = []
         if text:
-            left = [(t, bytes(to_byte[ord(c)] for c in a.id_to_token(t))) for t in a.encode(" " + text, add_special_tokens=False).ids]
+            left = [(t, bytes(TO_BYTE[ord(c)] for c in a.id_to_token(t))) for t in a.encode(" " + text, add_special_tokens=False).ids]
             right = [(t, bytes([int(b.id_to_piece(t)[3:5], 16)]) if b.is_byte(t) else b.id_to_piece(t).replace(alignment.SPACE, " ").encode()) for t in b.encode(text)]
             if b"".join(x for _, x in left) == b"".join(x for _, x in right) == (" " + text).encode():
                 i = j = i_end = j_end = 0
@@ -63,14 +67,6 @@ def test_matches_plain_version(spark, tokenizer_dir, workdir, monkeypatch):
     assert found == want and sum(w[3] > 0 for w in want) > 12
 
 
-def test_byte_level_table_agrees_with_the_decoder():
-    table = alignment.byte_level_table()
-    assert sorted(table.values()) == list(range(256))
-    for text in ("é", "漢\n", "\x00 \x7f\xad"):
-        by_byte = {b: chr(c) for c, b in table.items()}
-        assert decoders.ByteLevel().decode(["".join(by_byte[b] for b in text.encode())]) == text
-
-
 def test_empty_table(spark, tokenizer_dir):
-    files = (os.path.join(tokenizer_dir, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    files = (os.path.join(tokenizer_dir, f) for f in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *files).isEmpty()
