@@ -36,11 +36,16 @@ DECODED_BODY = T.StructType(
 _LOWER = [(f, f.lower()) for f in FEED_FIELDS]
 
 
+def _storable(text):
+    """Text as it is, but for half surrogate pairs (escaped in a body), which no column can hold: they become U+FFFD."""
+    return text if text.isascii() else text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _as_text(value):
     if value is None:
         return None
     if isinstance(value, str):
-        return value
+        return _storable(value)
     if isinstance(value, bool):
         return "true" if value else "false"
     return json.dumps(value, separators=(",", ":"))
@@ -59,7 +64,7 @@ def _record(obj) -> dict:
     for name, lower in _LOWER:
         key = name if name in obj else loose.get(lower)
         out[name] = _as_text(obj[key]) if key is not None else None
-    out["keys"] = list(obj)
+    out["keys"] = [_storable(k) for k in obj]
     return out
 
 
@@ -68,13 +73,18 @@ def _reject(constant):
 
 
 def decode_body(body):
-    """One body to (is_object, total text, records); records is None unless the body has a records list."""
-    if body is None:
-        return (False, None, None)
+    """One body to (is_object, total text, records); records is None unless the body has a records list.
+
+    A body that is no JSON, or nested deeper than can be read, is no object.
+    """
     try:
-        doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject)
-    except ValueError:
+        return _decode(body)
+    except (ValueError, RecursionError):
         return (False, None, None)
+
+
+def _decode(body):
+    doc = None if body is None else json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject)
     if not isinstance(doc, dict):
         return (False, None, None)
     records = doc.get("records")

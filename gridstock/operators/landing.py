@@ -52,9 +52,9 @@ def bad_field_flags(df: DataFrame) -> list[tuple[str, Column]]:
     """(field, is_bad) for each of the twelve fields in declared order."""
     day = month_day(MONTH)
     month_bad = F.col(MONTH).isNull() | ~F.coalesce(
-        day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(day, "yyyy-MM-dd").isNotNull(), F.lit(False)
+        day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(day, "yyyy-MM-dd").isNotNull(), F.lit(False)
     )
-    code_bad = F.col(CODE).isNull() | ~F.col(CODE).rlike(r"^[0-9]+$")
+    code_bad = F.col(CODE).isNull() | ~F.col(CODE).rlike(r"^[0-9]+\z")
     flags = [(MONTH, month_bad), (CODE, code_bad)]
     for c in [*CAPACITY_COLUMNS, *COUNT_COLUMNS]:
         flags.append((c, F.col(c).isNotNull() & ~is_decimal_text(F.col(c))))

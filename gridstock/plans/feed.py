@@ -20,7 +20,8 @@ from gridstock.operators.quality import require_non_empty
 from gridstock.plans.models import gate_and_publish
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FACT_SCHEMA, FEED_FIELDS, MONTH
 from gridstock.session import materialize, new_work_dir
-from gridstock.sinks.tables import load_stats, overwrite_table, stage_parquet, store_report
+from gridstock.sinks.tables import load_stats, stage_parquet, store_report
+from gridstock.sinks.versioned import VersionedTable
 from gridstock.sources import feed as FD
 from gridstock.sources import tables as S
 
@@ -157,35 +158,41 @@ def batch_report(df: DataFrame) -> DataFrame:
 
 
 def full_refresh(records: DataFrame, target_path: str, lower_case: bool = False) -> tuple[DataFrame, float]:
-    """Overwrite the target with ``records`` (optionally lower-casing names); returns the load duration."""
+    """Replace the table at ``target_path`` by ``records`` (optionally lower-casing names); returns the load duration."""
     out = lowercase_columns(records) if lower_case else records
     started = time.perf_counter()
-    overwrite_table(out, target_path)
+    VersionedTable(target_path).replace(out)
     return out, time.perf_counter() - started
 
 
 def run_full_refresh(
-    spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None, view: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate one run, overwrite the target with its records (lower-cased names) and report the load.
+    """Validate one run, replace the target by its records (lower-cased names) and report the load.
 
     Returns the table as stored and a one-row report: record count, first and
     last month, distinct municipalities, rows in the table, stored MiB and load
-    seconds. Nothing is written when the run is incomplete or empty.
+    seconds. Nothing is written when the run is incomplete or empty. ``view`` names
+    the table in the catalog; its namespace is created when it is missing.
     """
     target_path = target_path or new_work_dir(spark, "full_refresh")
     decoded = staged_decoded(spark, tables_dir, f"{target_path}__decoded")
     run_id = run_id if run_id is not None else latest_loadable_run(decoded)
     records = materialize(run_records(decoded, run_id))
     _, seconds = full_refresh(records, target_path, lower_case=True)
-    report = batch_report(records).crossJoin(F.broadcast(load_stats(spark, target_path, seconds)))
-    return spark.read.parquet(target_path), report
+    table = VersionedTable(target_path)
+    if view:
+        table.publish_view(spark, view)
+    report = batch_report(records).crossJoin(F.broadcast(load_stats(spark, table.current_folder(spark), seconds)))
+    return table.read(spark), report
 
 
-def monthly_full_refresh(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None) -> DataFrame:
-    """Replace the fact with one complete fetch run's records, lower-cased column names."""
+def monthly_full_refresh(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, target_path: str | None = None, view: str = "energy.capacity_refreshed"
+) -> DataFrame:
+    """Replace the fact with one complete fetch run's records, lower-cased column names, and show it in the catalog as ``view``."""
     target_path = target_path or new_work_dir(spark, "full_refresh")
-    table, report = run_full_refresh(spark, tables_dir, run_id, target_path)
+    table, report = run_full_refresh(spark, tables_dir, run_id, target_path, view)
     store_report(report, target_path)
     return table
 
@@ -197,9 +204,8 @@ def run_recreate(
     target_path = target_path or new_work_dir(spark, "recreate")
     decoded = staged_decoded(spark, tables_dir, f"{target_path}__decoded")
     run_id = run_id if run_id is not None else latest_loadable_run(decoded)
-    records = run_records(decoded, run_id).to(FACT_SCHEMA)
-    overwrite_table(records, target_path)
-    table = spark.read.schema(FACT_SCHEMA).parquet(target_path)
+    VersionedTable(target_path).replace(run_records(decoded, run_id).to(FACT_SCHEMA))
+    table = VersionedTable(target_path).read(spark, FACT_SCHEMA)
     return table, preview_by_key(table)
 
 
@@ -228,12 +234,10 @@ def run_monthly_refresh(
     fact_path = f"{work_path}/capacity_monthly"
     started = time.perf_counter()
     fact, _ = run_recreate(spark, tables_dir, run_id, fact_path)
-    stats = load_stats(spark, fact_path, time.perf_counter() - started)
-    mapping = S.municipality_mapping(spark, tables_dir)
-    overwrite_table(M.enriched_capacity(fact, mapping), f"{work_path}/enriched_staging")
-    overwrite_table(M.renewable_by_municipality(fact), f"{work_path}/renewable_by_municipality")
-    staged = spark.read.parquet(f"{work_path}/enriched_staging")
-    gate, published = gate_and_publish(staged, S.accepted_values(spark, tables_dir), f"{work_path}/enriched_capacity")
+    stats = load_stats(spark, VersionedTable(fact_path).current_folder(spark), time.perf_counter() - started)
+    VersionedTable(f"{work_path}/renewable_by_municipality").replace(M.renewable_by_municipality(fact))
+    enriched = M.enriched_capacity(fact, S.municipality_mapping(spark, tables_dir))
+    staged, gate, published = gate_and_publish(enriched, S.accepted_values(spark, tables_dir), f"{work_path}/enriched_capacity")
     return staged, gate, stats, published
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridstock.schemas import MAPPING_COLUMNS
 from gridstock.session import new_work_dir
-from gridstock.sinks.tables import write_csv_seed
+from gridstock.sinks.tables import NULL_TEXT, write_csv_seed
 from gridstock.sources import tables as S
 from gridstock.sources.html_tables import extract_table_rows
 
@@ -86,13 +86,19 @@ def mapping_seed_vs_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_lookup(mapping: DataFrame) -> None:
-    """Fail unless every code is present and unique."""
+    """Fail unless every code is present and unique, and no value is the text that stands for null in the seed file."""
+    as_null = F.lit(False)
+    for c in mapping.columns:
+        as_null = as_null | F.coalesce(F.col(c) == NULL_TEXT, F.lit(False))
     stats = mapping.agg(
+        F.count_if(as_null).alias("as_null"),
         F.count_if(F.col("municipality_code").isNull()).alias("nulls"),
         (F.count("municipality_code") - F.count_distinct("municipality_code")).alias("repeats"),
     ).first()
     if stats["nulls"] or stats["repeats"]:
         raise ValueError(f"lookup codes must be unique and present: {stats['nulls']} null, {stats['repeats']} repeated")
+    if stats["as_null"]:
+        raise ValueError(f"{stats['as_null']} lookup rows hold the text {NULL_TEXT}, which the seed file reads as null")
 
 
 def publish_mapping_seed(spark: SparkSession, tables_dir: str, seed_path: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """The published models and the quality gate in front of them.
 
 Both models are rebuilt in full on every run and stored as tables. The gate
-evaluates the eight declared checks on a staged copy of the enriched model and
-publishes it only when every check passes, so a failing run leaves the
-previously published table untouched.
+evaluates the eight declared checks on a staged version of the enriched model,
+which becomes the published one only when every check passes, so a failing run
+leaves the previously published version in place and no rows are copied.
 """
 
 from __future__ import annotations
@@ -14,21 +14,21 @@ from gridstock.operators import models as M
 from gridstock.operators import quality as Q
 from gridstock.plans.sqltext import RENEWABLE, THERMAL, TOTAL5, round2
 from gridstock.session import new_work_dir
-from gridstock.sinks.tables import overwrite_table
+from gridstock.sinks.versioned import VersionedTable
 from gridstock.sources import tables as S
 
 
 def materialize_enriched(fact: DataFrame, mapping: DataFrame, out_path: str) -> DataFrame:
     """Write the enriched model to ``out_path`` (full rebuild) and return it in presentation order."""
     spark = fact.sparkSession
-    overwrite_table(M.enriched_capacity(fact, mapping), out_path)
-    return M.order_enriched(spark.read.parquet(out_path))
+    VersionedTable(out_path).replace(M.enriched_capacity(fact, mapping))
+    return M.order_enriched(VersionedTable(out_path).read(spark))
 
 
 def materialize_renewable_summary(fact: DataFrame, out_path: str) -> DataFrame:
     spark = fact.sparkSession
-    overwrite_table(M.renewable_by_municipality(fact), out_path)
-    return M.order_by_share(spark.read.parquet(out_path))
+    VersionedTable(out_path).replace(M.renewable_by_municipality(fact))
+    return M.order_by_share(VersionedTable(out_path).read(spark))
 
 
 def build_enriched_capacity(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -62,33 +62,32 @@ FROM capacity_monthly GROUP BY MunicipalityNo
 """
 
 
-def gate_and_publish(enriched_staged: DataFrame, accepted: DataFrame, publish_path: str) -> tuple[DataFrame, bool]:
-    """Run the eight checks on a staged enriched table; copy it to ``publish_path`` only if all pass.
+def gate_and_publish(enriched: DataFrame, accepted: DataFrame, publish_path: str) -> tuple[DataFrame, DataFrame, bool]:
+    """Store the enriched rows as a new version of ``publish_path`` and run the eight checks; only if all pass it becomes the current one.
 
-    The checks are evaluated in one job; their result is eight rows, read back
-    once to decide on publication and returned as a DataFrame.
+    Returns the stored rows, the checks and whether the rows were published. The
+    checks are evaluated in one job; their result is eight rows, read back once to
+    decide on publication.
     """
+    spark, table = enriched.sparkSession, VersionedTable(publish_path)
+    version = table.stage(enriched)
+    staged = spark.read.parquet(table.folder(version))
     gate = Q.quality_gate(
-        enriched_staged,
+        staged,
         S.accepted_list(accepted, "MunicipalityNo"),
         S.accepted_list(accepted, "region_name"),
     )
     rows = gate.collect()
     passed = all(r["passed"] for r in rows)
     if passed:
-        overwrite_table(enriched_staged, publish_path)
-    return enriched_staged.sparkSession.createDataFrame(rows, gate.schema), passed
+        table.publish(spark, version)
+    return staged, spark.createDataFrame(rows, gate.schema), passed
 
 
-def enriched_quality_gate(
-    spark: SparkSession, tables_dir: str, publish_path: str | None = None, staging_path: str | None = None
-) -> DataFrame:
+def enriched_quality_gate(spark: SparkSession, tables_dir: str, publish_path: str | None = None) -> DataFrame:
     """Run the declared checks on the enriched fact and publish it only when every check passes."""
-    staging_path = staging_path or new_work_dir(spark, "enriched_staging")
-    publish_path = publish_path or new_work_dir(spark, "enriched_published")
-    fact = S.capacity_fact(spark, tables_dir)
-    overwrite_table(M.enriched_capacity(fact, S.municipality_mapping(spark, tables_dir)), staging_path)
-    gate, _ = gate_and_publish(spark.read.parquet(staging_path), S.accepted_values(spark, tables_dir), publish_path)
+    enriched = M.enriched_capacity(S.capacity_fact(spark, tables_dir), S.municipality_mapping(spark, tables_dir))
+    _, gate, _ = gate_and_publish(enriched, S.accepted_values(spark, tables_dir), publish_path or new_work_dir(spark, "enriched_published"))
     return gate
 
 

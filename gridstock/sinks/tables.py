@@ -65,6 +65,7 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+NULL_TEXT = "\\N"
 # Seed text is kept exactly: blanks are not trimmed, quotes are doubled, line breaks stay inside quotes, and a null is
 # written as \N to differ from an empty text.
 _CSV_TEXT = {
@@ -73,7 +74,7 @@ _CSV_TEXT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": NULL_TEXT,
     "emptyValue": "",
 }
 
@@ -131,10 +132,13 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def create_namespace(spark: SparkSession, qualified_name: str) -> None:
+    """Create the namespace of ``namespace.table`` when it is missing."""
+    if "." in qualified_name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified_name.rsplit('.', 1)[0]}")
+
+
 def overwrite_catalog_table(df: DataFrame, qualified_name: str) -> None:
     """Full refresh of a catalog table ``namespace.table``, creating the namespace when it is missing."""
-    spark = df.sparkSession
-    if "." in qualified_name:
-        namespace = qualified_name.rsplit(".", 1)[0]
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    create_namespace(df.sparkSession, qualified_name)
     df.write.mode("overwrite").saveAsTable(qualified_name)

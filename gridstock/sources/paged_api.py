@@ -5,7 +5,7 @@ records the feed holds and plans all pages up to that total, ``pages_per_task``
 to an input partition, so they are fetched in parallel on executors. Every HTTP attempt becomes one row
 shaped like the stored responses table (``request_id, run_id, requested_at,
 page_offset, page_limit, http_status, body``); failed attempts (429, 5xx,
-timeouts) are retried with a pause and kept as rows, so the paging checks and
+timeouts, bodies that are cut off or hold no records list) are retried with a pause and kept as rows, so the paging checks and
 loads in ``sources.feed`` apply unchanged.
 
 Options: ``url`` (required), ``page_size`` (default 100), ``pages_per_task``
@@ -21,6 +21,7 @@ page; a missing file answers 404. This replays stored fetches without network.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
 import sys
@@ -33,6 +34,8 @@ from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from gridstock.functions.json_records import decode_body
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSE_FIELDS = StructType(
@@ -62,7 +65,7 @@ class PagePartition(InputPartition):
 
 
 def fetch_page(url: str, offset: int, limit: int, sort: str | None, timeout: float) -> tuple[int, str | None]:
-    """One GET of a page: (status, body). Network errors give status 0 and no body."""
+    """One GET of a page: (status, body). Network errors give status 0 and no body; a response cut off in transit, what arrived of it."""
     parsed = urllib.parse.urlparse(url)
     if parsed.scheme == "file":
         path = os.path.join(urllib.request.url2pathname(parsed.path), f"{offset}.json")
@@ -77,13 +80,20 @@ def fetch_page(url: str, offset: int, limit: int, sort: str | None, timeout: flo
     full = f"{url}{sep}{urllib.parse.urlencode(params)}"
     try:
         with urllib.request.urlopen(full, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
+            return resp.status, _received(resp).decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+        return err.code, _received(err).decode("utf-8", errors="replace")
+    except (OSError, http.client.HTTPException):
         return 0, None
 
 
+def _received(response) -> bytes:
+    try:
+        return response.read()
+    except http.client.IncompleteRead as cut:
+        return cut.partial
+
+
 class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
@@ -131,7 +141,7 @@ class PagedFeedReader(DataSourceReader):
             requested_at = dt.datetime.now(dt.timezone.utc)
             status, body = fetch_page(self.url, offset, self.page_size, self.sort, self.timeout)
             yield (base_id + attempt, self.run_id, requested_at, offset, self.page_size, status, body)
-            if status not in RETRY_STATUSES and status != 0:
+            if status not in RETRY_STATUSES and status != 0 and not (status == 200 and decode_body(body)[2] is None):
                 return
             if attempt + 1 < self.max_attempts:
                 time.sleep(self.retry_pause * (attempt + 1))

@@ -25,6 +25,14 @@ def test_decode_keeps_number_literals():
     assert rec["keys"] == ["Month", "capacityge100mw", "CapacityLt100MW", "SolarPowerCapacity", "NumberSolarPanels", "_id"]
 
 
+def test_odd_bodies_give_no_error():
+    """Made-up bodies: nested too deeply to read, and with half a surrogate pair."""
+    assert decode_body("[" * 200_000 + "]" * 200_000) == (False, None, None)
+    assert decode_body('{"records": ' + '{"a":' * 100_000 + "1" + "}" * 100_001)[2] is None
+    record = decode_body('{"records": [{"Month": "x\\ud800é\\ud83d\\ude42", "\\udfff": 1}]}')[2][0]
+    assert record["Month"] == "x\ufffdé🙂" and record["keys"] == ["Month", "\ufffd"]
+
+
 def test_exact_case_key_wins():
     assert decode_body('{"records": [{"month": "b", "Month": "a"}]}')[2][0]["Month"] == "a"
     assert decode_body('{"records": [{"month": "b", "MONTH": "c"}]}')[2][0]["Month"] == "b"

@@ -106,6 +106,7 @@ def test_quality_gate_pass_and_fail(spark):
 
 def test_failed_gate_leaves_published_table(spark, workdir):
     from gridstock.plans.models import gate_and_publish
+    from gridstock.sinks.versioned import VersionedTable
 
     fact = fact_df(spark, GOLDEN)
     enriched = M.enriched_capacity(fact, mapping(spark, [c for c in CODES if c != "851"]))
@@ -114,11 +115,11 @@ def test_failed_gate_leaves_published_table(spark, workdir):
     )
     published = f"{workdir}/published"
     clean = enriched.where(F.col("MunicipalityNo").isin("101", "740", "147"))
-    _, ok = gate_and_publish(clean, accepted, published)
-    assert ok and spark.read.parquet(published).count() == 4
-    _, ok = gate_and_publish(enriched, accepted, published)
-    assert not ok
-    assert spark.read.parquet(published).count() == 4
+    staged, _, ok = gate_and_publish(clean, accepted, published)
+    assert ok and staged.count() == VersionedTable(published).read(spark).count() == 4
+    staged, _, ok = gate_and_publish(enriched, accepted, published)
+    assert not ok and staged.count() == enriched.count()
+    assert VersionedTable(published).read(spark).count() == 4
 
 
 def test_lookup_join_without_broadcast_gives_same_rows(spark):

@@ -1,5 +1,6 @@
 """The paged feed source, replaying pages saved from the stored responses (no network)."""
 
+import http.client
 import json
 import os
 
@@ -80,3 +81,36 @@ def test_unreadable_total_is_fetched_again(monkeypatch):
     monkeypatch.setattr(paged_api, "fetch_page", lambda *_: (200, bodies[0]))
     with pytest.raises(RuntimeError, match="no record total"):
         reader.partitions()
+
+
+def test_bodies_cut_off_are_fetched_again(monkeypatch):
+    """All responses are made up for the test: cut off in transit, cut off at the source, without records, good."""
+    good = '{"total": 1, "records": [{"Month": "2025-01"}]}'
+
+    class Response:
+        status = 200
+
+        def __init__(self, body, whole=True):
+            self.body, self.whole = body.encode(), whole
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *_):
+            pass
+
+        def read(self):
+            if self.whole:
+                return self.body
+            raise http.client.IncompleteRead(self.body)
+
+    def fetch(*responses):
+        answers = iter(responses)
+        monkeypatch.setattr(paged_api.urllib.request, "urlopen", lambda *_, **__: next(answers))
+        return [row[5:] for row in reader.read_page(0)]
+
+    reader = paged_api.PagedFeedReader({"url": "http://unused/", "retry_pause": 0, "max_attempts": 4})
+    cut = good[:30]
+    assert fetch(Response(cut, whole=False), Response(cut), Response("{}"), Response(good)) == [(200, cut), (200, cut), (200, "{}"), (200, good)]
+    assert fetch(Response(good), Response(good)) == [(200, good)]
+    assert len(fetch(*[Response(cut)] * 4)) == 4
