@@ -315,7 +315,7 @@ FROM (SELECT DISTINCT run_id FROM g) r LEFT JOIN c USING (run_id)
 """
 
 
-def _sql_field(name: str) -> str:
+def sql_field(name: str) -> str:
     """A record field by name, the exact-case key first, else the first key equal ignoring case."""
     loose = f"list_filter(keys, lambda k: lower(k) = '{name.lower()}')[1]"
     return (
@@ -332,16 +332,12 @@ rec AS (
          CASE WHEN json_type(recs[i + 1]) = 'OBJECT' THEN json_keys(recs[i + 1]) ELSE [] END AS keys
   FROM e
 )
-SELECT request_id, run_id, page_offset, record_index, {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec
+SELECT request_id, run_id, page_offset, record_index, {", ".join(sql_field(f) for f in FEED_FIELDS)} FROM rec
 """
 
 
-def _latest_run_records_sql() -> str:
-    """CTEs ending in ``typed``: parsed records of the latest run whose planned pages all arrived."""
-    from gridstock.plans.landing import sql_parse_count, sql_parse_decimal
-
-    caps = ", ".join(f"{sql_parse_decimal(c)} AS {c}" for c in FEED_FIELDS[2:7])
-    counts = ", ".join(f"{sql_parse_count(c)} AS {c}" for c in FEED_FIELDS[7:])
+def run_pages_sql() -> str:
+    """CTEs on all runs: responses (``v``), the ``runs``, the latest good page at each planned offset (``aligned``) and runs that lack none (``loadable``)."""
     return f"""
 g AS (SELECT *, {_GOOD_RESPONSE} AS good FROM api_responses),
 v AS (SELECT *, CASE WHEN good THEN TRY_CAST(trim(json_extract_string(body, '$.total')) AS DOUBLE) END AS t FROM g),
@@ -354,7 +350,16 @@ aligned AS (
 loadable AS (
   SELECT r.run_id, r.first_at FROM runs r LEFT JOIN (SELECT run_id, count(*) AS present FROM aligned GROUP BY run_id) a USING (run_id)
   WHERE r.total IS NOT NULL AND CAST(ceil(greatest(r.total, 0) / r.page_limit) AS BIGINT) = COALESCE(a.present, 0)
-),
+)"""
+
+
+def _latest_run_records_sql() -> str:
+    """CTEs ending in ``typed``: parsed records of the latest run whose planned pages all arrived."""
+    from gridstock.plans.landing import sql_parse_count, sql_parse_decimal
+
+    caps = ", ".join(f"{sql_parse_decimal(c)} AS {c}" for c in FEED_FIELDS[2:7])
+    counts = ", ".join(f"{sql_parse_count(c)} AS {c}" for c in FEED_FIELDS[7:])
+    return f"""{run_pages_sql()},
 chosen_run AS (SELECT run_id FROM loadable ORDER BY first_at DESC, run_id DESC LIMIT 1),
 pages AS (
   SELECT v.request_id, CAST(json_extract(v.body, '$.records') AS JSON[]) AS recs
@@ -362,7 +367,7 @@ pages AS (
 ),
 e AS (SELECT unnest(recs) AS r FROM pages),
 rec AS (SELECT r, CASE WHEN json_type(r) = 'OBJECT' THEN json_keys(r) ELSE [] END AS keys FROM e),
-fields AS (SELECT {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec),
+fields AS (SELECT {", ".join(sql_field(f) for f in FEED_FIELDS)} FROM rec),
 typed AS (SELECT Month, MunicipalityNo, {caps}, {counts} FROM fields)"""
 
 

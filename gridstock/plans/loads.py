@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from gridstock.functions.months import month_key, valid_month_prefix
 from gridstock.operators import checkpoints as C
 from gridstock.operators import loads as LD
+from gridstock.operators.models import enriched_capacity
 from gridstock.operators.quality import require_non_empty
 from gridstock.plans.landing import sql_parse_count, sql_parse_decimal, today
+from gridstock.plans.models import BUILD_ENRICHED_CAPACITY_SQL, gate_and_publish
 from gridstock.schemas import CAPACITY_COLUMNS, CAPACITY_PIPELINE, CHECKPOINT_SCHEMA, COUNT_COLUMNS, FACT_SCHEMA
 from gridstock.session import materialize, new_work_dir
 from gridstock.sinks.tables import StoredTable, load_stats, store_report, timed_overwrite
@@ -71,6 +73,22 @@ def incremental_capacity_load(spark: SparkSession, tables_dir: str, as_of: dt.da
     return incremental_load(S.capacity_landing(spark, tables_dir), fact, state, as_of or today())
 
 
+def load_increment_and_enrich(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, publish_path: str | None = None) -> DataFrame:
+    """Scheduled incremental run: append new months to the fact, advance the checkpoint, rebuild the enriched table and publish it if its checks pass.
+
+    Returns the rebuilt rows, published or not. How many rows were loaded, up to which month, and whether the table was
+    published is reported beside it.
+    """
+    publish_path = publish_path or new_work_dir(spark, "enriched_published")
+    fact, state = layered_targets(spark, tables_dir, "scheduled_increment")
+    lookup = S.municipality_mapping(spark, tables_dir)
+    loaded = incremental_load(S.capacity_landing(spark, tables_dir), fact, state, as_of or today())
+    enriched, _, published = gate_and_publish(enriched_capacity(fact.read(spark), lookup), S.accepted_values(spark, tables_dir), publish_path)
+    report = loaded.agg(F.count("*").alias("rows_loaded"), LD.highest_month_date(loaded).alias("highest_month"))
+    store_report(report.withColumn("published", F.lit(published)), publish_path)
+    return enriched
+
+
 def _typed_sql(alias: str = "v") -> str:
     caps = ", ".join(f"{sql_parse_decimal(f'{alias}.{c}')} AS {c}" for c in CAPACITY_COLUMNS)
     counts = ", ".join(f"{sql_parse_count(f'{alias}.{c}')} AS {c}" for c in COUNT_COLUMNS)
@@ -94,6 +112,12 @@ WHERE NOT EXISTS (SELECT 1 FROM capacity_monthly f WHERE f.MunicipalityNo = v.Mu
 """
 
 
+LOAD_INCREMENT_AND_ENRICH_SQL = f"""
+WITH increment AS ({INCREMENTAL_CAPACITY_LOAD_SQL}), whole AS (SELECT * FROM capacity_monthly UNION ALL BY NAME SELECT * FROM increment)
+{BUILD_ENRICHED_CAPACITY_SQL.replace("FROM capacity_monthly f", "FROM whole f")}
+"""
+
+
 def backfill_history(landing: DataFrame, fact: StoredTable, state: StoredTable, pipeline: str = CAPACITY_PIPELINE,
                      now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Replace the fact with the whole delivered history and set the checkpoint.

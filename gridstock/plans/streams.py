@@ -50,7 +50,7 @@ def incremental_capacity_stream(
 
 def _records_sql(columns: str) -> str:
     """CTEs ending in ``fields``: one row per record of every good response with ``columns`` of the response."""
-    from gridstock.plans.feed import _GOOD_RESPONSE, _sql_field
+    from gridstock.plans.feed import _GOOD_RESPONSE, sql_field
     from gridstock.schemas import FEED_FIELDS
 
     return f"""
@@ -58,7 +58,7 @@ g AS (SELECT {columns}, CAST(json_extract(body, '$.records') AS JSON[]) AS recs
 e AS (SELECT {columns}, unnest(range(len(recs))) AS i, recs FROM g),
 rec AS (SELECT {columns}, i, recs[i + 1] AS r,
                CASE WHEN json_type(recs[i + 1]) = 'OBJECT' THEN json_keys(recs[i + 1]) ELSE [] END AS keys FROM e),
-fields AS (SELECT {columns}, i, {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec)"""
+fields AS (SELECT {columns}, i, {", ".join(sql_field(f) for f in FEED_FIELDS)} FROM rec)"""
 
 
 STREAM_LATE_ARRIVALS_SQL = f"""
@@ -91,7 +91,7 @@ FROM k GROUP BY month
 
 
 def _incremental_stream_sql() -> str:
-    from gridstock.plans.feed import _GOOD_RESPONSE, _sql_field
+    from gridstock.plans.feed import _GOOD_RESPONSE, sql_field
     from gridstock.plans.landing import sql_parse_count, sql_parse_decimal
     from gridstock.schemas import CAPACITY_COLUMNS, COUNT_COLUMNS, FEED_FIELDS
 
@@ -119,7 +119,7 @@ pages AS (
 e AS (SELECT request_id, requested_at, delivery_date, unnest(range(len(recs))) AS i, recs FROM pages),
 rec AS (SELECT request_id, requested_at, delivery_date, i, recs[i + 1] AS r,
                CASE WHEN json_type(recs[i + 1]) = 'OBJECT' THEN json_keys(recs[i + 1]) ELSE [] END AS keys FROM e),
-fields AS (SELECT request_id, requested_at, delivery_date, i, {", ".join(_sql_field(f) for f in FEED_FIELDS)} FROM rec),
+fields AS (SELECT request_id, requested_at, delivery_date, i, {", ".join(sql_field(f) for f in FEED_FIELDS)} FROM rec),
 c0 AS (SELECT strftime(COALESCE(
       (SELECT arg_max(last_processed_date, updated_at) FROM load_checkpoints WHERE pipeline_name = 'capacity_pipeline'),
       CAST(current_date - INTERVAL 90 DAY AS DATE)), '%Y-%m-%d') AS c),

@@ -133,6 +133,24 @@ def loadable_pages(decoded: DataFrame) -> DataFrame:
     return decoded.join(chosen, "request_id", "left_semi")
 
 
+def numbered_records(pages: DataFrame, pages_at_once: int = 4096) -> DataFrame:
+    """The records of chosen ``pages`` as text, with ``record_no`` counting through each run by page offset, then order in the page.
+
+    What lies before a page is summed in two steps, within stretches of ``pages_at_once`` page lengths and over the
+    stretches of a run, so that no task has to number a whole run.
+    """
+    stretch = F.floor(F.col("page_offset") / (F.greatest("page_limit", F.lit(1)) * pages_at_once))
+    sizes = pages.select("request_id", "run_id", "page_offset", stretch.alias("stretch"), F.size("records").alias("n"))
+    until_here = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum("n").over(until_here("page_offset").partitionBy("run_id", "stretch")), F.lit(0))
+    before = F.coalesce(F.sum("n").over(until_here("stretch").partitionBy("run_id")), F.lit(0))
+    stretches = sizes.groupBy("run_id", "stretch").agg(F.sum("n").alias("n")).select("run_id", "stretch", before.alias("before"))
+    places = sizes.withColumn("within", within).join(stretches, ["run_id", "stretch"]).select("request_id", (F.col("before") + F.col("within")).alias("first"))
+    records = explode_records(pages, keep=("request_id", "run_id", "requested_at")).join(places, "request_id")
+    numbered = records.withColumns({"fetch_id": F.col("run_id"), "fetched_at": F.col("requested_at"), "record_no": F.col("first") + F.col("record_index")})
+    return records_as_text(numbered, keep=("fetch_id", "record_no", "fetched_at"))
+
+
 def page_attempts(decoded: DataFrame) -> DataFrame:
     """Per run and offset: responses up to the first good one (all if none is good) and the seconds between first and last."""
     page, order = ["run_id", "page_offset"], F.struct("requested_at", "request_id")
