@@ -1,10 +1,13 @@
 """Packing of tokenized documents into sequences of fixed capacity.
 
 Documents become token pieces of at most ``capacity`` tokens. How pieces of the various lengths share a sequence is
-planned on the length histogram alone, which never has more than ``capacity`` entries: a linear program over
-configurations (multisets of lengths that fit one sequence) is solved by multiplicative weights, with an unbounded
-knapsack as pricing step, and rounded down; what rounding leaves over is filled longest first. The plan maps the i-th
-piece of each length to a sequence and an offset, so the pieces themselves are numbered and placed in parallel.
+planned on the length histogram alone, which never has more than ``capacity`` entries. Similar lengths form classes with
+about the same number of tokens, and a linear program finds how often to use each configuration, a choice of classes that
+fills one sequence: multiplicative weights price the classes, an unbounded knapsack finds the configuration worth most,
+and classes covered more than others get cheaper, until all are covered about evenly. Rounding carries fractions over to the
+next configuration, and puts lengths in place of classes, the last ones as they fit best. The few pieces left over are
+filled in longest first. The plan maps the i-th piece of each length to a sequence and an offset, so the pieces themselves
+are numbered and placed in parallel.
 """
 
 from __future__ import annotations
@@ -30,8 +33,12 @@ from gridstock.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END_ID = 1
-ROUNDS = 64
-LEARNING_RATE = 0.5
+CLASSES = 48
+UNITS = 512
+MOST_ROUNDS = 4000
+EVENNESS = 0.95
+LEARNING_RATE = 2.0
+STEP = 0.2
 CACHED_WORDS = 1_000_000
 PLAIN_WORD = re.compile("([a-zà-öø-ÿ]+)([.,;:!?]?)")
 
@@ -105,83 +112,112 @@ class Share(NamedTuple):
     offset: int
 
 
-def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """The configuration of greatest total price: how often each length (by its index) is taken."""
-    best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
-        k = fitting[room]
-        best[room], taken[room] = best[room - 1], -1
+class Plan(NamedTuple):
+    """Places for all pieces, the number of sequences, and how many of them the linear program laid out."""
+
+    shares: list[Share]
+    sequences: int
+    from_program: int
+
+
+def _knapsack(sizes: np.ndarray, prices: np.ndarray, room: int) -> np.ndarray:
+    """How often each of the ascending ``sizes`` is taken in the choice of greatest total price that fits ``room``."""
+    best, taken = np.zeros(room + 1), np.full(room + 1, -1)
+    fitting = np.searchsorted(sizes, np.arange(room + 1), side="right")
+    for space in range(1, room + 1):
+        best[space] = best[space - 1]
+        k = fitting[space]
         if k:
-            values = best[room - lengths[:k]] + prices[:k]
+            values = best[space - sizes[:k]] + prices[:k]
             i = int(values.argmax())
-            if values[i] > best[room]:
-                best[room], taken[room] = values[i], i
-    config: dict[int, int] = {}
-    room = capacity
+            if values[i] > best[space]:
+                best[space], taken[space] = values[i], i
+    config = np.zeros(len(sizes), np.int64)
     while room > 0:
         i = int(taken[room])
-        if i < 0:
-            room -= 1
-            continue
-        config[i] = config.get(i, 0) + 1
-        room -= int(lengths[i])
+        config[i] += i >= 0
+        room -= int(sizes[i]) if i >= 0 else 1
     return config
 
 
-def fractional_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[dict[int, int], float]]:
-    """Configurations and how many sequences of each to use, covering the histogram about evenly."""
-    weights, covered, plays = np.ones(len(lengths)), np.zeros(len(lengths)), []
-    for _ in range(rounds):
-        config = _knapsack(lengths, weights / weights.max() + 1e-6 * lengths / capacity, capacity)
-        used = np.array(list(config)), np.array(list(config.values()))
-        amount = float((counts[used[0]] / used[1]).min())
-        gain = amount * used[1] / counts[used[0]]
-        covered[used[0]] += gain
-        weights[used[0]] *= np.exp(-LEARNING_RATE * gain)
-        plays.append((config, amount))
-    scale = 1 / max(covered.max(), 1)
-    return [(config, amount * scale) for config, amount in plays]
+def fractional_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
+    """Configurations of ascending ``lengths`` and how many sequences of each to use; none is covered beyond its count.
+
+    Prices start in proportion to length, so that all full sequences are worth the same. Rounds end when the least
+    covered length reaches the share ``EVENNESS`` of the most covered one.
+    """
+    sizes = np.maximum(1, np.rint(lengths * UNITS / capacity)).astype(np.int64)
+    covered, amounts = np.zeros(len(lengths)), {}
+    for _ in range(MOST_ROUNDS):
+        config = _knapsack(sizes, sizes * np.exp(-LEARNING_RATE * (covered - covered.min())), UNITS)
+        used = config > 0
+        amount = STEP * float((counts[used] / config[used]).min())
+        covered += amount * config / counts
+        amounts[tuple(config.tolist())] = amounts.get(tuple(config.tolist()), 0) + amount
+        if covered.min() >= EVENNESS * covered.max():
+            break
+    return {config: amount / covered.max() for config, amount in amounts.items()}
+
+
+class _Filler:
+    """Lays out sequences from what is left of a length histogram."""
+
+    def __init__(self, lengths: np.ndarray, counts: np.ndarray, capacity: int) -> None:
+        self.lengths, self.left, self.capacity = lengths, counts.copy(), capacity
+        self.placed, self.shares, self.sequence = np.zeros(len(lengths), np.int64), [], 0
+
+    def fill(self, wanted: list[range], most: int | None = None) -> int:
+        """Lay out up to ``most`` equal sequences: a piece from each range of lengths but the last, then whatever fits best. Returns their number."""
+        config, room, left = {}, self.capacity, self.left.copy()
+        for some in wanted[:-1]:
+            stop = min(some.stop, int(np.searchsorted(self.lengths, room, side="right")))
+            if stop > some.start and left[some.start : stop].any():
+                i = some.start + int(left[some.start : stop].argmax())
+                config[i], room = config.get(i, 0) + 1, room - int(self.lengths[i])
+                left[i] -= 1
+        while True:
+            fitting = np.flatnonzero(left[: np.searchsorted(self.lengths, room, side="right")])
+            if not len(fitting):
+                break
+            i = int(fitting[-1])
+            more = min(room // int(self.lengths[i]), int(left[i]))
+            config[i], room = config.get(i, 0) + more, room - more * int(self.lengths[i])
+            left[i] -= more
+        times = min(int(self.left[i]) // n for i, n in config.items()) if config else 0
+        times, offset = times if most is None else min(times, most), 0
+        for i, each in config.items():
+            self.shares.append(Share(int(self.lengths[i]), int(self.placed[i]), each, self.sequence, times, offset))
+            self.placed[i] += each * times
+            self.left[i] -= each * times
+            offset += each * int(self.lengths[i])
+        self.sequence += times
+        return times
+
 
+def plan_sequences(histogram: dict[int, int], capacity: int) -> Plan:
+    """Places for all pieces of a length histogram; every sequence is filled without gaps from offset 0.
 
-def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Share]:
-    """Places for all pieces of a length histogram; every sequence is filled without gaps from offset 0."""
+    The work grows with the number of different lengths and configurations, not with the number of pieces.
+    """
     if not histogram:
-        return []
+        return Plan([], 0, 0)
     lengths = np.array(sorted(histogram))
-    left = np.array([histogram[n] for n in lengths])
-    placed, shares, sequence = np.zeros(len(lengths), np.int64), [], 0
-
-    def use(config: dict[int, int], times: int) -> None:
-        nonlocal sequence
-        offset = 0
-        for i, each in config.items():
-            shares.append(Share(int(lengths[i]), int(placed[i]), each, sequence, times, offset))
-            placed[i] += each * times
-            left[i] -= each * times
-            offset += each * int(lengths[i])
-        sequence += times
-
-    for config, amount in fractional_configurations(lengths, left.copy(), capacity):
-        full = sum(int(lengths[i]) * n for i, n in config.items()) == capacity
-        times = min(int(amount), *(int(left[i]) // n for i, n in config.items()))
-        if full and times:
-            use(config, times)
-    while left.any():
-        config, room = {}, capacity
-        open_lengths = np.flatnonzero(left)
-        while True:
-            k = int(np.searchsorted(lengths[open_lengths], room, side="right"))
-            while k and left[open_lengths[k - 1]] <= config.get(int(open_lengths[k - 1]), 0):
-                k -= 1
-            if not k:
-                break
-            i = int(open_lengths[k - 1])
-            more = min(room // int(lengths[i]), int(left[i]) - config.get(i, 0))
-            config[i] = config.get(i, 0) + more
-            room -= more * int(lengths[i])
-        use(config, min(int(left[i]) // n for i, n in config.items()))
-    return shares
+    counts = np.array([histogram[n] for n in lengths])
+    tokens = np.cumsum(lengths * counts)
+    of_class = np.unique((tokens - lengths * counts / 2) * CLASSES // tokens[-1], return_inverse=True)[1]
+    pieces = np.bincount(of_class, counts)
+    firsts = [*np.flatnonzero(np.diff(of_class, prepend=-1)).tolist(), len(lengths)]
+    ranges = [range(*pair) for pair in zip(firsts, firsts[1:])]
+    filler, carried = _Filler(lengths, counts, capacity), 0.0
+    for config, amount in fractional_configurations(np.bincount(of_class, lengths * counts) / pieces, pieces, capacity).items():
+        carried += amount
+        wanted = [ranges[k] for k in reversed(range(len(config))) for _ in range(config[k])]
+        while carried >= 1 and filler.left.any():
+            carried -= filler.fill(wanted, int(carried))
+    from_program = filler.sequence
+    while filler.left.any():
+        filler.fill([])
+    return Plan(filler.shares, filler.sequence, from_program)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -191,11 +227,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     spark = pieces.sparkSession
     store = f"{new_work_dir(spark, 'packing')}/pieces"
-    pieces.select("*", F.spark_partition_id().alias("pack_part"), F.monotonically_increasing_id().alias("pack_row")).write.parquet(store)
+    pieces.select(F.struct("*").alias("piece"), "length", F.spark_partition_id().alias("pack_part"), F.monotonically_increasing_id().alias("pack_row")).write.parquet(store)
     stored = spark.read.parquet(store)
     per_part = stored.groupBy("length", "pack_part").agg(F.count("*").alias("n"))
     histogram = {r.length: r.n for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    shares = sorted(plan_sequences(histogram, capacity))
+    shares = sorted(plan_sequences(histogram, capacity).shares)
     table = np.array(shares, np.int64).reshape(-1, len(Share._fields))
     key = (table[:, 0] << 48) + table[:, 1]
 
@@ -210,7 +246,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     inside = Window.partitionBy("length", "pack_part").orderBy("pack_row")
     numbered = stored.withColumn("rank", F.row_number().over(inside) - 1).join(offsets, ["length", "pack_part"])
     placed = numbered.withColumn("place", F.pandas_udf(place, "sequence_id long, offset long")("length", F.col("earlier") + F.col("rank")))
-    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
+    return placed.select("piece.*", "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:

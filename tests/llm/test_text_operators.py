@@ -94,7 +94,9 @@ def test_pieces_hold_the_tokenizer_ids_and_sequences_have_no_gaps(spark, tokeniz
         assert row.start == len(ids.setdefault(row.doc_id, []))
         ids[row.doc_id] += np.frombuffer(row.token_ids, "<u4").tolist()
     assert ids == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
-    packed = packing.pack_pieces(pieces.drop("token_ids"), capacity=512).orderBy("sequence_id", "offset").collect()
+    clashing = pieces.drop("token_ids").withColumns({c: F.lit("mine") for c in ("rank", "earlier", "pack_part", "place")})
+    packed = packing.pack_pieces(clashing, capacity=512).orderBy("sequence_id", "offset").collect()
+    assert {(r.rank, r.earlier, r.pack_part, r.place) for r in packed} == {("mine",) * 4}
     filled = Counter()
     for row in packed:
         assert row.offset == filled[row.sequence_id]
@@ -102,6 +104,21 @@ def test_pieces_hold_the_tokenizer_ids_and_sequences_have_no_gaps(spark, tokeniz
     assert max(filled.values()) <= 512 and len(filled) <= math.ceil(sum(filled.values()) / 512) + 1
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_linear_program_lays_out_most_sequences(copies):
+    draw = np.random.default_rng(4)
+    lengths = np.minimum(draw.lognormal(6, 1, 5000).astype(int) + 1, 4096)
+    histogram = {n: copies * times for n, times in Counter(lengths.tolist()).items()}
+    plan, least = packing.plan_sequences(histogram, 4096), copies * int(lengths.sum()) / 4096
+    assert plan.from_program > 0.9 * plan.sequences and plan.sequences <= 1.01 * least + 1
+    placed, filled = Counter(), Counter()
+    for share in plan.shares:
+        assert share.first == placed[share.length]
+        placed[share.length] += share.each * share.count
+        filled[share.first_sequence] += share.each * share.length
+    assert placed == histogram and max(filled.values()) <= 4096 and len(plan.shares) < 20_000
+
+
 @pytest.mark.parametrize("numbered", [katz_model.HISTORIES, 3])
 def test_language_model_matches_brute_force_and_sums_to_one(odd_docs, monkeypatch, numbered):
     monkeypatch.setattr(katz_model, "HISTORIES", numbered)
