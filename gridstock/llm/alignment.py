@@ -42,6 +42,7 @@ SPACE = "▁"
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 DOUBLE_SPACE = re.compile(r"\s ")
 PAIR_BITS = 32
+ONE = (1).to_bytes(8, "little")
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -58,10 +59,19 @@ class Aligned(NamedTuple):
 
 def link(a: list[int], b: list[int], a_parts: list[bytes], b_parts: list[bytes]) -> Aligned:
     """Cut two token sequences for the same bytes where tokens of both end, and link all pairs within a group."""
+    if len(a) == 1 or len(b) == 1:
+        pairs = array("q", [(x << PAIR_BITS) + y for x in a for y in b])
+        return Aligned(len(a), len(b), 1, f"{','.join(map(str, a))}|{','.join(map(str, b))}", pairs.tobytes(), ONE * len(pairs))
     a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
     written, pairs, links, i, j = [], array("q"), array("q"), 0, 0
     for end in sorted(set(a_ends).intersection(b_ends)):
         i_end, j_end = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
+        if i_end == i + 1 and j_end == j + 1:
+            written.append(f"{a[i]}|{b[j]}")
+            pairs.append((a[i] << PAIR_BITS) + b[j])
+            links.append(1)
+            i, j = i_end, j_end
+            continue
         left, right = a[i:i_end], b[j:j_end]
         written.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
         i, j = i_end, j_end
