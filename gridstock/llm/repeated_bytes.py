@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 16
 DIGESTS_AT_ONCE = 1 << 14
-TEXT_BYTES_PER_TASK = 32 << 20
+TEXT_BYTES_PER_TASK = 12 << 20
 SHORTEST_GRAM = 8
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 DIGEST = np.dtype([("one", "<u8"), ("two", "<u4"), ("rest", "<u4")])
@@ -212,8 +212,9 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     family = IndexFamily()
     for batch in batches:
         blocks, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-        for _, block, first, one, two in zip(*(c.to_pylist() for c in batch.columns)):
-            found, late = family.add(np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint32), block, first)
+        for block, first, one, two in zip(*(batch.column(c) for c in ("block", "first", "one", "two"))):
+            block, first = block.as_py(), first.as_py()
+            found, late = family.add(np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint32), block, first)
             here = (np.flatnonzero(found) + first).astype(np.int32)
             for owner, place in [(np.full(len(here), block), here), *((b, ~p) for b, p in late)]:
                 blocks.append(owner)
