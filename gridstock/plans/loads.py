@@ -18,8 +18,8 @@ from gridstock.operators import checkpoints as C
 from gridstock.operators import loads as LD
 from gridstock.operators.models import enriched_capacity
 from gridstock.operators.quality import require_non_empty
+from gridstock.plans import models
 from gridstock.plans.landing import sql_parse_count, sql_parse_decimal, today
-from gridstock.plans.models import BUILD_ENRICHED_CAPACITY_SQL, gate_and_publish
 from gridstock.schemas import CAPACITY_COLUMNS, CAPACITY_PIPELINE, CHECKPOINT_SCHEMA, COUNT_COLUMNS, FACT_SCHEMA
 from gridstock.session import materialize, new_work_dir
 from gridstock.sinks.tables import StoredTable, load_stats, store_report, timed_overwrite
@@ -83,7 +83,7 @@ def load_increment_and_enrich(spark: SparkSession, tables_dir: str, as_of: dt.da
     fact, state = layered_targets(spark, tables_dir, "scheduled_increment")
     lookup = S.municipality_mapping(spark, tables_dir)
     loaded = incremental_load(S.capacity_landing(spark, tables_dir), fact, state, as_of or today())
-    enriched, _, published = gate_and_publish(enriched_capacity(fact.read(spark), lookup), S.accepted_values(spark, tables_dir), publish_path)
+    enriched, _, published = models.gate_and_publish(enriched_capacity(fact.read(spark), lookup), S.accepted_values(spark, tables_dir), publish_path)
     report = loaded.agg(F.count("*").alias("rows_loaded"), LD.highest_month_date(loaded).alias("highest_month"))
     store_report(report.withColumn("published", F.lit(published)), publish_path)
     return enriched
@@ -114,7 +114,7 @@ WHERE NOT EXISTS (SELECT 1 FROM capacity_monthly f WHERE f.MunicipalityNo = v.Mu
 
 LOAD_INCREMENT_AND_ENRICH_SQL = f"""
 WITH increment AS ({INCREMENTAL_CAPACITY_LOAD_SQL}), whole AS (SELECT * FROM capacity_monthly UNION ALL BY NAME SELECT * FROM increment)
-{BUILD_ENRICHED_CAPACITY_SQL.replace("FROM capacity_monthly f", "FROM whole f")}
+{models.BUILD_ENRICHED_CAPACITY_SQL.replace("FROM capacity_monthly f", "FROM whole f")}
 """
 
 
