@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstock.functions.months import month_day
+from gridstock.functions.shares import percent_round
 from gridstock.operators.landing import typed_values_from
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, MONTH
 from gridstock.session import new_work_dir
@@ -50,6 +51,49 @@ def revision_history(landing: DataFrame) -> DataFrame:
     )
 
 
+def share_revisions(landing: DataFrame) -> DataFrame:
+    """Each month's national sums and renewable share as they stood after every run that delivered the month.
+
+    A run's figures hold all deliveries up to its last one, each municipality at its latest. A revision adds its values
+    when it becomes current and takes them away when it is replaced, so running sums over time give every state without
+    restating a month for each run. They go over days first, then within a day, so no task sees a whole month's history.
+    Sums are exact to ten decimals; capacities of 10^18 MW or more count as missing.
+    """
+    spark = landing.sparkSession
+    history = revision_history(landing)
+    exact = [F.col(c).try_cast("decimal(28,10)") for c in CAPACITY_COLUMNS]
+    total, renewable = sum(exact[1:], exact[0]), exact[2] + exact[3] + exact[4]
+    states = history.select("month", "valid_from", "valid_to", F.struct(renewable.alias("renewable"), total.alias("total")).alias("s"))
+    turns = F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("sign")))
+    events = states.select("month", "s", F.explode(turns).alias("e")).where("e.at IS NOT NULL")
+    sign = F.col("e.sign")
+    changes = {
+        "municipalities": F.sum(sign),
+        "incomplete": F.sum(F.when(F.col("s.total").isNull(), sign).otherwise(0)),
+        "renewable": F.sum(F.when(F.col("s.total").isNotNull(), sign * F.col("s.renewable"))),
+        "total": F.sum(sign * F.col("s.total")),
+    }
+    steps = events.groupBy("month", F.col("e.at").alias("at")).agg(*[F.coalesce(v, F.lit(0)).alias(k) for k, v in changes.items()])
+
+    known = landing.groupBy("fetch_id").agg(F.max("fetched_at").alias("known_at"))
+    delivered = landing.where(F.col(CODE).isNotNull() & F.col(MONTH).isNotNull()).select("fetch_id", month_day(MONTH).alias("month")).distinct()
+    moments = delivered.join(known, "fetch_id").select("month", "fetch_id", F.col("known_at").alias("at"))
+    line = stage_parquet(steps.unionByName(moments, allowMissingColumns=True).withColumn("day", F.to_date("at")), new_work_dir(spark, "share_changes"))
+
+    until_now = Window.partitionBy("month", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    days_before = Window.partitionBy("month").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    days = line.groupBy("month", "day").agg(*[zero(F.sum(c)).alias(c) for c in changes])
+    before = days.select("month", "day", *[zero(F.sum(c).over(days_before)).alias(f"{c}_before") for c in changes])
+    within = line.select("month", "day", "at", "fetch_id", *[zero(F.sum(c).over(until_now)).alias(c) for c in changes]).where("fetch_id IS NOT NULL")
+    summed = within.join(before, ["month", "day"]).select("month", "fetch_id", "at", *[(F.col(c) + F.col(f"{c}_before")).alias(c) for c in changes])
+    some = F.col("municipalities") > F.col("incomplete")
+    sums = {f"{c}_mw": F.when(some, F.col(c).cast("double")) for c in ("renewable", "total")}
+    return summed.select("month", "fetch_id", F.col("at").alias("known_at"), "municipalities", "incomplete", *[v.alias(k) for k, v in sums.items()]).withColumn(
+        "renewable_percentage", percent_round(F.col("renewable_mw"), F.col("total_mw"))
+    )
+
+
 def as_of(history: DataFrame, moment) -> DataFrame:
     """The versions current at ``moment``: each municipality-month as a report at that time showed it."""
     return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))

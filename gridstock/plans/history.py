@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstock.operators.revisions import revision_history
+from gridstock.operators.revisions import revision_history, share_revisions
 from gridstock.plans.landing import sql_parse_count, sql_parse_decimal
 from gridstock.plans.sqltext import COMPLETE5, RENEWABLE, TOTAL5, round2
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, MONTH
@@ -36,6 +36,31 @@ FROM p WHERE k = 1 OR v IS DISTINCT FROM before WINDOW w AS (PARTITION BY Munici
 """
 
 
+def share_revisions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How later runs revised each month's national renewable share."""
+    return share_revisions(S.capacity_landing(spark, tables_dir))
+
+
+SHARE_REVISIONS_BY_RUN_SQL = f"""
+WITH known AS (SELECT fetch_id, max(fetched_at) AS known_at FROM capacity_landing GROUP BY fetch_id),
+d AS (
+  SELECT fetch_id, record_no, fetched_at, MunicipalityNo, substr(Month, 1, 10) AS month, {", ".join(f"{sql_parse_decimal(c)} AS {c}" for c in CAPACITY_COLUMNS)}
+  FROM capacity_landing WHERE MunicipalityNo IS NOT NULL AND Month IS NOT NULL
+),
+runs AS (SELECT DISTINCT month, fetch_id, known_at FROM d JOIN known USING (fetch_id)),
+seen AS (
+  SELECT r.month, r.fetch_id, r.known_at, d.* EXCLUDE (month, fetch_id) FROM runs r JOIN d ON d.month = r.month AND d.fetched_at <= r.known_at
+  QUALIFY row_number() OVER (PARTITION BY r.month, r.fetch_id, d.MunicipalityNo ORDER BY d.fetched_at DESC, d.record_no DESC, d.fetch_id DESC) = 1
+),
+s AS (
+  SELECT month, fetch_id, known_at, count(*) AS municipalities, count(*) FILTER (WHERE NOT ({COMPLETE5})) AS incomplete,
+         sum({RENEWABLE}) FILTER (WHERE {COMPLETE5}) AS renewable_mw, sum({TOTAL5}) AS total_mw
+  FROM seen GROUP BY ALL
+)
+SELECT *, {round2("100 * renewable_mw / NULLIF(total_mw, 0)")} AS renewable_percentage FROM s
+"""
+
+
 def target_outlook(fact: DataFrame, target_month: str) -> DataFrame:
     """Each municipality's renewable share carried on to ``target_month`` (yyyy-MM) along the straight line through its months.
 

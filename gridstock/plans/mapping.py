@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstock.operators.quality import require_non_empty
 from gridstock.schemas import MAPPING_COLUMNS
-from gridstock.session import new_work_dir
+from gridstock.session import materialize, new_work_dir
 from gridstock.sinks.tables import NULL_TEXT, write_csv_seed
 from gridstock.sources import tables as S
 from gridstock.sources.html_tables import extract_table_rows
@@ -101,6 +102,39 @@ def validate_lookup(mapping: DataFrame) -> None:
         raise ValueError(f"{stats['as_null']} lookup rows hold the text {NULL_TEXT}, which the seed file reads as null")
 
 
+def refreshed_lookup(stored: DataFrame, scraped: DataFrame) -> DataFrame:
+    """The six-column lookup brought up to date: ``scraped`` names and regions win where they hold text, codes only in ``stored`` stay.
+
+    The pages lack a region's code and Danish name. Scraped codes take those that most stored rows of their region have (the
+    least text on ties), else keep their own.
+    """
+    pages = scraped.where("municipality_code <> ''").select("municipality_code", F.struct(*scraped.columns[1:]).alias("page"))
+    own = stored.select("municipality_code", F.struct(*MAPPING_COLUMNS[1:]).alias("own"))
+    both = own.join(pages, "municipality_code", "full")
+    name = lambda c: F.coalesce(F.when(F.col(f"page.{c}") != "", F.col(f"page.{c}")), F.col(f"own.{c}")).alias(c)
+    lookup = both.select("municipality_code", "own", F.col("page").isNotNull().alias("on_page"), *map(name, ("municipality_name", "municipality_name_danish", "region_name")))
+    for c in ("region_code", "region_name_danish"):
+        counted = stored.where(F.col(c).isNotNull()).groupBy("region_name", c).agg(F.count("*").alias("n"))
+        usual = counted.groupBy("region_name").agg(F.min_by(c, F.struct(-F.col("n"), F.col(c))).alias("usual"))
+        lookup = lookup.join(usual, "region_name", "left")
+        lookup = lookup.withColumn(c, F.when(F.col("on_page"), F.coalesce("usual", f"own.{c}")).otherwise(F.col(f"own.{c}"))).drop("usual")
+    return lookup.select(*MAPPING_COLUMNS)
+
+
+def refresh_municipality_lookup(spark: SparkSession, tables_dir: str, seed_path: str | None = None) -> DataFrame:
+    """Bring the lookup up to date from the listing pages and write it as the CSV seed.
+
+    Fails before writing, so that the old seed stays, if the pages list no municipality or a code is missing or repeated.
+    """
+    seed_path = seed_path or new_work_dir(spark, "refreshed_seed")
+    scraped = materialize(scraped_lookup(S.mapping_pages(spark, tables_dir)))
+    require_non_empty(scraped.where("municipality_code <> ''"), "the listing of municipalities")
+    lookup = materialize(refreshed_lookup(S.municipality_mapping(spark, tables_dir), scraped))
+    validate_lookup(lookup)
+    write_csv_seed(lookup, seed_path)
+    return lookup
+
+
 def publish_mapping_seed(spark: SparkSession, tables_dir: str, seed_path: str | None = None) -> DataFrame:
     """Check the lookup's codes and write it as the CSV seed the models join to; returns the seed as read back."""
     seed_path = seed_path or new_work_dir(spark, "mapping_seed")

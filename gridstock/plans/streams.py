@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridstock.session import new_work_dir
+from gridstock.sinks.tables import store_report
+from gridstock.streaming import feed_pages as FP
 from gridstock.streaming import feed_streams as FS
 
 
@@ -48,6 +50,15 @@ def incremental_capacity_stream(
     return incremental_stream(spark, path, work_path, fact, state, as_of or today(), base_path=base)
 
 
+def stream_feed_pages(spark: SparkSession, tables_dir: str, staging_path: str | None = None) -> DataFrame:
+    """Stage the records of every page as its responses land, once per page; pages still without a good response are reported beside them."""
+    staging_path = staging_path or new_work_dir(spark, "feed_pages")
+    path, base = responses_location(tables_dir)
+    records = FP.stage_feed_pages(FS.response_stream(spark, path, base_path=base), staging_path)
+    store_report(FP.open_pages(spark, staging_path), staging_path)
+    return records
+
+
 def _records_sql(columns: str) -> str:
     """CTEs ending in ``fields``: one row per record of every good response with ``columns`` of the response."""
     from gridstock.plans.feed import _GOOD_RESPONSE, sql_field
@@ -70,6 +81,20 @@ FROM l GROUP BY run_id
 """
 
 
+def _first_pages_sql() -> str:
+    from gridstock.schemas import FEED_FIELDS
+
+    return f"""
+WITH {_records_sql("run_id, page_offset, requested_at, request_id")},
+first AS (SELECT arg_min(request_id, (requested_at, request_id)) AS request_id FROM g GROUP BY run_id, page_offset)
+SELECT run_id, page_offset, CAST(i AS BIGINT) AS record_index, requested_at AS fetched_at, {", ".join(FEED_FIELDS)}
+FROM fields WHERE request_id IN (SELECT request_id FROM first)
+"""
+
+
+STREAM_FEED_PAGES_SQL = _first_pages_sql()
+
+
 def _parsed(c: str) -> str:
     from gridstock.plans.landing import sql_parse_decimal
 

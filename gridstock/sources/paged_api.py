@@ -14,6 +14,11 @@ Options: ``url`` (required), ``page_size`` (default 100), ``pages_per_task``
 time), ``timeout`` (seconds, default 30), ``max_attempts`` (default 3) and
 ``retry_pause`` (seconds, default 2).
 
+``spark.readStream.format("capacity_feed")`` follows the feed instead: its offset is the number of records fetched so far, kept in the
+stream's checkpoint. Each micro-batch fetches the records published since, ``page_size`` to a page, so a restarted stream goes on
+where it stopped. A page that fails ``max_attempts`` times stops the stream, which fetches it again when restarted. ``run_id``
+names the stream's pages (default 0) and ``sort`` should put new records last.
+
 A ``file://`` URL names a folder of saved pages, one ``<offset>.json`` file per
 page; a missing file answers 404. This replays stored fetches without network.
 """
@@ -31,7 +36,7 @@ import urllib.parse
 import urllib.request
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from gridstock.functions.json_records import decode_body
@@ -135,20 +140,51 @@ class PagedFeedReader(DataSourceReader):
             yield from self.read_page(page_no)
 
     def read_page(self, page_no: int):
-        offset = self.start + page_no * self.page_size
+        yield from self.attempts(self.start + page_no * self.page_size, self.page_size, page_no)
+
+    def attempts(self, offset: int, limit: int, page_no: int):
+        """Fetch one page until it is whole or refused; every attempt is a row."""
         base_id = self.run_id * PAGE_IDS + page_no * ATTEMPT_BLOCK
         for attempt in range(self.max_attempts):
             requested_at = dt.datetime.now(dt.timezone.utc)
-            status, body = fetch_page(self.url, offset, self.page_size, self.sort, self.timeout)
-            yield (base_id + attempt, self.run_id, requested_at, offset, self.page_size, status, body)
+            status, body = fetch_page(self.url, offset, limit, self.sort, self.timeout)
+            yield (base_id + attempt, self.run_id, requested_at, offset, limit, status, body)
             if status not in RETRY_STATUSES and status != 0 and not (status == 200 and decode_body(body)[2] is None):
                 return
             if attempt + 1 < self.max_attempts:
                 time.sleep(self.retry_pause * (attempt + 1))
 
 
+class PagedFeedStreamReader(DataSourceStreamReader):
+    """The feed's records from where the stream stopped up to the total it reports now."""
+
+    def __init__(self, options: dict):
+        self.feed = PagedFeedReader({"run_id": "0"} | dict(options))
+
+    def initialOffset(self) -> dict:
+        return {"records": self.feed.start}
+
+    def latestOffset(self) -> dict:
+        return {"records": max(self.feed.start, self.feed.reported_total())}
+
+    def partitions(self, start: dict, end: dict):
+        first, last, size = start["records"], end["records"], self.feed.page_size
+        if last < first:
+            raise RuntimeError(f"the feed reports {last} records, but {first} were fetched before; it no longer holds the same records")
+        step = size * self.feed.pages_per_task
+        return [PagePartition(range(at, min(at + step, last))) for at in range(first, last, step)]
+
+    def read(self, partition: PagePartition):
+        records, size = partition.pages, self.feed.page_size
+        for offset in range(records.start, records.stop, size):
+            rows = list(self.feed.attempts(offset, min(size, records.stop - offset), offset))
+            if rows[-1][5] != 200 or decode_body(rows[-1][6])[2] is None:
+                raise RuntimeError(f"the page at offset {offset} failed {len(rows)} times (last status {rows[-1][5]})")
+            yield from rows
+
+
 class PagedFeedSource(DataSource):
-    """``capacity_feed``: the paged capacity API as a batch source of raw responses."""
+    """``capacity_feed``: the paged capacity API as a source of raw responses, in batches or as a stream."""
 
     @classmethod
     def name(cls) -> str:
@@ -160,6 +196,9 @@ class PagedFeedSource(DataSource):
     def reader(self, schema):
         return PagedFeedReader(self.options)
 
+    def streamReader(self, schema):
+        return PagedFeedStreamReader(self.options)
+
 
 def register(spark) -> None:
     """Make ``spark.read.format("capacity_feed")`` available in this session."""

@@ -6,10 +6,10 @@ import os
 import duckdb
 import pytest
 
-from gridstock.plans import feed, feed_runs, history, landing, loads, mapping, models, reports, streams
+from gridstock.plans import feed, feed_runs, history, landing, loads, mapping, models, reports, restatement, streams
 from tests.helpers import rows_of
 
-MODULES = [reports, models, landing, loads, mapping, feed, feed_runs, history, streams]
+MODULES = [reports, models, landing, loads, mapping, feed, feed_runs, history, restatement, streams]
 CASES = [
     (module, name[: -len("_SQL")].lower(), getattr(module, name))
     for module in MODULES
