@@ -59,6 +59,9 @@ def test_quality_measures_match_brute_force(odd_docs):
         covered = {i + k for i in range(len(words) - 2) if triples[tuple(words[i : i + 3])] > 1 for k in range(3)}
         q = row.quality
         assert (q.n_words, q.word_chars, q.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        lines = [line for line in (row.text or "").split("\n") if WORD.search(line)]
+        symbols = sum((row.text or "").count(c) for c in "#*$%&|<>")
+        assert (q.n_symbols, q.n_dup_lines, q.n_distinct) == (symbols, len(lines) - len(set(lines)), len(set(words)))
         assert q.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
@@ -71,6 +74,18 @@ def test_common_faults_do_not_raise_their_own_limit(spark):
     assert {(r.source, r.bad, r.kept, r["count"]) for r in judged} == {(source, bad, not bad, n) for (source, bad), n in sizes.items()}
 
 
+def test_one_text_is_usual_in_one_language_and_faulty_in_another(spark):
+    """Made-up texts: one language marks nearly every word, the other one word in twelve; a new source has a single text."""
+    def text(k, every, marks="."):
+        return " ".join(f"w{'xyz'[i % 3] * (1 + (k + i) % 4)}{i}k{marks if i % every == 0 else ''}" for i in range(60 + k % 30))
+
+    rows = [(text(k, 1, ".,"), "dense", "old", k) for k in range(150)] + [(text(k, 12 + k % 2), "sparse", "old", k) for k in range(150)]
+    rows += [(text(7, 1, ".,"), lang, source, 1000) for lang in ("dense", "sparse") for source in ("old", "new")]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "text string, lang string, source string, k int"), keep=["lang", "source", "k"], prior_rows=50)
+    lost = {(r.lang, r.source, r.k) for r in judged.where("NOT quality.kept").collect()}
+    assert lost == {("sparse", "old", 1000), ("sparse", "new", 1000)}
+
+
 def test_byte_bpe_equals_the_reference_encoder_and_round_trips(spark, tokenizer_dir, odd_docs):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
     encoder = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
