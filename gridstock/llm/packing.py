@@ -39,7 +39,7 @@ MOST_ROUNDS = 4000
 EVENNESS = 0.95
 LEARNING_RATE = 2.0
 STEP = 0.2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 PLAIN_WORD = re.compile("([a-zà-öø-ÿ]+)([.,;:!?]?)")
 
 
