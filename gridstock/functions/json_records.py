@@ -1,11 +1,11 @@
 """Splitting feed response bodies into records.
 
-Executed inside Arrow-batched pandas UDFs. Each record comes back as the twelve
+Executed inside a row-at-a-time UDF. Each record comes back as the twelve
 declared fields as text (a string's content, or a number's literal exactly as
 written in the body), matched by name regardless of case with an exact-case
 key preferred, plus the record's own key list for drift checks. The module is
 serialised by value together with the UDF, so executors need nothing but
-PySpark, pandas and the standard library.
+PySpark and the standard library.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,12 +93,9 @@ def _decode(body):
     return (True, total, [_record(r) for r in records])
 
 
-@F.pandas_udf(DECODED_BODY)
-def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
-    decoded = [decode_body(b) for b in bodies]
-    return pd.DataFrame(decoded, columns=["is_object", "total", "records"])
-
-
+# Rows go to Python and back a hundred at a time. An Arrow batch would hold thousands of
+# whole pages, which take many times their size once they are decoded into records.
+#
 # Declared non-deterministic only so that the optimizer evaluates it once per row
 # instead of copying the call into every filter and projection that uses its result.
-decode_bodies = _decode_bodies.asNondeterministic()
+decode_bodies = F.udf(decode_body, DECODED_BODY, useArrow=False).asNondeterministic()

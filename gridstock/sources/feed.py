@@ -1,6 +1,6 @@
 """The capacity feed: paged JSON responses, decoded into records.
 
-A response body is decoded by a small Arrow-batched helper around Python's
+A response body is decoded by a small helper around Python's
 ``json`` module (``functions.json_records``), because number literals must
 survive as written (the JVM JSON reader re-renders floats, e.g. ``1.234e+02``
 becomes ``123.4``). The helper returns each record's declared fields as text;

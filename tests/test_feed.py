@@ -5,10 +5,12 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gridstock.functions.json_records import decode_body
 from gridstock.plans import feed
 from gridstock.schemas import FEED_FIELDS
+from gridstock.sources import feed as FD
 from tests.helpers import rows_of
 
 
@@ -161,3 +163,25 @@ def test_recreate_preview_is_first_rows_by_key(spark, sf01, workdir):
     rows = [(r["MunicipalityNo"] or "", r["Month"] or "") for r in preview.collect()]
     everything = sorted((r["MunicipalityNo"] or "", r["Month"] or "") for r in table.collect())
     assert rows == everything[:3]
+
+
+def _worker_peaks(spark) -> dict[int, int]:
+    """The most memory that each idle Python worker has held so far, in MB by process."""
+    def peak(_):
+        import os
+        import resource
+        import time
+
+        time.sleep(0.02)
+        return os.getpid(), resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+
+    seen = spark.range(0, 64, numPartitions=64).select(F.udf(peak, "pid int, mb int")("id").alias("p")).select("p.*")
+    return {r.pid: r.mb for r in seen.distinct().collect()}
+
+
+def test_decoding_holds_few_pages_at_once(spark):
+    body = json.dumps({"total": 100, "records": [{f: f"{i}.{n}" for n, f in enumerate(FEED_FIELDS)} for i in range(100)]})
+    responses = spark.range(0, 4000, numPartitions=1).select(F.lit(200).alias("http_status"), F.concat(F.lit(body), F.repeat(F.lit(" "), (F.col("id") % 9).cast("int"))).alias("body"))
+    before = _worker_peaks(spark)
+    assert FD.decode_responses(responses).agg(F.sum(F.size("records"))).first()[0] == 400_000
+    assert max(mb - before.get(pid, 0) for pid, mb in _worker_peaks(spark).items()) < 400
