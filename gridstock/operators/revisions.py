@@ -15,17 +15,49 @@ from gridstock.sinks.tables import stage_parquet
 KEY = [CODE, "month"]
 
 
-def revision_history(landing: DataFrame) -> DataFrame:
+# Keys are counted in this many groups, to find those that are resent very often.
+KEY_GROUPS = 65_536
+
+
+def revision_history(landing: DataFrame, many: int = 1_000_000) -> DataFrame:
     """One row per version of each municipality-month: ``version`` from 1, ``valid_from``, ``valid_to`` and the ten parsed values.
 
-    A delivery starts a version if a value differs from the delivery before. A key can be resent without end, so its
-    deliveries aren't gathered in one task: they are range-partitioned in order of time and stored, and each part takes
+    A delivery starts a version if a value differs from the delivery before. The deliveries of a key are compared in one
+    task, unless its group of keys has more than ``many``: a key can be resent without end, so those are spread over tasks.
+    """
+    spark = landing.sparkSession
+    usable = landing.where(F.col(CODE).isNotNull() & F.col(MONTH).isNotNull())
+    grouped = usable.withColumn("key_group", F.pmod(F.xxhash64(CODE, month_day(MONTH)), F.lit(KEY_GROUPS)))
+    large = stage_parquet(grouped.groupBy("key_group").count().where(F.col("count") > many).select("key_group"), new_work_dir(spark, "large_key_groups"))
+    if large.isEmpty():
+        return _history_by_key(usable)
+    few = _history_by_key(grouped.join(F.broadcast(large), "key_group", "left_anti"))
+    return few.unionByName(_history_over_tasks(grouped.join(F.broadcast(large), "key_group", "left_semi")))
+
+
+def _history_by_key(usable: DataFrame) -> DataFrame:
+    """The versions of keys whose deliveries fit one task: one shuffle and one sort serve all comparisons."""
+    raw = usable.select(CODE, month_day(MONTH).alias("month"), "fetched_at", "record_no", "fetch_id", F.struct(*CAPACITY_COLUMNS, *COUNT_COLUMNS).alias("r"))
+    parsed = raw.select(*KEY, "fetched_at", "record_no", "fetch_id", F.struct(*typed_values_from("r")).alias("v"))
+    key = Window.partitionBy(*KEY)
+    following = F.lead(F.struct("fetched_at")).over(key.orderBy("fetched_at", "record_no", "fetch_id"))
+    deliveries = parsed.withColumn("following", following).where("following IS NULL OR NOT following.fetched_at <=> fetched_at")
+    in_time = key.orderBy("fetched_at")
+    versions = deliveries.withColumn("previous", F.lag("v").over(in_time)).where(~F.col("v").eqNullSafe(F.col("previous")))
+    return versions.select(
+        *KEY, F.row_number().over(in_time).alias("version"), F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"), "v.*"
+    )
+
+
+def _history_over_tasks(usable: DataFrame) -> DataFrame:
+    """The versions of keys with any number of deliveries.
+
+    Deliveries are range-partitioned in order of time and stored, and each part takes
     over what it needs from its neighbours, a row per part and key: the last values before it, the number of versions
     before it and the start of the first version after it.
     """
-    spark = landing.sparkSession
+    spark = usable.sparkSession
     raw = F.struct(*CAPACITY_COLUMNS, *COUNT_COLUMNS)
-    usable = landing.where(F.col(CODE).isNotNull() & F.col(MONTH).isNotNull())
     latest = usable.groupBy(CODE, month_day(MONTH).alias("month"), "fetched_at").agg(F.max_by(raw, F.struct("record_no", "fetch_id")).alias("r"))
     deliveries = latest.select(*KEY, "fetched_at", F.struct(*typed_values_from("r")).alias("v"))
     ordered = deliveries.repartitionByRange(*KEY, "fetched_at").withColumn("part", F.spark_partition_id())

@@ -40,8 +40,9 @@ def test_revisions_of_a_key_spread_over_partitions(spark):
     previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        found = revision_history(landing).cache()
-        assert {tuple(r[:6]) for r in found.collect()} == want and found.count() == len(want)
+        for many in (1_000_000, 500, 0):
+            found = revision_history(landing, many).cache()
+            assert {tuple(r[:6]) for r in found.collect()} == want and found.count() == len(want)
         current = as_of(found, F.lit(T0 + dt.timedelta(hours=77)))
         assert current.count() == len(by_key) and current.where("MunicipalityNo = '101'").count() == 1
     finally:
