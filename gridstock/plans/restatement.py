@@ -14,8 +14,7 @@ from gridstock.functions.shares import five_way_total, percent_round, renewable_
 from gridstock.operators.joins import attach_mapping
 from gridstock.operators.loads import upsert_latest
 from gridstock.operators.models import enriched_capacity
-from gridstock.plans import models
-from gridstock.plans.loads import LATEST_REVISION_UPSERT_SQL
+from gridstock.plans import loads, models
 from gridstock.plans.sqltext import RENEWABLE, TOTAL5, round2
 from gridstock.schemas import CAPACITY_COLUMNS, CODE, COUNT_COLUMNS, FACT_SCHEMA, MONTH
 from gridstock.session import new_work_dir
@@ -84,7 +83,7 @@ def restate_late_corrections(spark: SparkSession, tables_dir: str, restated_path
 
 RESTATE_LATE_CORRECTIONS_SQL = f"""
 WITH old AS (SELECT substr(Month, 1, 10) AS month, * EXCLUDE (Month) FROM capacity_monthly WHERE Month IS NOT NULL),
-new AS (SELECT substr(Month, 1, 10) AS month, * EXCLUDE (Month, action) FROM ({LATEST_REVISION_UPSERT_SQL}) u WHERE substr(Month, 1, 10) IN (SELECT month FROM old)),
+new AS (SELECT substr(Month, 1, 10) AS month, * EXCLUDE (Month, action) FROM ({loads.LATEST_REVISION_UPSERT_SQL}) u WHERE substr(Month, 1, 10) IN (SELECT month FROM old)),
 k AS (SELECT 0 AS side, * FROM old UNION ALL BY NAME SELECT 1 AS side, * FROM new),
 n AS (SELECT month, MunicipalityNo, {", ".join(VALUES)}, count(*) FILTER (WHERE side = 0) AS o, count(*) FILTER (WHERE side = 1) AS n FROM k GROUP BY ALL),
 r AS (SELECT n.*, region_name FROM n LEFT JOIN municipality_mapping ON MunicipalityNo = municipality_code),
