@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: sign, integer and/or fraction digits, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERAL = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = f"^{_NUMERAL}$"
 
 
 def _col(c) -> Column:
@@ -29,9 +30,11 @@ def is_decimal_text(c) -> Column:
 
 
 def parse_decimal(c) -> Column:
-    """Capacity parse: the trimmed numeral as a double, null for anything unreadable."""
-    t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    """Capacity parse: the trimmed numeral as a double, null for anything unreadable.
+
+    The cast passes over white space around a numeral, so the text needn't be trimmed first, which took most of the time.
+    """
+    return F.when(_col(c).rlike(rf"^\s*{_NUMERAL}\s*$"), _col(c).try_cast("double"))
 
 
 def parse_count(c) -> Column:

@@ -176,10 +176,8 @@ def latest_per_key(landing: DataFrame, order_cols=("fetched_at", "record_no")) -
     return picked.select(F.col("v.Month").alias(MONTH), F.col("v.MunicipalityNo").alias(CODE), *typed_values_from("v"))
 
 
-def typed_values_from(struct_name: str) -> list[Column]:
-    return [parse_decimal(F.col(f"{struct_name}.{c}")).alias(c) for c in CAPACITY_COLUMNS] + [
-        parse_count(F.col(f"{struct_name}.{c}")).alias(c) for c in COUNT_COLUMNS
-    ]
+def typed_values_from(struct_name: str, columns=(*CAPACITY_COLUMNS, *COUNT_COLUMNS)) -> list[Column]:
+    return [(parse_decimal if c in CAPACITY_COLUMNS else parse_count)(F.col(f"{struct_name}.{c}")).alias(c) for c in columns]
 
 
 def _null_safe_differs(a_prefix: str, b_prefix: str) -> list[tuple[str, Column]]:

@@ -13,16 +13,16 @@ from gridstock.session import new_work_dir
 from gridstock.sinks.tables import stage_parquet
 
 KEY = [CODE, "month"]
-
+VALUES = (*CAPACITY_COLUMNS, *COUNT_COLUMNS)
 
 # Keys are counted in this many groups, to find those that are resent very often.
 KEY_GROUPS = 65_536
 
 
-def revision_history(landing: DataFrame, many: int = 1_000_000) -> DataFrame:
-    """One row per version of each municipality-month: ``version`` from 1, ``valid_from``, ``valid_to`` and the ten parsed values.
+def revision_history(landing: DataFrame, many: int = 1_000_000, values=VALUES) -> DataFrame:
+    """One row per version of each municipality-month: ``version`` from 1, ``valid_from``, ``valid_to`` and the parsed ``values``.
 
-    A delivery starts a version if a value differs from the delivery before. The deliveries of a key are compared in one
+    A delivery starts a version if one of ``values`` differs from the delivery before. The deliveries of a key are compared in one
     task, unless its group of keys has more than ``many``: a key can be resent without end, so those are spread over tasks.
     """
     spark = landing.sparkSession
@@ -30,15 +30,15 @@ def revision_history(landing: DataFrame, many: int = 1_000_000) -> DataFrame:
     grouped = usable.withColumn("key_group", F.pmod(F.xxhash64(CODE, month_day(MONTH)), F.lit(KEY_GROUPS)))
     large = stage_parquet(grouped.groupBy("key_group").count().where(F.col("count") > many).select("key_group"), new_work_dir(spark, "large_key_groups"))
     if large.isEmpty():
-        return _history_by_key(usable)
-    few = _history_by_key(grouped.join(F.broadcast(large), "key_group", "left_anti"))
-    return few.unionByName(_history_over_tasks(grouped.join(F.broadcast(large), "key_group", "left_semi")))
+        return _history_by_key(usable, values)
+    few = _history_by_key(grouped.join(F.broadcast(large), "key_group", "left_anti"), values)
+    return few.unionByName(_history_over_tasks(grouped.join(F.broadcast(large), "key_group", "left_semi"), values))
 
 
-def _history_by_key(usable: DataFrame) -> DataFrame:
+def _history_by_key(usable: DataFrame, values) -> DataFrame:
     """The versions of keys whose deliveries fit one task: one shuffle and one sort serve all comparisons."""
-    raw = usable.select(CODE, month_day(MONTH).alias("month"), "fetched_at", "record_no", "fetch_id", F.struct(*CAPACITY_COLUMNS, *COUNT_COLUMNS).alias("r"))
-    parsed = raw.select(*KEY, "fetched_at", "record_no", "fetch_id", F.struct(*typed_values_from("r")).alias("v"))
+    raw = usable.select(CODE, month_day(MONTH).alias("month"), "fetched_at", "record_no", "fetch_id", F.struct(*values).alias("r"))
+    parsed = raw.select(*KEY, "fetched_at", "record_no", "fetch_id", F.struct(*typed_values_from("r", values)).alias("v"))
     key = Window.partitionBy(*KEY)
     following = F.lead(F.struct("fetched_at")).over(key.orderBy("fetched_at", "record_no", "fetch_id"))
     deliveries = parsed.withColumn("following", following).where("following IS NULL OR NOT following.fetched_at <=> fetched_at")
@@ -49,7 +49,7 @@ def _history_by_key(usable: DataFrame) -> DataFrame:
     )
 
 
-def _history_over_tasks(usable: DataFrame) -> DataFrame:
+def _history_over_tasks(usable: DataFrame, values) -> DataFrame:
     """The versions of keys with any number of deliveries.
 
     Deliveries are range-partitioned in order of time and stored, and each part takes
@@ -57,9 +57,9 @@ def _history_over_tasks(usable: DataFrame) -> DataFrame:
     before it and the start of the first version after it.
     """
     spark = usable.sparkSession
-    raw = F.struct(*CAPACITY_COLUMNS, *COUNT_COLUMNS)
+    raw = F.struct(*values)
     latest = usable.groupBy(CODE, month_day(MONTH).alias("month"), "fetched_at").agg(F.max_by(raw, F.struct("record_no", "fetch_id")).alias("r"))
-    deliveries = latest.select(*KEY, "fetched_at", F.struct(*typed_values_from("r")).alias("v"))
+    deliveries = latest.select(*KEY, "fetched_at", F.struct(*typed_values_from("r", values)).alias("v"))
     ordered = deliveries.repartitionByRange(*KEY, "fetched_at").withColumn("part", F.spark_partition_id())
     stored = stage_parquet(ordered, new_work_dir(spark, "ordered_revisions"))
 
@@ -89,10 +89,10 @@ def share_revisions(landing: DataFrame) -> DataFrame:
     A run's figures hold all deliveries up to its last one, each municipality at its latest. A revision adds its values
     when it becomes current and takes them away when it is replaced, so running sums over time give every state without
     restating a month for each run. They go over days first, then within a day, so no task sees a whole month's history.
-    Sums are exact to ten decimals; capacities of 10^18 MW or more count as missing.
+    Unit counts don't change a share and aren't read. Sums are exact to ten decimals; capacities of 10^18 MW or more count as missing.
     """
     spark = landing.sparkSession
-    history = revision_history(landing)
+    history = revision_history(landing, values=CAPACITY_COLUMNS)
     exact = [F.col(c).try_cast("decimal(28,10)") for c in CAPACITY_COLUMNS]
     total, renewable = sum(exact[1:], exact[0]), exact[2] + exact[3] + exact[4]
     states = history.select("month", "valid_from", "valid_to", F.struct(renewable.alias("renewable"), total.alias("total")).alias("s"))

@@ -14,6 +14,9 @@ PARSE_CASES = [
     ("1e3", 1000.0, 1000),
     ("1.234e+02", 123.4, 123),
     (" 12.5 ", 12.5, 12),
+    ("\t12.5\x0b\f\r\n", 12.5, 12),
+    ("12.5\x85", None, 0),
+    ("1 2", None, 0),
     ("12.0", 12.0, 12),
     ("1,5", None, 0),
     ("n/a", None, 0),

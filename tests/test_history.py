@@ -9,9 +9,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from gridstock.operators.revisions import as_of, revision_history
+from gridstock.operators.revisions import as_of, revision_history, share_revisions
 from gridstock.plans import feed_runs, history, loads
-from gridstock.schemas import FEED_FIELDS, LANDING_SCHEMA
+from gridstock.schemas import COUNT_COLUMNS, FEED_FIELDS, LANDING_SCHEMA
 from gridstock.sinks.versioned import VersionedTable
 from gridstock.sources import feed as FD
 from gridstock.sources.tables import table_path
@@ -49,6 +49,15 @@ def test_revisions_of_a_key_spread_over_partitions(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
 
 
+def test_revised_shares_need_no_unit_counts(spark):
+    later = T0 + dt.timedelta(days=29)
+    rows = [(1, 0, T0, "101", "1", "1", "2", "3", "3"), (2, 0, later, "101", "1.0", "1", "2", "3", "3"), (2, 1, later, "102", "4", "6", "0", "0", "0")]
+    full = [(f, r, at, "2024-01-01", code, *capacities, *[str(f)] * 5) for f, r, at, code, *capacities in rows]
+    landing = spark.createDataFrame(full, LANDING_SCHEMA).drop(*COUNT_COLUMNS)
+    found = {r.fetch_id: (r.municipalities, r.total_mw, r.renewable_percentage) for r in share_revisions(landing).collect()}
+    assert found == {1: (1, 10.0, 80.0), 2: (2, 20.0, 40.0)}
+
+
 def test_outlook_follows_the_straight_line(spark):
     months = [f"{y}-{m:02}" for y in (2023, 2024) for m in range(1, 13)]
     line = [(f"{m}-01T00:00:00", "1", 0.0, 100.0 - 2 * i, 0.0, 2.0 * i, 0.0) for i, m in enumerate(months) if i % 5]
